@@ -49,7 +49,8 @@ def competition(auctions: DataFrame, bids: DataFrame) -> DataFrame:
         value = (sign * F.col("bin_price")).alias("value")
         return F.struct(F.col(time).alias("moment"), F.lit(sign).alias("open"), value)
 
-    steps = running.select("auction_id", F.inline(F.array(step("start_time", 1), step("end_time", -1))))
+    up_and_down = F.array(step("start_time", 1), step("end_time", -1))
+    steps = running.select("auction_id", F.inline(up_and_down))
     probes = bids.select(*BID_KEY, F.col("bid_time").alias("moment"))
     timeline = probes.unionByName(steps, allowMissingColumns=True).withColumn(
         "is_bid", F.col("open").isNull()

@@ -67,7 +67,7 @@ def sittings(auctions: DataFrame, bids: DataFrame) -> DataFrame:
 
 
 def rivalries(bids: DataFrame) -> DataFrame:
-    """From `complete_bids`: how often each bidder outbid each other one, and the other way round.
+    """From `complete_bids`: how often each bidder outbid each rival, and was outbid by them.
 
     Only neighbouring bids are paired. Both directions are counted in one group, so the reverse
     count needs no join.
@@ -77,12 +77,12 @@ def rivalries(bids: DataFrame) -> DataFrame:
     outbids = with_lags(followed, ["auction_id"], "price", ["price", "username"], 1).where(
         (F.col("price_1") == F.col("price") - 1) & (username != rival)
     )
-    sides = {"a": username < rival, "b": username > rival}
+    sides, final = {"a": username < rival, "b": username > rival}, F.col("final_bid")
     by_auction = outbids.groupBy(
         F.least(username, rival).alias("a"), F.greatest(username, rival).alias("b"), "auction_id"
     ).agg(
         *(F.count_if(bid).alias(f"{side}_outbids") for side, bid in sides.items()),
-        *(F.count_if(bid & F.col("final_bid")).alias(f"{side}_wins") for side, bid in sides.items()),
+        *(F.count_if(bid & final).alias(f"{side}_wins") for side, bid in sides.items()),
     )
 
     def record(side: str, other: str) -> Column:

@@ -86,7 +86,8 @@ def earlier_sales(source_auctions: DataFrame, source_bids: DataFrame) -> DataFra
     is_start = F.col("sales") == 0
     count = F.sum(F.when(is_start, F.col("sales_before")).otherwise(-1))
     closings = F.sum(F.when(is_start, F.col("closing_before")).otherwise(-F.col("closing")))
-    last = F.max(F.when(F.col("sale_before.auction_id") != F.col("auction_id"), F.col("sale_before")))
+    previous = F.col("sale_before")
+    last = F.max(F.when(previous["auction_id"] != F.col("auction_id"), previous))
     return (
         timeline.where(is_start | F.col("backdated"))
         .groupBy("auction_id", "product_id")

@@ -19,7 +19,7 @@ _COUNT_ERROR = 0.0005
 
 
 def gap_quantiles(bids: DataFrame) -> DataFrame:
-    """From `complete_bids`: percentiles of the seconds since the previous bid, by hour and label."""
+    """From `complete_bids`: percentiles of the seconds between bids, by hour and label."""
     gap = exact_seconds(F.col("previous_time"), F.col("bid_time"))
     shares = [percentile / 100 for percentile in GAP_PERCENTILES]
     quantiles = F.percentile_approx(gap, shares, _QUANTILE_ACCURACY)

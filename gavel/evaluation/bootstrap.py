@@ -39,14 +39,14 @@ def f1_interval(
         return pd.DataFrame(np.array(draws), columns=_OUTCOME).assign(model=model)
 
     tasks = F.sequence(F.lit(0), F.lit((resamples - 1) // _RESAMPLES_PER_TASK))
-    tail = (1 - confidence) / 2
+    low, high = (1 - confidence) / 2, (1 + confidence) / 2
     intervals = (
         outcomes.withColumn("task", F.explode(tasks))
         .groupBy("model", "task")
         .applyInPandas(resample, "model string, tp bigint, fp bigint, fn bigint")
         .select("model", Confusion().f1())
         .groupBy("model")
-        .agg(F.percentile("f1", tail).alias("f1_low"), F.percentile("f1", 1 - tail).alias("f1_high"))
+        .agg(F.percentile("f1", low).alias("f1_low"), F.percentile("f1", high).alias("f1_high"))
     )
     observed = outcomes.groupBy(*keys).agg(
         F.sum("auctions").alias("auctions"),

@@ -34,7 +34,7 @@ def by_segment(scores: DataFrame) -> DataFrame:
 def by_auction(scores: DataFrame) -> DataFrame:
     """Per model and auction: how the final bid's score ranks, and the alarms raised before it."""
     keys = ["model", "auction_id"]
-    rows = usable(scores)
+    rows = usable(scores).select(*keys, "price", "label", "score")
     finals = (
         rows.where(is_positive())
         .groupBy(*keys)
@@ -42,7 +42,7 @@ def by_auction(scores: DataFrame) -> DataFrame:
     )
     alarm = F.col("score") > DEFAULT_THRESHOLD
     return (
-        salted_join(rows.select(*keys, "price", "score"), finals, keys, hot_keys(rows, "auction_id"))
+        salted_join(rows, finals, keys, hot_keys(rows, "auction_id"))
         .groupBy(*keys, "final_price", "final_score")
         .agg(
             F.count("*").alias("bids"),

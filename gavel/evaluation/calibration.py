@@ -47,7 +47,8 @@ def fit_corrections(scores: DataFrame) -> DataFrame:
     """
     spark = scores.sparkSession
     with cached(usable(scores).select("model", "label", _log_odds().alias("x"))) as rows:
-        searches = {model: _NewtonSearch() for (model,) in rows.select("model").distinct().collect()}
+        models = rows.select("model").distinct().collect()
+        searches = {model: _NewtonSearch() for (model,) in models}
         for _ in range(_MAX_PASSES):
             corrections = small_frame(
                 spark,

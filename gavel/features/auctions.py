@@ -41,6 +41,6 @@ def with_context(auctions: DataFrame, periods: Periods = PUBLISHED_PERIODS) -> D
     """Fill the defaults, and add `start_hour`, `start_minute` and their `START_CIRCLES`."""
     hour, minute = F.hour("start_time"), F.minute("start_time")
     circles = [*on_circle(hour, periods.hour), *on_circle(minute, periods.minute)]
-    return fill_defaults(auctions).withColumns(
-        {"start_hour": hour, "start_minute": minute} | dict(zip(START_CIRCLES, circles, strict=True))
-    )
+    names = ["start_hour", "start_minute", *START_CIRCLES]
+    added = dict(zip(names, [hour, minute, *circles], strict=True))
+    return fill_defaults(auctions).withColumns(added)

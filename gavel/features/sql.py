@@ -54,7 +54,7 @@ def _circles(hours: int, minutes: int) -> str:
 
 def _with_dataset(frame: str, defined: str) -> str:
     statistics = (f"if({defined}, {value} OVER w, NULL) AS {n}" for n, value in _AGGREGATES.items())
-    lags = (f"lag({n}, {step}) OVER w AS {n}_{step}" for step in range(STEPS) for n in STEP_FEATURES)
+    lags = (f"lag({n}, {k}) OVER w AS {n}_{k}" for k in range(STEPS) for n in STEP_FEATURES)
     return f"""{WITH_BIDS}, features AS (
         SELECT *, {", ".join(statistics)}, {_circles(23, 23)} FROM placed
         WINDOW w AS (PARTITION BY username ORDER BY slot RANGE BETWEEN {frame})

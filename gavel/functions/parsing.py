@@ -1,6 +1,6 @@
 """Strict conversion of feed text to the database's column types.
 
-Spark's casts trim spaces, round long fractions and accept `TRUE` or a bare date. The database's
+Spark's casts trim spaces, shorten fractions and accept `TRUE` or a bare date. The database's
 rules do not, so text has to match a pattern before it is cast.
 """
 

@@ -24,7 +24,8 @@ def bid_fault() -> Column:
 def screen_bids(bid_feed: DataFrame, auctions: DataFrame) -> DataFrame:
     """Add `reason`: a `bid_fault`, an id that `auctions` lacks, or null for a loadable message."""
     known = auctions.select(F.col("id").alias("auction_id"), F.lit(True).alias("known"))
-    looked_up = salted_join(bid_feed, known, ["auction_id"], hot_keys(bid_feed, "auction_id"), "left")
+    busy = hot_keys(bid_feed, "auction_id")
+    looked_up = salted_join(bid_feed, known, ["auction_id"], busy, "left")
     reason = bid_fault().when(F.col("known").isNull(), "unknown_auction")
     return looked_up.select(*bid_feed.columns, reason.alias("reason"))
 

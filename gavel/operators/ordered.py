@@ -44,11 +44,12 @@ def with_slice(rows: DataFrame, columns: Sequence[str], sample: DataFrame) -> Da
 
     # A binary search, one projection per step, which compiles where a lambda would be interpreted.
     searched = rows.withColumns({"_position": F.struct(*columns), "_found": F.lit(0)})
+    found = F.col("_found")
     for step in (2**bit for bit in reversed(range(bits))):
-        reached = F.get(boundaries, F.col("_found") + (step - 1)) <= F.col("_position")
-        searched = searched.withColumn("_found", F.col("_found") + F.when(reached, step).otherwise(0))
+        reached = F.get(boundaries, found + (step - 1)) <= F.col("_position")
+        searched = searched.withColumn("_found", found + F.when(reached, step).otherwise(0))
     # The generator keeps the optimizer from inlining all steps when it traces a join key.
-    return searched.select(*rows.columns, F.explode(F.array("_found")).alias(SLICE))
+    return searched.select(*rows.columns, F.explode(F.array(found)).alias(SLICE))
 
 
 def accumulate(

@@ -4,25 +4,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM does not compile longer methods, and the code for 84 input columns can be longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One batch of a stream or one fold of a validation makes more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression doubles the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with adaptive execution on and the web page off.
+    """Return a session with the `DEFAULT_SETTINGS`, overridden by `settings`.
 
     Without `master` the choice is left to `spark-submit`. The library itself accepts any session:
     it changes no setting, and no result depends on the session's time zone.
     """
-    builder = (
-        SparkSession.builder.appName("gavel")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        # The JVM does not compile longer methods, and code for 84 input columns can be longer.
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
-        .config(map=dict(settings or {}))
-    )
+    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("gavel").config(map=chosen)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -37,7 +37,8 @@ class BidStreamJob(StreamJob):
         stored = self.bids.read(before=batch_id).where(key_ranges(valid, "auction_id"))
         held = stored.select(*BID_KEY, F.col("feed_id").alias("held_id"))
         compared = keep_first(valid, BID_KEY, ["feed_id"]).join(held, BID_KEY, "left")
-        return self.bids.write_batch(compared.where("held_id IS NULL OR feed_id < held_id"), batch_id)
+        news = compared.where("held_id IS NULL OR feed_id < held_id")
+        return self.bids.write_batch(news, batch_id)
 
     def bids_of(self, auctions: DataFrame) -> DataFrame:
         """All counted bids of `auctions`, which has one row per `auction_id`, with its columns."""

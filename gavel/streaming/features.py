@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from gavel.features.auctions import with_context
 from gavel.features.bids import bid_delta, bid_features, prior_bid_distance
-from gavel.features.dataset import CONTEXT_INPUTS, LABEL
+from gavel.features.dataset import CONTEXT_INPUTS
 from gavel.ingest.snapshots import auctions_in_cents
 from gavel.operators.blocks import with_previous
 from gavel.sources.commits import VersionedTable
 from gavel.sources.schemas import BID_KEY
-from gavel.sources.scratch import cached, materialize
+from gavel.sources.scratch import cached
 from gavel.sources.tables import read_snapshots, read_table
 from gavel.streaming.bids import BidStreamJob
 from gavel.training.classifier import fit_classifier, load_model, save_model, with_score
@@ -29,8 +29,7 @@ LIVE_INPUTS = [*CONTEXT_INPUTS, "delta", "prior_bid_dist"]
 def fit_live_model(spark: SparkSession, snapshot_dir: str, output_dir: str) -> None:
     """Fit a classifier of the `LIVE_INPUTS` on the snapshots, and save it for `BidScores`."""
     auctions, bids = read_snapshots(spark, snapshot_dir)
-    features = bid_features(with_context(auctions), bids).select(*LIVE_INPUTS, LABEL)
-    model = fit_classifier(materialize(features, "live-inputs"), LIVE_INPUTS)
+    model = fit_classifier(bid_features(with_context(auctions), bids), LIVE_INPUTS)
     save_model(spark, model, f"{output_dir}/model")
 
 

@@ -1,5 +1,8 @@
 """Comparing Spark results with DuckDB, and a few measures computed the slow and obvious way."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -7,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gavel.sources.schemas import TABLES
 
@@ -29,7 +32,7 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Check names, types and values in any row order; only doubles may differ, in the last digits."""
+    """Check names, types and values in any row order; doubles may differ in the last digits."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     exact = [field.name for field in actual.schema if not _holds_doubles(field.type)]
@@ -48,6 +51,31 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-10, err_msg=name)
 
 
+def as_tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The sorted rows of a frame, or of some of its columns."""
+    return sorted(map(tuple, rows.select(*(columns or ["*"])).collect()))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text that `explain` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings inside the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def pairwise_auc(labels, scores) -> float:
     """The share of positive-negative pairs that the scores put in the right order."""
     positive = np.asarray(labels) == 1
