@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavel.features.bids import tally_complete
 from gavel.functions.arithmetic import total
 from gavel.functions.clock import slot_length, slot_of
 from gavel.functions.money import discounted_hundredths, hundredths_to_cents
@@ -66,35 +67,35 @@ def sittings(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     )
 
 
-def rivalries(bids: DataFrame) -> DataFrame:
-    """From `complete_bids`: how often each bidder outbid each rival, and was outbid by them.
+def rivalries(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    """How often each bidder outbid each rival in complete auctions, and was outbid by them.
 
     Only neighbouring bids are paired. Both directions are counted in one group, so the reverse
     count needs no join.
     """
-    username, rival = F.col("username"), F.col("username_1")
-    followed = bids.select("auction_id", "price", "username", "final_bid")
-    outbids = with_lags(followed, ["auction_id"], "price", ["price", "username"], 1).where(
-        (F.col("price_1") == F.col("price") - 1) & (username != rival)
-    )
-    sides, final = {"a": username < rival, "b": username > rival}, F.col("final_bid")
-    by_auction = outbids.groupBy(
-        F.least(username, rival).alias("a"), F.greatest(username, rival).alias("b"), "auction_id"
-    ).agg(
-        *(F.count_if(bid).alias(f"{side}_outbids") for side, bid in sides.items()),
-        *(F.count_if(bid & final).alias(f"{side}_wins") for side, bid in sides.items()),
+    username, rival = F.col("username"), F.col("rival")
+    outbids = (
+        with_lags(bids, ["auction_id"], "price", ["price", "username"], depth=1)
+        .withColumnRenamed("username_1", "rival")
+        .where((F.col("price_1") == F.col("price") - 1) & (username != rival))
     )
 
     def record(side: str, other: str) -> Column:
+        own = username == F.col(side)
         return F.struct(
             F.col(side).alias("username"),
             F.col(other).alias("rival"),
-            F.sum(f"{side}_outbids").alias("outbids"),
-            F.count_if(F.col(f"{side}_outbids") > 0).alias("auctions"),
-            F.sum(f"{side}_wins").alias("wins"),
-            F.sum(f"{other}_outbids").alias("outbid_by"),
+            total("bids", where=own).alias("outbids"),
+            F.count_if(own).alias("auctions"),
+            total("wins", where=own).alias("wins"),
+            total("bids", where=~own).alias("outbid_by"),
         )
 
-    both_ways = F.array(record("a", "b"), record("b", "a")).alias("records")
-    pairs = by_auction.groupBy("a", "b").agg(both_ways)
-    return pairs.select(F.inline("records")).where(F.col("outbids") > 0)
+    return (
+        tally_complete(auctions, bids, username, rival, rows=outbids)
+        .withColumns({"a": F.least(username, rival), "b": F.greatest(username, rival)})
+        .groupBy("a", "b")
+        .agg(F.array(record("a", "b"), record("b", "a")).alias("records"))
+        .select(F.inline("records"))
+        .where(F.col("outbids") > 0)
+    )

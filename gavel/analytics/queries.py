@@ -8,7 +8,7 @@ from gavel.analytics.catalog import earlier_sales, weekly_categories
 from gavel.analytics.segments import segment_bidders
 from gavel.analytics.sketches import activity_by_window, gap_quantiles, heavy_bidders
 from gavel.analytics.strength import rate_bidders
-from gavel.features.bids import bid_features, complete_bids
+from gavel.features.bids import bid_features, complete_bids, tally_complete
 from gavel.sources.tables import read_snapshots, read_sources, read_table
 
 
@@ -39,17 +39,17 @@ def bidder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outbid_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rivalries: who outbids whom, how often, and who has the last word."""
-    return rivalries(_complete_bids(spark, data_dir))
+    return rivalries(*read_snapshots(spark, data_dir))
 
 
 def bidder_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate bidders by their wins relative to the fields they met, which a win count ignores."""
-    return rate_bidders(_complete_bids(spark, data_dir))
+    return rate_bidders(tally_complete(*read_snapshots(spark, data_dir), "username"))
 
 
 def bidder_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group bidders into five kinds by how much they bid, how often they win and at what prices."""
-    return segment_bidders(bidder_profiles(spark, data_dir))
+    return segment_bidders(tally_complete(*read_snapshots(spark, data_dir), "username"))
 
 
 def category_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,16 +12,21 @@ from gavel.sources.scratch import cached, materialize
 
 SEGMENTS = 5
 
-_RECORD = ["username", "total_spend", "auctions", "wins", "avg_bid_price"]
 # K-means can settle in a poor local optimum, so it starts several times and the best run is kept.
 _STARTS = 3
 _MAX_ITERATIONS = 50
 _TOLERANCE = 1e-3
 
 
-def segment_bidders(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
-    """Each bidder's `segment`, and the `distance` from their point to that segment's mean point."""
-    records = materialize(profiles.select(*_RECORD), "bidder-records")
+def segment_bidders(entries: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
+    """From `tally_complete` by username: each bidder's `segment` and `distance` to its mean."""
+    totals = entries.groupBy("username").agg(
+        F.sum("bids").alias("total_spend"),
+        F.count("*").alias("auctions"),
+        F.sum("wins").alias("wins"),
+        (F.sum("price_sum") / F.sum("bids")).alias("avg_bid_price"),
+    )
+    records = materialize(totals, "bidder-records")
     if records.isEmpty():
         return records.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
@@ -46,5 +51,5 @@ def segment_bidders(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 0
     offsets = F.zip_with(vector_to_array("point"), "centre", lambda point, centre: point - centre)
     distance = F.aggregate(offsets, F.lit(0.0), F.hypot)
     return join_small(assigned, centres, "segment").select(
-        *_RECORD, "segment", distance.alias("distance")
+        *records.columns, "segment", distance.alias("distance")
     )

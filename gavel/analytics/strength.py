@@ -5,41 +5,47 @@ The update is the minorise-maximise step for that model (Hunter, 2004), with one
 one imagined unit of exposure as a prior, so that every strength stays positive and finite.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.operators.joins import hot_keys, salted_join
-from gavel.sources.scratch import materialize
+from gavel.operators.joins import SALT, hot_keys, with_every_salt, with_salt
+from gavel.sources.scratch import cached, materialize
 
 ITERATIONS = 20
 
 _ITERATIONS_PER_CUT = 2
 
 
-def rate_bidders(bids: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """From `complete_bids`: each bidder's `auctions`, `wins` and `strength`.
+def rate_bidders(entries: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+    """From `tally_complete` by username: each bidder's `auctions`, `wins` and `strength`.
 
-    An iteration passes numbers along the list of who entered what, once in each direction. Bidders
-    are never paired with each other, and busy bidders and crowded auctions are salted.
+    An iteration passes numbers along the list of who entered what, once in each direction, so
+    bidders are never paired with each other.
     """
-    entered = bids.groupBy("auction_id", "username").agg(F.bool_or("final_bid").alias("won"))
-    entries = materialize(entered, "entries")
-    busy, crowded = hot_keys(entries, "username"), hot_keys(entries, "auction_id")
-
-    fielded = entries.withColumn("strength", F.lit(1.0))
-    for iteration in range(1, iterations + 1):
-        fields = fielded.groupBy("auction_id").agg(F.sum("strength").alias("field"))
-        wins = F.count_if("won")
-        ratings = (
-            salted_join(entries, fields, ["auction_id"], crowded)
-            .groupBy("username")
-            .agg(
+    entries = materialize(entries.select("auction_id", "username", "wins"), "entries")
+    wins = F.sum("wins")
+    with _joinable(entries, "auction_id") as by_auction, _joinable(entries, "username") as by_name:
+        rated = entries.withColumn("strength", F.lit(1.0))
+        for iteration in range(1, iterations + 1):
+            fields = rated.groupBy("auction_id").agg(F.sum("strength").alias("field"))
+            bidders = by_auction(fields).groupBy("username")
+            ratings = bidders.agg(
                 F.count("*").alias("auctions"),
                 wins.alias("wins"),
                 ((1 + wins) / (1 + F.sum(1 / F.col("field")))).alias("strength"),
             )
-        )
-        if iteration % _ITERATIONS_PER_CUT == 0:
-            ratings = materialize(ratings, "ratings")
-        fielded = salted_join(entries, ratings, ["username"], busy)
+            if (iterations - iteration) % _ITERATIONS_PER_CUT == 0:
+                ratings = materialize(ratings, "ratings")
+            rated = by_name(ratings.select("username", "strength"))
     return ratings
+
+
+@contextmanager
+def _joinable(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins a lookup to `rows`, which are salted, shuffled and sorted only once."""
+    hot, on = hot_keys(rows, key), [key, SALT]
+    with cached(with_salt(rows, hot).repartition(*on).sortWithinPartitions(*on)) as arranged:
+        yield lambda lookup: arranged.join(with_every_salt(lookup, hot).hint("merge"), on)

@@ -100,6 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command("update-features", prepare.update_features, "snapshot_dir", "store_path")
 
+    command("standardize", train.scale_inputs, "prepared_dir", "output_dir")
     command("train", train.train, "prepared_dir", "output_dir")
     for name, job in (("linear", train.train_linear), ("sequence", train.train_sequence)):
         subparser = command(f"train-{name}", job, "prepared_dir", "output_dir")

@@ -3,26 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavel.features.bidders import Direction, after_first_half_hour, half_hour_sums
+from gavel.features.bidders import Direction, after_first_half_hour
+from gavel.features.bids import tally_complete
 from gavel.features.splits import SPLITS, TEST, TRAIN, VAL
 from gavel.functions.arithmetic import total
+from gavel.functions.clock import slot_of
 from gavel.operators.ordered import accumulate
+from gavel.operators.windows import SLOT
 from gavel.sources.scratch import materialize
 
 DRIFT_FEATURES = ["price", "bin_price", "delta", "prior_bid_dist"]
 
 
-def win_count_leak(bids: DataFrame) -> DataFrame:
+def win_count_leak(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     """How often `wins` is above 0 on final and on other bids, in either direction.
 
     A bidder's bids in one half-hour share their win count, so this works on half-hour sums and
     never joins back to the bids. A bidder's first half-hour has no forward count and is left out.
     """
     half_hours = (
-        half_hour_sums(bids)
+        tally_complete(auctions, bids, "username", slot_of("bid_time").alias(SLOT))
+        .groupBy("username", SLOT)
+        .agg(F.sum("bids").alias("bids"), F.sum("wins").alias("wins"))
         .select(
             F.col("wins").alias("final"),
-            (F.col("price_count") - F.col("wins")).alias("other"),
+            (F.col("bids") - F.col("wins")).alias("other"),
             after_first_half_hour().alias("reported"),
             *(direction.window_sum("wins").alias(direction.value) for direction in Direction),
         )

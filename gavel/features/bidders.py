@@ -30,7 +30,7 @@ class Direction(StrEnum):
     FORWARD = "forward"
 
     def window_sum(self, column: str) -> Column:
-        """The total of a `half_hour_sums` column over this direction's four days."""
+        """On rows per bidder and `SLOT`: a column's total over this direction's four days."""
         first = 0 if self is Direction.FORWARD else -WINDOW_SLOTS
         return sliding_sum(column, _BIDDER, first, first + WINDOW_SLOTS - 1)
 
@@ -43,7 +43,7 @@ def half_hour_sums(bids: DataFrame, *extra: Column) -> DataFrame:
 
 
 def after_first_half_hour() -> Column:
-    """On `half_hour_sums`: whether the bidder has been seen in an earlier half-hour."""
+    """On rows per bidder and `SLOT`: whether the bidder has been seen in an earlier half-hour."""
     return F.lag(SLOT).over(Window.partitionBy(*_BIDDER).orderBy(SLOT)).isNotNull()
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from gavel.functions.clock import whole_seconds
 from gavel.operators.blocks import BLOCK, block_of, in_own_block, with_lead_in
+from gavel.operators.joins import hot_keys, salted_join
 from gavel.operators.ordered import with_row_number
-from gavel.quality.completeness import ended, has_every_bid
+from gavel.quality.completeness import complete_auctions, ended, has_every_bid
 
 TIME_ORDER = ["bid_time", "auction_id", "price"]
 
@@ -43,11 +44,33 @@ def numbered_bids(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     return with_row_number(complete_bids(auctions, bids), TIME_ORDER, "idx", sample=bids)
 
 
+def tally_complete(
+    auctions: DataFrame, bids: DataFrame, *keys: Column | str, rows: DataFrame | None = None
+) -> DataFrame:
+    """Per complete auction and `keys`: the `bids`, their `price_sum`, and `wins` among them.
+
+    For totals that need no neighbouring bid. The bids are aggregated before they meet the auctions,
+    so they are never shuffled one by one. `rows` may stand in for them, with further columns.
+    """
+    tallied = bids if rows is None else rows
+    tallies = tallied.groupBy("auction_id", *keys).agg(
+        F.count("*").alias("bids"),
+        F.sum(F.col("price").cast("double")).alias("price_sum"),
+        F.max("price").alias("highest"),
+    )
+    tops = complete_auctions(auctions, bids).select("auction_id", "max_price")
+    return (
+        salted_join(tallies, tops, ["auction_id"], hot_keys(bids, "auction_id"))
+        .withColumn("wins", (F.col("highest") == F.col("max_price")).cast("long"))
+        .drop("highest", "max_price")
+    )
+
+
 def bid_delta(previous_time: Column) -> Column:
     """Whole seconds since the previous bid.
 
-    The opening bid gets the start time minus its own, so it is usually negative. The sign is kept
-    because it is how a model tells an opening bid from the others.
+    The opening bid gets the start time minus its own time, as in the published feature table, so
+    its value is usually negative.
     """
     bid_time = F.col("bid_time")
     opening = whole_seconds(bid_time, F.col("start_time"))

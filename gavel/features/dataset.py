@@ -4,13 +4,15 @@ Every row keeps its key, `auction_id` and `price`, so inputs, labels and scores
 and never by their position in a file.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.features.auctions import PUBLISHED_PERIODS, START_CIRCLES, TERMS, Periods, with_context
 from gavel.features.bidders import STATISTICS, Direction, with_bidder_stats
 from gavel.features.bids import bid_features
-from gavel.features.splits import rank_auctions
+from gavel.features.splits import SPLITS, in_split, rank_auctions
 from gavel.operators.blocks import with_lags
 from gavel.sources.schemas import AUCTIONS, BID_KEY, BIDS
 from gavel.sources.scratch import materialize
@@ -69,6 +71,11 @@ def with_steps(features: DataFrame) -> DataFrame:
     return lagged.withColumnsRenamed({name: f"{name}_0" for name in STEP_FEATURES})
 
 
+def split_dataset(features: DataFrame, splits: Sequence[str] = SPLITS) -> DataFrame:
+    """The `DATASET_COLUMNS` of the named splits, and `bid_time` for breaking scores down."""
+    return with_steps(in_split(features, *splits)).select(*DATASET_COLUMNS, "bid_time")
+
+
 def as_tensors(dataset: DataFrame) -> DataFrame:
     """The inputs as a 9 by 8 `sequence` and a `context` of 12, with the `label` as 0 or 1."""
 

@@ -6,7 +6,7 @@ from gavel.features.auctions import CLOCK_PERIODS, START_CIRCLES, TERMS, with_co
 from gavel.features.audits import drift_from_training, win_count_leak
 from gavel.features.bidders import STATISTICS, Direction, window_stats, with_bidder_stats
 from gavel.features.bids import bid_features, complete_bids, numbered_bids
-from gavel.features.dataset import as_tensors, build_split_features, with_steps
+from gavel.features.dataset import as_tensors, build_split_features, split_dataset
 from gavel.features.incremental import FEATURE_COLUMNS, catch_up, feature_store
 from gavel.features.splits import (
     SPLITS,
@@ -38,8 +38,12 @@ def user_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_stats_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bid with its bidder's record over the four days before it."""
-    bids = with_bidder_stats(complete_bids(*read_snapshots(spark, data_dir)), Direction.TRAILING)
-    return bids.select(*BID_KEY, "username", *STATISTICS)
+    return _bidder_stats(spark, data_dir, Direction.TRAILING)
+
+
+def user_stats_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bid with its bidder's record over the four days from it on, which leaks the label."""
+    return _bidder_stats(spark, data_dir, Direction.FORWARD)
 
 
 def auction_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def approx_split_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prepared bid as the sequence, context and label that a sequence model takes."""
     features = build_split_features(*read_snapshots(spark, data_dir), Direction.TRAILING)
-    return as_tensors(with_steps(in_split(features, *SPLITS)))
+    return as_tensors(split_dataset(features))
 
 
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +77,7 @@ def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the forward win count gives the label away, next to the trailing one."""
-    return win_count_leak(complete_bids(*read_snapshots(spark, data_dir)))
+    return win_count_leak(*read_snapshots(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +85,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     auctions, bids = read_snapshots(spark, data_dir)
     ranked = in_split(rank_auctions(auctions, bids), *SPLITS)
     return drift_from_training(bid_features(ranked, bids))
+
+
+def _bidder_stats(spark: SparkSession, data_dir: str, direction: Direction) -> DataFrame:
+    bids = with_bidder_stats(complete_bids(*read_snapshots(spark, data_dir)), direction)
+    return bids.select(*BID_KEY, "username", *STATISTICS)

@@ -99,6 +99,10 @@ USER_STATS_TRAILING = f"""{WITH_TRAILING}
 SELECT auction_id, price, username, {STATISTIC_NAMES} FROM features
 """
 
+USER_STATS_FORWARD = f"""{WITH_FORWARD}
+SELECT auction_id, price, username, {STATISTIC_NAMES} FROM features
+"""
+
 INCREMENTAL_FEATURES = f"""{WITH_TRAILING}
 SELECT auction_id, price, username, delta, prior_bid_dist, final_bid, {STATISTIC_NAMES}
 FROM features

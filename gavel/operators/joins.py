@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from gavel.session import shuffle_partitions
 
+SALT = "_salt"
+
 _HOT_SHARE = 0.01
 _MAX_BROADCAST_ROWS = 10_000
 _MAX_RANGES = 64
+# Keys that agree above these bits share a range. The last width leaves at most 64 ranges.
 _RANGE_BITS = (12, 20, 28, 58)
 
 
@@ -27,20 +30,29 @@ def hot_keys(rows: DataFrame, column: str) -> Column:
     return F.col(column).isin(values) | F.col(column).isNull()
 
 
+def with_salt(rows: DataFrame, hot: Column) -> DataFrame:
+    """Add `SALT`, which spreads the rows that satisfy `hot` over all partitions.
+
+    The salt is a hash of the row, so a retried task sends the row to the same place.
+    """
+    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(_salts(rows))).cast("int")
+    return rows.withColumn(SALT, F.when(hot, spread).otherwise(0))
+
+
+def with_every_salt(lookup: DataFrame, hot: Column) -> DataFrame:
+    """Add `SALT`, copying the rows that satisfy `hot` to each value that `with_salt` can give."""
+    salts = F.sequence(F.lit(0), F.when(hot, _salts(lookup) - 1).otherwise(0))
+    return lookup.withColumn(SALT, F.explode(salts))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Column, how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to `lookup`, spreading the rows that satisfy `hot` over all partitions.
+    """Join `rows` to `lookup`, spreading the keys that satisfy `hot` over all partitions.
 
-    `hot` is a condition on the join columns; only those lookup rows are copied. The salt is a hash
-    of the row, so a retried task sends it to the same place. `how` is `inner`, `left`, `left_semi`
-    or `left_anti`.
+    `hot` is a condition on the join columns. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    ways = 2 * shuffle_partitions(rows.sparkSession)
-    salt = F.when(hot, F.pmod(F.xxhash64(*rows.columns), F.lit(ways)).cast("int")).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(hot, ways - 1).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(salts))
-    return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
+    return with_salt(rows, hot).join(with_every_salt(lookup, hot), [*on, SALT], how).drop(SALT)
 
 
 def join_small(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
@@ -67,3 +79,7 @@ def key_ranges(rows: DataFrame, column: str) -> Column:
             break
     tests = [f"{column} BETWEEN {low} AND {high}" for _, low, high in ranges]
     return F.expr(" OR ".join(tests) or "false")
+
+
+def _salts(rows: DataFrame) -> int:
+    return 2 * shuffle_partitions(rows.sparkSession)

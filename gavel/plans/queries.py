@@ -91,17 +91,14 @@ def asof_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split dataset with forward statistics, as published. It leaks the label."""
-    return prepared_in_scratch(spark, data_dir, Direction.FORWARD).select(*DATASET_COLUMNS)
+    folder = scratch_folder(spark, "prepared")
+    return prepare_splits(spark, data_dir, folder, Direction.FORWARD).select(*DATASET_COLUMNS)
 
 
 def prepare_dataset_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split dataset to train on: 72 lag and 12 context inputs, from the past only."""
-    return prepared_in_scratch(spark, data_dir, Direction.TRAILING).select(*DATASET_COLUMNS)
-
-
-def prepared_in_scratch(spark: SparkSession, data_dir: str, direction: Direction) -> DataFrame:
-    """Prepare the split dataset into scratch space and return the stored table."""
-    return prepare_splits(spark, data_dir, scratch_folder(spark, "prepared"), direction)
+    folder = scratch_folder(spark, "prepared")
+    return prepare_splits(spark, data_dir, folder, Direction.TRAILING).select(*DATASET_COLUMNS)
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:

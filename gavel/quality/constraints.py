@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from gavel.functions.arithmetic import total
 from gavel.functions.parsing import parse_strictly
 from gavel.operators.joins import hot_keys, salted_join
+from gavel.quality.completeness import bid_summary
+from gavel.sources.schemas import AUCTIONS, BID_KEY, BIDS
 
 
 def typed_value(rows: DataFrame, rule: StructField) -> Column:
@@ -89,3 +92,28 @@ def orphan_bids(
         .select(*messages.columns, F.col("stored").isNotNull().alias("announced"))
         .distinct()
     )
+
+
+def snapshot_violations(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    """How many rows of the snapshots break each rule, as `table_name`, `rule` and `violations`.
+
+    A row breaks the primary key if another row has the same key.
+    """
+
+    def own_rules(name: str, rows: DataFrame, schema: StructType, key: Sequence[str]) -> DataFrame:
+        incomplete = F.greatest(*(breaks_rule(rows, rule) for rule in schema))
+        by_key = rows.groupBy(*key).agg(
+            F.count("*").alias("copies"), F.count_if(incomplete).alias("incomplete")
+        )
+        return by_key.select(
+            F.lit(name).alias("table_name"),
+            total("incomplete").alias("not_null"),
+            total("copies", where=F.col("copies") > 1).alias("primary_key"),
+        ).unpivot("table_name", None, "rule", "violations")
+
+    orphans = bid_summary(bids).join(auctions, "auction_id", "left_anti")
+    return (
+        own_rules("auctions", auctions, AUCTIONS, ["auction_id"])
+        .union(own_rules("bids", bids, BIDS, BID_KEY))
+        .union(orphans.select(F.lit("bids"), F.lit("foreign_key"), total("entries")))
+    )

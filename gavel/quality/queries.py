@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.quality.completeness import completeness_report, daily_coverage, missing_runs
-from gavel.quality.constraints import column_violations, orphan_bids, repeated_keys
+from gavel.quality.constraints import (
+    column_violations,
+    orphan_bids,
+    repeated_keys,
+    snapshot_violations,
+)
 from gavel.sources.schemas import BID_KEY, SOURCE_AUCTIONS, SOURCE_BIDS
 from gavel.sources.tables import read_snapshots, read_sources, read_table
 
@@ -49,6 +54,11 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_snapshot_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the snapshots before preparing them: a repeated bid can make a gap look complete."""
+    return snapshot_violations(*read_snapshots(spark, data_dir))
+
+
 def _both_feeds(auction_report: DataFrame, bid_report: DataFrame) -> DataFrame:
     auctions = auction_report.select(F.lit("auction_feed").alias("table_name"), "*")
     bids = bid_report.select(F.lit("bid_feed").alias("table_name"), "*")

@@ -66,3 +66,16 @@ SELECT DISTINCT feed_id, auction_id, price, bid_time, username,
 FROM bid_feed b
 WHERE auction_id IS NOT NULL AND NOT EXISTS (FROM source_auctions a WHERE a.id = b.auction_id)
 """
+
+CHECK_SNAPSHOT_RULES = """
+SELECT 'auctions' AS table_name, 'not_null' AS rule, count(*) AS violations FROM auctions
+WHERE auction_id IS NULL OR start_time IS NULL OR bin_price IS NULL OR no_jumper_limit IS NULL
+   OR exchangeable IS NULL OR one_per_user IS NULL OR no_re_entry IS NULL
+UNION ALL SELECT 'auctions', 'primary_key', count(*)
+FROM (FROM auctions QUALIFY count(*) OVER (PARTITION BY auction_id) > 1)
+UNION ALL SELECT 'bids', 'not_null', count(*) FROM bids
+WHERE auction_id IS NULL OR price IS NULL OR bid_time IS NULL OR username IS NULL
+UNION ALL SELECT 'bids', 'primary_key', count(*)
+FROM (FROM bids QUALIFY count(*) OVER (PARTITION BY auction_id, price) > 1)
+UNION ALL SELECT 'bids', 'foreign_key', count(*) FROM bids ANTI JOIN auctions USING (auction_id)
+"""

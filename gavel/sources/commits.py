@@ -112,6 +112,10 @@ class VersionedTable:
         """The table now, or before a version. Filters on key columns reach the files."""
         return self._merge(self.log.covering(before))
 
+    def read_history(self) -> DataFrame:
+        """The current rows and perhaps some that they replaced, which `read` has to shuffle out."""
+        return self._stack(self.log.covering()).drop("_age")
+
     def read_batch(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
         commit = next(c for c in self.log.commits() if c.first == c.last == version)
@@ -152,13 +156,15 @@ class VersionedTable:
         with self.log.commit(note, span) as folder:
             stored.write.parquet(folder)
 
-    def _merge(self, commits: Sequence[Commit]) -> DataFrame:
+    def _stack(self, commits: Sequence[Commit]) -> DataFrame:
         parts = [self._spark.read.schema(self._schema).parquet(c.folder) for c in commits]
-        if not parts:
-            return small_frame(self._spark, [], self._columns)
-        if len(parts) == 1 or not self.key:
-            return reduce(DataFrame.union, parts)
+        parts = parts or [small_frame(self._spark, [], self._columns)]
         aged = (part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts))
-        newest = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age")) == 1
-        marked = reduce(DataFrame.union, aged).withColumn("_newest", newest)
-        return marked.where("_newest").drop("_age", "_newest")
+        return reduce(DataFrame.union, aged)
+
+    def _merge(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self._stack(commits)
+        if self.key and len(commits) > 1:
+            newest = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age")) == 1
+            rows = rows.withColumn("_newest", newest).where("_newest")
+        return rows.select(*self._schema.names)

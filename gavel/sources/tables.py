@@ -1,8 +1,9 @@
 """Parquet and CSV tables. A table called `name` lives at `<folder>/<name>.parquet`."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,17 +17,33 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def require_columns(rows: DataFrame, expected: Iterable[str], subject: str) -> None:
-    """Raise a `ValueError` that names the expected columns which `rows` lacks."""
-    present = set(rows.columns)
+def require_columns(present: Collection[str], expected: Iterable[str], subject: str) -> None:
+    """Raise a `ValueError` that names the expected columns which are not present."""
     missing = [name for name in expected if name not in present]
     if missing:
         raise ValueError(f"{subject} lacks the columns {', '.join(missing)}")
 
 
+def read_as_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a table with the schema in its files; `None` if it has no files."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the input tables with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    """Read one of the input tables with its declared schema.
+
+    Spark would fill a column that the files lack with nulls, so one file's footer is checked first.
+    """
+    path = table_path(folder, name)
+    stored = read_as_stored(spark, path)
+    if stored is not None:
+        require_columns(stored.columns, TABLES[name].names, path)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

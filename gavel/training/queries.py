@@ -4,25 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.features.bidders import Direction
-from gavel.features.bids import complete_bids
-from gavel.features.dataset import INPUTS, LABEL, build_split_features, with_steps
+from gavel.features.dataset import LABEL, build_split_features, split_dataset, with_steps
 from gavel.features.splits import SPLITS, TRAIN, VAL, in_split, rank_auctions
-from gavel.plans.queries import prepared_in_scratch
+from gavel.operators.joins import hot_keys, salted_join
 from gavel.sources.schemas import BID_KEY
 from gavel.sources.scratch import materialize, scratch_folder
 from gavel.sources.tables import read_snapshots, write_table
 from gavel.training import experiments
 from gavel.training.classifier import fit_classifier
-from gavel.training.scaling import FEATURES, fit_scaling, scaling_statistics, standardize
+from gavel.training.scaling import standardize_splits
 from gavel.training.weights import Balance
 
 
 def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight each training bid by the rarity of its class and by the value of its item."""
     auctions, bids = read_snapshots(spark, data_dir)
-    train = materialize(in_split(rank_auctions(auctions, bids), TRAIN), "train-auctions")
+    ranked = in_split(rank_auctions(auctions, bids), TRAIN)
+    train = materialize(ranked.select("auction_id", "entries", "bin_price"), "train-auctions")
     balance = Balance.of_auctions(train)
-    return complete_bids(train, bids).select(
+    rows = salted_join(bids.select(*BID_KEY), train, ["auction_id"], hot_keys(bids, "auction_id"))
+    return rows.withColumn(LABEL, F.col("price") == F.col("entries")).select(
         *BID_KEY,
         F.col(LABEL).cast("int").alias("label"),
         balance.class_weight().alias("class_weight"),
@@ -32,10 +33,7 @@ def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bid's 84 inputs, scaled by the training split's statistics, which are saved by name."""
-    dataset = _dataset(spark, data_dir)
-    scaling = fit_scaling(in_split(dataset, TRAIN), INPUTS, compress=False)
-    write_table(scaling_statistics(spark, scaling), scratch_folder(spark, "scaling"), "scaling")
-    return standardize(scaling, dataset).select(*BID_KEY, "split", FEATURES)
+    return standardize_splits(_dataset(spark, data_dir), scratch_folder(spark, "scaling"))
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +49,7 @@ def weighting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leak_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a model trained on forward statistics is worth once it gets only the past."""
-    forward = prepared_in_scratch(spark, data_dir, Direction.FORWARD)
+    forward = _dataset(spark, data_dir, Direction.FORWARD)
     return experiments.compare_directions(forward, _dataset(spark, data_dir))
 
 
@@ -68,5 +66,8 @@ def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.walk_forward(with_steps(in_split(features, *SPLITS)))
 
 
-def _dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared_in_scratch(spark, data_dir, Direction.TRAILING)
+def _dataset(
+    spark: SparkSession, data_dir: str, direction: Direction = Direction.TRAILING
+) -> DataFrame:
+    dataset = split_dataset(build_split_features(*read_snapshots(spark, data_dir), direction))
+    return write_table(dataset, scratch_folder(spark, "prepared"), "splits", partition_by=["split"])

@@ -90,7 +90,7 @@ def add_files(folder: Path, **tables: Iterable[dict]) -> str:
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        content = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
+        content = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name].toNullable()))
         pq.write_table(content, table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)
 

@@ -159,6 +159,7 @@ def test_report_from_the_command_line(spark, tiny_dir, tmp_path, capsys):
         "load-bids in out",
         "load-auctions in out",
         "update-features in out",
+        "standardize in out",
         "train in out",
         "train-linear in out --epochs 3",
         "train-sequence in out",
