@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.functions.clock import WINDOW_SLOTS, exact_seconds, slot_of, slot_start
+from gavel.functions.clock import WINDOW_SLOTS, elapsed, slot_of, slot_start
+from gavel.operators.frequent import frequent_values
 from gavel.operators.windows import SLOT, merge_windows
 
 GAP_PERCENTILES = (10, 50, 90, 99)
@@ -13,14 +14,11 @@ HEAVY_SHARE = 0.005
 _QUANTILE_ACCURACY = 2_000
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
-# With this many counters, a bidder's count is off by less than `_COUNT_ERROR` of all bids.
-_COUNTERS = 10_000
-_COUNT_ERROR = 0.0005
 
 
 def gap_quantiles(bids: DataFrame) -> DataFrame:
     """From `complete_bids`: percentiles of the seconds between bids, by hour and label."""
-    gap = exact_seconds(F.col("previous_time"), F.col("bid_time"))
+    gap = elapsed(F.col("previous_time"), F.col("bid_time"), "microsecond") / 1e6
     shares = [percentile / 100 for percentile in GAP_PERCENTILES]
     quantiles = F.percentile_approx(gap, shares, _QUANTILE_ACCURACY)
     return (
@@ -53,12 +51,6 @@ def activity_by_window(bids: DataFrame) -> DataFrame:
 
 
 def heavy_bidders(bids: DataFrame) -> DataFrame:
-    """Everyone with at least `HEAVY_SHARE` of all bids, from one pass without a shuffle by name."""
-    reported_share = HEAVY_SHARE - _COUNT_ERROR
-    most_reported = int(1 / (reported_share - _COUNT_ERROR))
-    top = F.call_function("approx_top_k", F.col("username"), F.lit(most_reported), F.lit(_COUNTERS))
-    return (
-        bids.agg(top.alias("top"), F.count("*").alias("total_bids"))
-        .select(F.inline("top").alias("username", "estimated_bids"), "total_bids")
-        .where(F.col("estimated_bids") >= reported_share * F.col("total_bids"))
-    )
+    """Everyone with at least `HEAVY_SHARE` of all bids, with an estimate of their bids."""
+    names = {"estimate": "estimated_bids", "total": "total_bids"}
+    return frequent_values(bids, "username", HEAVY_SHARE).withColumnsRenamed(names)

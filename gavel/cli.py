@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.analytics import queries as analytics
 from gavel.evaluation import queries as evaluation
 from gavel.features import queries as features
+from gavel.features.auctions import CLOCK_PERIODS
 from gavel.features.bidders import Direction
 from gavel.ingest.snapshots import DEFAULT_CUTOFF
 from gavel.plans import evaluate, extract, load, prepare, stages, train
@@ -26,6 +27,7 @@ from gavel.streaming.features import BidFeatures, BidScores, fit_live_model
 from gavel.streaming.monitor import ConfusionMonitor
 from gavel.training import queries as training
 from gavel.training.epochs import EPOCHS
+from gavel.training.sequence import WIDE_NETWORK
 
 REPORTS = {
     name: query
@@ -44,6 +46,40 @@ STREAMS = {
     "confusion-monitor": ConfusionMonitor,
 }
 
+# An option that is not given is not passed on, so the job's own default applies.
+_OPTIONS = {
+    "--cutoff": {"help": f"leave out the bids up to this time; default: {DEFAULT_CUTOFF}"},
+    "--unique-bids": {"action": "store_true", "help": "keep one bid per auction and cent"},
+    "--database": {
+        "type": lambda path: Database(**json.loads(Path(path).read_text())),
+        "required": True,
+        "help": "a JSON file with url, and optionally properties, connections and the table names",
+    },
+    "--direction": {
+        "type": Direction,
+        "choices": list(Direction),
+        "required": True,
+        "help": "the four days that describe a bidder; forward leaks the label",
+    },
+    "--true-clock": {
+        "dest": "periods",
+        "action": "store_const",
+        "const": CLOCK_PERIODS,
+        "help": "encode start times on circles of 24 hours and 60 minutes",
+    },
+    "--epochs": {"type": int, "help": f"default: {EPOCHS}"},
+    "--wide": {
+        "dest": "network",
+        "action": "store_const",
+        "const": WIDE_NETWORK,
+        "help": "use 128 units in every layer",
+    },
+    "--saved": {"choices": ["last", "checkpoints"], "help": "default: last"},
+    "--interval": {"help": "such as '1 minute'; default: stop when caught up"},
+}
+
+_ROWS_SHOWN = 50
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that `arguments` names, and print its summary if it has one."""
@@ -53,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = options.pop("job")
     result = job(SparkSession.getActiveSession() or build_session(), **options)
     if isinstance(result, DataFrame):
-        result.show(EPOCHS)
+        result.show(_ROWS_SHOWN)
     elif isinstance(result, extract.Snapshots):
         print(result.folder)
     elif result is not None:
@@ -65,58 +101,39 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gavel", description="Jobs on pay-per-bid auction logs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    def command(name: str, job: Callable, *paths: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable, arguments: str, names: Collection[str] = ()) -> None:
         about = inspect.getdoc(job)
-        subparser = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        subparser = commands.add_parser(
+            name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
+        )
         subparser.set_defaults(job=job)
-        for path in paths:
-            subparser.add_argument(path)
-        return subparser
-
-    from_files = command("extract", extract.extract, "source_dir", "output_dir")
-    from_database = command("extract-database", extract.extract_database, "output_dir")
-    from_database.add_argument(
-        "--database",
-        type=lambda path: Database(**json.loads(Path(path).read_text())),
-        required=True,
-        help="a JSON file with url, and optionally properties, connections and the table names",
-    )
-    refresh = command("refresh", extract.refresh, "snapshot_dir", "source_dir", "output_dir")
-    run_all = command("run-all", stages.run_stages, "source_dir", "output_dir")
-    for subparser in (from_files, from_database, refresh, run_all):
-        subparser.add_argument("--cutoff", default=DEFAULT_CUTOFF, help="default: %(default)s")
-    for subparser in (from_files, from_database):
-        subparser.add_argument("--unique-bids", action="store_true", help="keep one bid per cent")
-
-    command("load-bids", load.load_bids, "data_dir", "output_dir")
-    command("load-auctions", load.load_auctions, "data_dir", "output_dir")
-
-    command("prepare", prepare.prepare, "snapshot_dir", "output_dir").add_argument(
-        "--direction",
-        type=Direction,
-        choices=list(Direction),
-        required=True,
-        help="the four days that describe a bidder; forward leaks the label",
+        if names:
+            subparser.add_argument("name", choices=names, metavar="name", help="%(choices)s")
+        for argument in arguments.split():
+            subparser.add_argument(argument, **_OPTIONS.get(argument, {}))
+
+    command("run-all", stages.run_stages, "source_dir output_dir --cutoff")
+    command("extract", extract.extract, "source_dir output_dir --cutoff --unique-bids")
+    command(
+        "extract-database", extract.extract_database, "output_dir --database --cutoff --unique-bids"
     )
-    command("update-features", prepare.update_features, "snapshot_dir", "store_path")
-
-    command("standardize", train.scale_inputs, "prepared_dir", "output_dir")
-    command("train", train.train, "prepared_dir", "output_dir")
-    for name, job in (("linear", train.train_linear), ("sequence", train.train_sequence)):
-        subparser = command(f"train-{name}", job, "prepared_dir", "output_dir")
-        subparser.add_argument("--epochs", type=int, default=EPOCHS, help="default: %(default)s")
-    command("train-live", fit_live_model, "snapshot_dir", "output_dir")
-    command("select-model", train.select_model, "prepared_dir", "model_path")
-    command("score", train.score, "model_path", "prepared_dir", "output_dir")
-    command("evaluate", evaluate.evaluate, "scores_dir", "report_dir")
-    command("calibrate", evaluate.recalibrate, "scores_dir", "output_dir")
-
-    for name, job, choices in (("report", _report, REPORTS), ("stream", _stream, STREAMS)):
-        subparser = command(name, job)
-        subparser.add_argument("name", choices=sorted(choices), metavar="name", help="%(choices)s")
-        subparser.add_argument("data_dir")
-        subparser.add_argument("output_dir")
-    subparser.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
+    command("refresh", extract.refresh, "snapshot_dir source_dir output_dir --cutoff")
+    command("load-bids", load.load_bids, "data_dir output_dir")
+    command("load-auctions", load.load_auctions, "data_dir output_dir")
+    command("prepare", prepare.prepare, "snapshot_dir output_dir --direction --true-clock")
+    command("update-features", prepare.update_features, "snapshot_dir store_path")
+    command("standardize", train.scale_inputs, "prepared_dir output_dir")
+    command("train", train.train, "prepared_dir output_dir")
+    command("train-linear", train.train_linear, "prepared_dir output_dir --epochs")
+    command("train-sequence", train.train_sequence, "prepared_dir output_dir --epochs --wide")
+    command("train-live", fit_live_model, "snapshot_dir output_dir")
+    command("select-model", train.select_model, "prepared_dir model_path")
+    command("score", train.score, "model_path prepared_dir output_dir")
+    command("score-sequence", train.score_sequence, "model_dir prepared_dir output_dir --saved")
+    command("evaluate", evaluate.evaluate, "scores_dir report_dir")
+    command("calibrate", evaluate.recalibrate, "scores_dir output_dir")
+    command("report", _report, "data_dir output_dir", names=REPORTS)
+    command("stream", _stream, "data_dir output_dir --interval", names=STREAMS)
     return parser
 
 
@@ -126,7 +143,7 @@ def _report(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> D
 
 
 def _stream(
-    spark: SparkSession, name: str, data_dir: str, output_dir: str, interval: str | None
+    spark: SparkSession, name: str, data_dir: str, output_dir: str, interval: str | None = None
 ) -> None:
     """Follow the live feeds and keep one of the named tables current."""
     STREAMS[name](spark, data_dir, output_dir).start(interval).awaitTermination()

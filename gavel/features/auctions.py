@@ -26,9 +26,9 @@ class Periods(NamedTuple):
     minute: int
 
 
-# The published feature table turns both circles in 23 steps, so hour 0 looks like hour 23.
-# Stored models depend on that; `CLOCK_PERIODS` gives every hour and minute its own point.
-PUBLISHED_PERIODS = Periods(23, 23)
+# By default both circles turn in 23 steps, so hour 0 looks like hour 23. `CLOCK_PERIODS` gives
+# every hour and minute its own point. A model must be scored with the periods it was trained with.
+DEFAULT_PERIODS = Periods(23, 23)
 CLOCK_PERIODS = Periods(24, 60)
 
 
@@ -37,7 +37,7 @@ def fill_defaults(auctions: DataFrame) -> DataFrame:
     return auctions.fillna({"is_bindolence": False, "percent_off": 0})
 
 
-def with_context(auctions: DataFrame, periods: Periods = PUBLISHED_PERIODS) -> DataFrame:
+def with_context(auctions: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Fill the defaults, and add `start_hour`, `start_minute` and their `START_CIRCLES`."""
     hour, minute = F.hour("start_time"), F.minute("start_time")
     circles = [*on_circle(hour, periods.hour), *on_circle(minute, periods.minute)]

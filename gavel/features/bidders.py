@@ -25,8 +25,8 @@ class Direction(StrEnum):
 
     # The 192 half-hours before the bid's own: what is known when the bid is placed.
     TRAILING = "trailing"
-    # The bid's half-hour and the next 191, as in the published feature table. `wins` then counts
-    # the bid itself if it is final, so a model trained on this direction has seen its label.
+    # The bid's half-hour and the next 191. `wins` then counts the bid itself if it is final, so a
+    # model trained on this direction has seen its label.
     FORWARD = "forward"
 
     def window_sum(self, column: str) -> Column:

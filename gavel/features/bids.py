@@ -7,7 +7,7 @@ many tasks. That one partitioning serves both windows and the join that brings i
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.functions.clock import whole_seconds
+from gavel.functions.clock import elapsed
 from gavel.operators.blocks import BLOCK, block_of, in_own_block, with_lead_in
 from gavel.operators.joins import hot_keys, salted_join
 from gavel.operators.ordered import with_row_number
@@ -66,15 +66,14 @@ def tally_complete(
     )
 
 
-def bid_delta(previous_time: Column) -> Column:
-    """Whole seconds since the previous bid.
+def bid_delta(previous_time: Column, opening_sign: int = -1, unit: str = "second") -> Column:
+    """Whole `unit`s of time since the previous bid, or since the start for the opening bid.
 
-    The opening bid gets the start time minus its own time, as in the published feature table, so
-    its value is usually negative.
+    By default the opening bid's wait is negated; an `opening_sign` of 1 leaves it as it is.
     """
     bid_time = F.col("bid_time")
-    opening = whole_seconds(bid_time, F.col("start_time"))
-    return F.when(F.col("price") == 1, opening).otherwise(whole_seconds(previous_time, bid_time))
+    opening = opening_sign * elapsed(F.col("start_time"), bid_time, unit)
+    return F.when(F.col("price") == 1, opening).otherwise(elapsed(previous_time, bid_time, unit))
 
 
 def prior_bid_distance(own_previous_price: Column) -> Column:

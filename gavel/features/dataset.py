@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavel.features.auctions import PUBLISHED_PERIODS, START_CIRCLES, TERMS, Periods, with_context
+from gavel.features.auctions import DEFAULT_PERIODS, START_CIRCLES, TERMS, Periods, with_context
 from gavel.features.bidders import STATISTICS, Direction, with_bidder_stats
 from gavel.features.bids import bid_features
 from gavel.features.splits import SPLITS, in_split, rank_auctions
@@ -42,7 +42,7 @@ def build_features(
     auctions: DataFrame,
     bids: DataFrame,
     direction: Direction,
-    periods: Periods = PUBLISHED_PERIODS,
+    periods: Periods = DEFAULT_PERIODS,
 ) -> DataFrame:
     """One row per bid of a complete auction, with at least the `FEATURE_TABLE_COLUMNS`.
 
@@ -55,7 +55,7 @@ def build_split_features(
     auctions: DataFrame,
     bids: DataFrame,
     direction: Direction,
-    periods: Periods = PUBLISHED_PERIODS,
+    periods: Periods = DEFAULT_PERIODS,
 ) -> DataFrame:
     """`build_features` with each auction's split and rank.
 

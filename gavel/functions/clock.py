@@ -29,14 +29,9 @@ def parse_clock_time(text: str) -> datetime:
     return datetime.strptime(text, "%Y-%m-%d %I:%M %p")
 
 
-def whole_seconds(start: Column, end: Column) -> Column:
-    """Seconds from `start` to `end`, with the fraction cut off toward zero."""
-    return quotient(end - start, F.expr("INTERVAL 1 SECOND"))
-
-
-def exact_seconds(start: Column, end: Column) -> Column:
-    """Seconds from `start` to `end`, with their fraction."""
-    return quotient(end - start, F.expr("INTERVAL 1 MICROSECOND")) / 1e6
+def elapsed(start: Column, end: Column, unit: str) -> Column:
+    """How many of a `unit`, such as `second`, lie from `start` to `end`, cut off toward zero."""
+    return quotient(end - start, F.expr(f"INTERVAL 1 {unit}"))
 
 
 def slot_length() -> Column:

@@ -1,0 +1,26 @@
+"""The most frequent values of a column, from one pass and without a shuffle by value."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The error allowed in a count, as a part of the share asked for.
+_TOLERANCE = 0.1
+# A frequent-items sketch with `n` counters is off by at most this many `n`ths of all rows.
+_SKETCH_ERROR = 3.5
+
+
+def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """Every value in at least `share` of the rows, with its `estimate`d count and the `total`.
+
+    A count is off by at most a tenth of that share, so no value below 0.8 of it is returned. Nulls
+    are not counted.
+    """
+    error = _TOLERANCE * share
+    most, counters = int(1 / (share - 2 * error)), int(_SKETCH_ERROR / error)
+    top = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(counters))
+    return (
+        rows.dropna(subset=[column])
+        .agg(top.alias("top"), F.count("*").alias("total"))
+        .select(F.inline("top").alias(column, "estimate"), "total")
+        .where(F.col("estimate") >= (share - error) * F.col("total"))
+    )

@@ -2,6 +2,7 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A lookup
 table that was just aggregated by the join key does not, so these joins spread hot keys themselves.
+Adding the salt shuffles both sides anew, which lets Spark split any milder skew that remains.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavel.operators.frequent import frequent_values
 from gavel.session import shuffle_partitions
 
 SALT = "_salt"
@@ -21,21 +23,22 @@ _RANGE_BITS = (12, 20, 28, 58)
 
 
 def hot_keys(rows: DataFrame, column: str) -> Column:
-    """A condition that holds for every value of `column` found in 1% of `rows` or more.
+    """A condition that holds for null and for the values of `column` in about 1% of `rows` or more.
 
-    This runs one pass with a frequent-items summary, which holds at most 100 values. Some of them
-    may not be hot, which does no harm.
+    This runs one pass over that column, and fetches about 100 values at most.
     """
-    (values,) = rows.select(column).dropna().freqItems([column], _HOT_SHARE).first()
-    return F.col(column).isin(values) | F.col(column).isNull()
+    found = frequent_values(rows, column, _HOT_SHARE).select(column).collect()
+    return F.col(column).isin([value for (value,) in found]) | F.col(column).isNull()
 
 
 def with_salt(rows: DataFrame, hot: Column) -> DataFrame:
     """Add `SALT`, which spreads the rows that satisfy `hot` over all partitions.
 
-    The salt is a hash of the row, so a retried task sends the row to the same place.
+    The salt is a hash of the row and its partition. That parts the many copies of one row, and
+    still lets a retried task send each row to the same place.
     """
-    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(_salts(rows))).cast("int")
+    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    spread = F.pmod(draw, F.lit(_salts(rows))).cast("int")
     return rows.withColumn(SALT, F.when(hot, spread).otherwise(0))
 
 

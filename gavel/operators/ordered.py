@@ -7,6 +7,7 @@ crowded range of values simply gets more slices. The boundaries affect only the
 never the result.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -18,36 +19,30 @@ from gavel.session import shuffle_partitions
 SLICE = "_slice"
 
 _SLICES_PER_PARTITION = 8
-_MAX_SLICE_BITS = 16
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_DRAWS_PER_SLICE = 16
+_MAX_SLICES = 2**16
+_MAX_DRAWS = 2**18
 
 
 def with_slice(rows: DataFrame, columns: Sequence[str], sample: DataFrame) -> DataFrame:
     """Add `SLICE`, which numbers ascending ranges of `columns` that are balanced for `sample`.
 
-    This runs one pass over `sample`. Its values are hashed into lots and each lot gives one
-    boundary, so fewer than 65,536 values are fetched. They become a literal: a retried task
-    assigns the same slices again.
+    This runs one pass over `sample`. The boundaries then become literals, so a retried task assigns
+    the same slices again.
     """
-    wanted = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    bits = min((wanted - 1).bit_length(), _MAX_SLICE_BITS)
-    drawn = (
-        sample.select(*columns, F.xxhash64(*columns).alias("_draw"))
-        .groupBy(F.pmod("_draw", F.lit(2**bits - 1)))
-        .agg(*(F.min_by(name, "_draw").alias(name) for name in columns))
-        .select(F.to_json(F.struct(*columns), _JSON_OPTIONS))
-        .collect()
-    )
-    listing = F.lit("[" + ",".join(text for (text,) in drawn) + "]")
-    element = rows.select(*columns).schema
-    boundaries = F.sort_array(F.from_json(listing, ArrayType(element), _JSON_OPTIONS))
+    wanted = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    steps = [2**bit for bit in reversed(range((wanted - 1).bit_length()))]
+    boundaries = _draw_boundaries(sample.select(*columns), slices=2 * steps[0])
+    kind = ArrayType(rows.select(*columns).schema)
 
     # A binary search, one projection per step, which compiles where a lambda would be interpreted.
-    searched = rows.withColumns({"_position": F.struct(*columns), "_found": F.lit(0)})
+    # Each step carries only the boundaries that it can meet.
     found = F.col("_found")
-    for step in (2**bit for bit in reversed(range(bits))):
-        reached = F.get(boundaries, found + (step - 1)) <= F.col("_position")
-        searched = searched.withColumn("_found", found + F.when(reached, step).otherwise(0))
+    searched = rows.withColumns({"_position": F.struct(*columns), "_found": F.lit(0)})
+    for step in steps:
+        midpoints = F.from_json(F.lit(json.dumps(boundaries[step :: 2 * step], default=str)), kind)
+        upper_half = F.when(F.get(midpoints, found) <= F.col("_position"), 1).otherwise(0)
+        searched = searched.withColumn("_found", 2 * found + upper_half)
     # The generator keeps the optimizer from inlining all steps when it traces a join key.
     return searched.select(*rows.columns, F.explode(F.array(found)).alias(SLICE))
 
@@ -135,3 +130,18 @@ def asof_join(
     return answered.select(
         *left.columns, match[on].alias(matched), *(match[name].alias(name) for name in payload)
     )
+
+
+def _draw_boundaries(values: DataFrame, slices: int) -> list[dict]:
+    """The lowest value of each slice. The values are hashed into lots, and each lot draws one."""
+    columns, lots = values.columns, min(_DRAWS_PER_SLICE * slices, _MAX_DRAWS)
+    drawn = (
+        values.withColumn("_draw", F.xxhash64(*columns))
+        .groupBy(F.pmod("_draw", F.lit(lots)))
+        .agg(*(F.min_by(name, "_draw").alias(name) for name in columns))
+        .select(*columns)
+        .toArrow()
+        .sort_by([(name, "ascending") for name in columns])
+    )
+    places = [number * len(drawn) // slices for number in range(slices)]
+    return drawn.take(places).to_pylist() if len(drawn) else []

@@ -69,13 +69,13 @@ def upsert_auction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published table of bids, features and auctions. Its statistics look forward."""
+    """The 26-column table of bids, features and auctions. Its statistics look forward."""
     features = build_features(*read_snapshots(spark, data_dir), Direction.FORWARD)
     return write_features(features, scratch_folder(spark, "prepared"))
 
 
 def user_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published table of each bidder's distinct four-day statistics."""
+    """Each bidder's distinct four-day statistics, the side table of preparation."""
     numbered = numbered_bids(*read_snapshots(spark, data_dir))
     return write_user_stats(numbered, scratch_folder(spark, "prepared"))
 
@@ -90,7 +90,7 @@ def asof_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The split dataset with forward statistics, as published. It leaks the label."""
+    """The split dataset with forward bidder statistics, which leak the label."""
     folder = scratch_folder(spark, "prepared")
     return prepare_splits(spark, data_dir, folder, Direction.FORWARD).select(*DATASET_COLUMNS)
 

@@ -62,6 +62,13 @@ class CommitLog:
                 before = first
         return chain
 
+    def superseded(self) -> list[str]:
+        """The markers and folders that neither a new reader nor a replayed batch will need."""
+        newest = self.next_version() - 1
+        needed = self.covering(before=newest)
+        spent = (c for c in self.commits() if c.last < newest and c not in needed)
+        return [path for c in spent for path in (self._marker(c.first, c.last), c.folder)]
+
     @contextmanager
     def commit(
         self, note: dict[str, Any] | None = None, span: tuple[int, int] | None = None
@@ -141,8 +148,8 @@ class VersionedTable:
         width = 1
         while (version + 1) % (width * FOLD_FACTOR) == 0:
             width *= FOLD_FACTOR
-        recent = [commit for commit in self.log.covering() if commit.last > version - width]
-        if len(recent) > 1:
+        if width > 1:
+            recent = [commit for commit in self.log.covering() if commit.last > version - width]
             merged = self._merge(recent)
             clustered = merged.repartitionByRange(*self.key) if self.key else merged
             self._commit(clustered, (recent[-1].first, version))

@@ -43,8 +43,8 @@ class BidStreamJob(StreamJob):
     def bids_of(self, auctions: DataFrame) -> DataFrame:
         """All counted bids of `auctions`, which has one row per `auction_id`, with its columns."""
         ranges = key_ranges(auctions, "auction_id")
-        nearby = self.bids.read().where(ranges)
-        return salted_join(nearby, auctions, ["auction_id"], hot_keys(nearby, "auction_id"))
+        long_auctions = hot_keys(self.bids.read_history().where(ranges), "auction_id")
+        return salted_join(self.bids.read().where(ranges), auctions, ["auction_id"], long_auctions)
 
 
 class BidIngest(BidStreamJob):

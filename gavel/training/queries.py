@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from gavel.features.bidders import Direction
 from gavel.features.dataset import LABEL, build_split_features, split_dataset, with_steps
-from gavel.features.splits import SPLITS, TRAIN, VAL, in_split, rank_auctions
+from gavel.features.splits import SPLITS, TEST, TRAIN, VAL, in_split, rank_auctions
 from gavel.operators.joins import hot_keys, salted_join
 from gavel.sources.schemas import BID_KEY
 from gavel.sources.scratch import materialize, scratch_folder
 from gavel.sources.tables import read_snapshots, write_table
 from gavel.training import experiments
-from gavel.training.classifier import fit_classifier
 from gavel.training.scaling import standardize_splits
 from gavel.training.weights import Balance
 
@@ -33,41 +32,45 @@ def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bid's 84 inputs, scaled by the training split's statistics, which are saved by name."""
-    return standardize_splits(_dataset(spark, data_dir), scratch_folder(spark, "scaling"))
+    folder = scratch_folder(spark, "standardized")
+    dataset = write_table(split_dataset(_features(spark, data_dir)), folder, "splits", ["split"])
+    return standardize_splits(dataset, folder)
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit three classifiers, and save and reload the one with the lowest validation loss."""
-    dataset, model_path = _dataset(spark, data_dir), scratch_folder(spark, "model")
-    return experiments.choose_model(dataset, experiments.default_candidates(), model_path)
+    folder = scratch_folder(spark, "selection")
+    dataset = split_dataset(_features(spark, data_dir), [TRAIN, VAL])
+    stored = write_table(dataset, folder, "splits", ["split"])
+    return experiments.choose_model(stored, experiments.default_candidates(), f"{folder}/model")
 
 
 def weighting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare training without weights, with class weights, and with more on valuable items."""
-    return experiments.compare_weightings(_dataset(spark, data_dir))
+    return experiments.compare_weightings(split_dataset(_features(spark, data_dir), [TRAIN, VAL]))
 
 
 def leak_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a model trained on forward statistics is worth once it gets only the past."""
-    forward = _dataset(spark, data_dir, Direction.FORWARD)
-    return experiments.compare_directions(forward, _dataset(spark, data_dir))
+    forward, trailing = (
+        split_dataset(_features(spark, data_dir, direction), [TRAIN, TEST])
+        for direction in (Direction.FORWARD, Direction.TRAILING)
+    )
+    return experiments.compare_directions(forward, trailing)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which inputs the classifier relies on, by shuffling each among the validation bids."""
-    dataset = _dataset(spark, data_dir)
-    model = fit_classifier(in_split(dataset, TRAIN))
-    return experiments.permutation_importance(model, in_split(dataset, VAL))
+    dataset = split_dataset(_features(spark, data_dir), [TRAIN, VAL])
+    return experiments.permutation_importance(dataset)
 
 
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the model holds up over time: retrain on a growing past, test on what follows."""
-    features = build_split_features(*read_snapshots(spark, data_dir), Direction.TRAILING)
-    return experiments.walk_forward(with_steps(in_split(features, *SPLITS)))
+    return experiments.walk_forward(with_steps(in_split(_features(spark, data_dir), *SPLITS)))
 
 
-def _dataset(
+def _features(
     spark: SparkSession, data_dir: str, direction: Direction = Direction.TRAILING
 ) -> DataFrame:
-    dataset = split_dataset(build_split_features(*read_snapshots(spark, data_dir), direction))
-    return write_table(dataset, scratch_folder(spark, "prepared"), "splits", partition_by=["split"])
+    return build_split_features(*read_snapshots(spark, data_dir), direction)

@@ -3,9 +3,10 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from gavel.features.bidders import Direction, attach_stored_stats, distinct_stats, with_bidder_stats
-from gavel.features.bids import bid_features, numbered_bids
+from gavel.features.bids import bid_delta, bid_features, numbered_bids
 from gavel.features.incremental import FEATURE_COLUMNS, apply_batch, feature_store
 from gavel.features.queries import auction_splits, split_summary
 from gavel.features.sql import INCREMENTAL_FEATURES
@@ -68,6 +69,12 @@ def test_features_within_the_auction(snapshots):
     ]
 
 
+def test_the_gap_can_be_taken_in_another_unit_and_with_one_sign(snapshots):
+    gap = bid_delta(F.col("previous_time"), opening_sign=1, unit="millisecond")
+    first_auction = bid_features(*snapshots).where("auction_id = 1")
+    assert as_tuples(first_auction.select("price", gap)) == [(1, 1500), (2, 3500), (3, 0)]
+
+
 def test_trailing_statistics_know_only_the_past(snapshots):
     trailing = with_bidder_stats(bid_features(*snapshots), Direction.TRAILING)
     assert as_tuples(trailing.where("username = 'bob'"), *RECORD) == [

@@ -30,7 +30,7 @@ def test_half_cents_go_to_the_even_cent(spark):
 
 def test_seconds_are_cut_toward_zero(spark):
     times = [START + timedelta(seconds=seconds) for seconds in (1.999999, -1.999999, 0.5, -0.5)]
-    elapsed = clock.whole_seconds(clock.time_literal(START), F.col("x"))
+    elapsed = clock.elapsed(clock.time_literal(START), F.col("x"), "second")
     assert evaluate(spark, elapsed, "timestamp_ntz", times) == [1, -1, 0, 0]
 
 

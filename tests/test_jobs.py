@@ -110,7 +110,7 @@ def test_all_stages_continue_after_a_stop(spark, tiny_dir, tmp_path, monkeypatch
     real_score = stages.score
 
     def stop_after_writing(*arguments):
-        real_score(*arguments, "val")
+        real_score(*arguments, ["val"])
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
@@ -158,11 +158,13 @@ def test_report_from_the_command_line(spark, tiny_dir, tmp_path, capsys):
         "run-all in out",
         "load-bids in out",
         "load-auctions in out",
+        "prepare in out --direction trailing --true-clock",
         "update-features in out",
         "standardize in out",
         "train in out",
         "train-linear in out --epochs 3",
-        "train-sequence in out",
+        "train-sequence in out --wide",
+        "score-sequence model in out --saved checkpoints",
         "train-live in out",
         "select-model in out",
         "score model in out",

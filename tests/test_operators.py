@@ -129,8 +129,10 @@ def test_salting_changes_no_row(spark, how):
     assert as_tuples(salted, "id", *plain.columns) == as_tuples(plain, "id", *plain.columns)
 
 
-def test_a_hot_key_is_joined_in_many_tasks(spark):
-    rows = spark.range(9_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+@pytest.mark.parametrize(("partitions", "columns"), [(1, ["key", "id"]), (32, ["key"])])
+def test_a_hot_key_or_row_is_joined_in_many_tasks(spark, partitions, columns):
+    ids = spark.range(9_000, numPartitions=partitions)
+    rows = ids.withColumn("key", F.expr("if(id % 3 = 0, 0, id)")).select(*columns)
     unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with spark_settings(spark, unaided):
         joined = salted_join(rows, rows.groupBy("key").count(), ["key"], hot_keys(rows, "key"))
