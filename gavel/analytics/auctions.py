@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions.money import discounted_hundredths, hundredths_to_cents
 from gavel.operators.joins import hot_keys, salted_join
-from gavel.operators.ordered import accumulate
+from gavel.operators.ordered import Slices, accumulate
 from gavel.quality.completeness import bid_summary, has_every_bid
 from gavel.sources.schemas import BID_KEY
 
@@ -55,8 +55,9 @@ def competition(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     timeline = probes.unionByName(steps, allowMissingColumns=True).withColumn(
         "is_bid", F.col("open").isNull()
     )
+    slices = Slices(timeline, ["moment", "is_bid", *BID_KEY])
     seen = (
-        accumulate(timeline, [], ["moment", "is_bid", *BID_KEY], ["open", "value"])
+        accumulate(timeline, slices, ["open", "value"], slices.assign(timeline.where("NOT is_bid")))
         .where("is_bid")
         .select(*probes.columns, "open_before", "value_before")
     )

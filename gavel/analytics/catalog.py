@@ -7,7 +7,7 @@ from gavel.functions.clock import week_start
 from gavel.functions.money import to_cents
 from gavel.operators.dedupe import keep_first
 from gavel.operators.joins import hot_keys, salted_join
-from gavel.operators.ordered import accumulate
+from gavel.operators.ordered import accumulate_by_key
 from gavel.quality.completeness import has_every_bid, source_bid_summary
 from gavel.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def earlier_sales(source_auctions: DataFrame, source_bids: DataFrame) -> DataFra
         F.struct("auction_end", "auction_id", "max_price").alias("sale"),
         (F.col("auction_end") < F.col("start_time")).alias("backdated"),
     )
-    timeline = accumulate(
+    timeline = accumulate_by_key(
         sales.unionByName(starts, allowMissingColumns=True),
         keys=["product_id"],
         order=["moment", "sales", "auction_id"],

@@ -8,7 +8,7 @@ from gavel.features.bids import tally_complete
 from gavel.features.splits import SPLITS, TEST, TRAIN, VAL
 from gavel.functions.arithmetic import total
 from gavel.functions.clock import slot_of
-from gavel.operators.ordered import accumulate
+from gavel.operators.ordered import accumulate_by_key
 from gavel.operators.windows import SLOT
 from gavel.sources.scratch import materialize
 
@@ -65,7 +65,7 @@ def drift_from_training(features: DataFrame) -> DataFrame:
         return F.struct(F.lit(split).alias("split"), F.col(split).alias("bids"), gap.alias("gap"))
 
     return (
-        accumulate(histogram, ["feature"], ["value"], SPLITS)
+        accumulate_by_key(histogram, ["feature"], ["value"], SPLITS)
         .select("*", F.inline(F.array(against_training(VAL), against_training(TEST))))
         .groupBy("feature", "split")
         .agg(

@@ -63,8 +63,10 @@ def with_bidder_stats(bids: DataFrame, direction: Direction, **tallies: Column)
         *(direction.window_sum(name).alias(name) for name in (*_SUMS, *tallies)),
     )
     stats = windows.select("username", SLOT, *_statistics(F.col("defined")), *tallies)
-    slotted = bids.withColumn(SLOT, slot_of("bid_time"))
-    return slotted.join(stats, ["username", SLOT]).select(*bids.columns, *STATISTICS, *tallies)
+    # The slot spreads a busy bidder. Both sides are shuffled for this join, so adaptive execution
+    # can also split a single crowded half-hour.
+    joined = bids.withColumn(SLOT, slot_of("bid_time")).join(stats, ["username", SLOT], "left")
+    return joined.select(*bids.columns, *STATISTICS, *tallies)
 
 
 def window_stats(bids: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gavel.functions.clock import elapsed
 from gavel.operators.blocks import BLOCK, block_of, in_own_block, with_lead_in
 from gavel.operators.joins import hot_keys, salted_join
-from gavel.operators.ordered import with_row_number
+from gavel.operators.ordered import SLICE, Slices, accumulate
 from gavel.quality.completeness import complete_auctions, ended, has_every_bid
 
 TIME_ORDER = ["bid_time", "auction_id", "price"]
@@ -24,7 +24,8 @@ def complete_bids(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     - `delta`: see `bid_delta`
     - `final_bid`: whether it has the auction's top price; this is the label
     """
-    return _place_in_auction(bids.withColumn(BLOCK, block_of("price")), auctions, bids)
+    placed = _place_in_block(bids.withColumn(BLOCK, block_of("price")))
+    return _place_in_auction(placed, _complete_blocks(auctions, bids))
 
 
 def bid_features(auctions: DataFrame, bids: DataFrame) -> DataFrame:
@@ -36,12 +37,19 @@ def bid_features(auctions: DataFrame, bids: DataFrame) -> DataFrame:
         .repartition("auction_id", BLOCK)
         .withColumn("prior_bid_dist", prior_bid_distance(own_previous_price))
     )
-    return _place_in_auction(blocked, auctions, bids)
+    # The lead-in rows are dropped only after both windows. A plan that uses these bids twice then
+    # needs the same shuffle both times, and Spark runs it once.
+    placed = _place_in_block(blocked).where(in_own_block("price"))
+    return _place_in_auction(placed, _complete_blocks(auctions, bids))
 
 
 def numbered_bids(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     """`complete_bids` with `idx`, their position from 0 in one `TIME_ORDER` across all auctions."""
-    return with_row_number(complete_bids(auctions, bids), TIME_ORDER, "idx", sample=bids)
+    slices = Slices(bids, TIME_ORDER)
+    counts = _complete_parts(auctions, slices.assign(bids), SLICE)
+    rows = complete_bids(auctions, bids)
+    counted = accumulate(rows.withColumn("_bids", F.lit(1)), slices, ["_bids"], summary=counts)
+    return counted.select(*rows.columns, F.col("_bids_before").alias("idx"))
 
 
 def tally_complete(
@@ -81,46 +89,52 @@ def prior_bid_distance(own_previous_price: Column) -> Column:
     return F.coalesce(F.col("price") - own_previous_price, F.lit(-1))
 
 
-def _complete_blocks(auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    """One row per price block of a complete auction, with what the earlier blocks hold."""
+def _complete_parts(auctions: DataFrame, bids: DataFrame, part: str) -> DataFrame:
+    """Each complete auction once per value of `part`, with a summary of its bids there."""
     auction = Window.partitionBy("auction_id")
-    by_block = auction.orderBy(BLOCK)
+    whole = {"entries": F.sum("_bids").over(auction), "max_price": F.max("highest").over(auction)}
     return (
-        bids.groupBy("auction_id", block_of("price").alias(BLOCK))
+        bids.groupBy("auction_id", part)
         .agg(
-            F.count("*").alias("bids"),
-            F.max("price").alias("last_price"),
-            F.max_by("bid_time", "price").alias("last_time"),
-        )
-        .select(
-            "auction_id",
-            BLOCK,
-            F.sum("bids").over(auction).alias("entries"),
-            F.max("last_price").over(auction).alias("max_price"),
-            (F.sum("bids").over(by_block) - F.col("bids")).alias("_bids_before"),
-            F.lag("last_time").over(by_block).alias("_time_before"),
+            F.count("*").alias("_bids"),
+            F.max("price").alias("highest"),
+            F.max_by("bid_time", "price").alias("_last_time"),
         )
+        .withColumns(whole)
         .where(has_every_bid())
-        .withColumnRenamed("max_price", "_top_price")
-        .drop("entries")
+        .select("auction_id", part, "_bids", "_last_time", F.col("max_price").alias("_top_price"))
         .join(ended(auctions), "auction_id")
     )
 
 
-def _place_in_auction(blocked: DataFrame, auctions: DataFrame, bids: DataFrame) -> DataFrame:
+def _complete_blocks(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    """One row per price block of a complete auction, with what the earlier blocks hold."""
+    by_block = Window.partitionBy("auction_id").orderBy(BLOCK)
+    earlier = {
+        "_bids_before": F.sum("_bids").over(by_block) - F.col("_bids"),
+        "_time_before": F.lag("_last_time").over(by_block),
+    }
+    blocks = _complete_parts(auctions, bids.withColumn(BLOCK, block_of("price")), BLOCK)
+    return blocks.withColumns(earlier).drop("_bids", "_last_time")
+
+
+def _place_in_block(blocked: DataFrame) -> DataFrame:
+    """Add `bid_no` and `previous_time` within the block. Lead-ins have no time and do not count."""
     in_block = Window.partitionBy("auction_id", BLOCK).orderBy("price")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    return blocked.withColumns(
+        {
+            "bid_no": F.count("bid_time").over(so_far),
+            "previous_time": F.lag("bid_time").over(in_block),
+        }
+    )
+
+
+def _place_in_auction(placed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Continue each block from the earlier ones. The rows are already sorted for a merge join."""
     previous_time = F.coalesce("previous_time", "_time_before")
-    # Lead-in rows sort first and have no time, so neither the count nor the lag sees them.
     return (
-        blocked.withColumns(
-            {
-                "bid_no": F.count("bid_time").over(so_far),
-                "previous_time": F.lag("bid_time").over(in_block),
-            }
-        )
-        .where(in_own_block("price"))
-        .join(_complete_blocks(auctions, bids).hint("merge"), ["auction_id", BLOCK])
+        placed.join(blocks.hint("merge"), ["auction_id", BLOCK])
         .withColumns(
             {
                 "bid_no": F.col("_bids_before") + F.col("bid_no"),

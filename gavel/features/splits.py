@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions.arithmetic import quotient, ratio, total
-from gavel.operators.ordered import accumulate
+from gavel.operators.ordered import Slices, accumulate
 from gavel.quality.completeness import complete_auctions
 from gavel.sources.scratch import materialize
 from gavel.sources.tables import small_frame
@@ -35,14 +35,8 @@ def rank_auctions(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     Those after the warm-up get an `auction_rank` from 0 by start time, then id; `ranked` is how
     many they are. A split includes its end rank, so ten auctions divide as 7, 2 and 1.
     """
-    flagged = flag_warmup(auctions, bids)
-    counted = accumulate(
-        flagged.withColumn("kept", (~F.col("warmup")).cast("int")),
-        keys=[],
-        order=["start_time", "auction_id"],
-        sums=["kept"],
-        sample=auctions,
-    )
+    flagged = flag_warmup(auctions, bids).withColumn("kept", (~F.col("warmup")).cast("int"))
+    counted = accumulate(flagged, Slices(auctions, ["start_time", "auction_id"]), ["kept"])
     rank, ranked = F.col("kept_before"), F.col("kept_total")
     split = (
         F.when(F.col("warmup"), WARMUP)

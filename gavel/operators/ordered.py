@@ -7,47 +7,91 @@ crowded range of values simply gets more slices. The boundaries affect only the
 never the result.
 """
 
+import itertools
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, LongType
 
+from gavel.functions.arithmetic import quotient, total
 from gavel.session import shuffle_partitions
 
 SLICE = "_slice"
 
 _SLICES_PER_PARTITION = 8
 _DRAWS_PER_SLICE = 16
+_MIN_SLICE_ROWS = 256
 _MAX_SLICES = 2**16
 _MAX_DRAWS = 2**18
 
 
-def with_slice(rows: DataFrame, columns: Sequence[str], sample: DataFrame) -> DataFrame:
-    """Add `SLICE`, which numbers ascending ranges of `columns` that are balanced for `sample`.
+class Slices:
+    """Ascending ranges of the columns in `order` that share the rows of `sample` about evenly.
 
-    This runs one pass over `sample`. The boundaries then become literals, so a retried task assigns
-    the same slices again.
+    `sample` is read once; it may be any cheap frame that is distributed like the rows to be sliced.
+    Its values are hashed into at most `_MAX_DRAWS` lots, each of which draws one. From the sorted
+    draws, one boundary per slice is fetched.
     """
-    wanted = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-    steps = [2**bit for bit in reversed(range((wanted - 1).bit_length()))]
-    boundaries = _draw_boundaries(sample.select(*columns), slices=2 * steps[0])
-    kind = ArrayType(rows.select(*columns).schema)
-
-    # A binary search, one projection per step, which compiles where a lambda would be interpreted.
-    # Each step carries only the boundaries that it can meet.
-    found = F.col("_found")
-    searched = rows.withColumns({"_position": F.struct(*columns), "_found": F.lit(0)})
-    for step in steps:
-        midpoints = F.from_json(F.lit(json.dumps(boundaries[step :: 2 * step], default=str)), kind)
-        upper_half = F.when(F.get(midpoints, found) <= F.col("_position"), 1).otherwise(0)
-        searched = searched.withColumn("_found", 2 * found + upper_half)
-    # The generator keeps the optimizer from inlining all steps when it traces a join key.
-    return searched.select(*rows.columns, F.explode(F.array(found)).alias(SLICE))
+
+    def __init__(self, sample: DataFrame, order: Sequence[str]) -> None:
+        most = min(_SLICES_PER_PARTITION * shuffle_partitions(sample.sparkSession), _MAX_SLICES)
+        drawn = (
+            sample.select(*order, F.xxhash64(*order).alias("_draw"))
+            .groupBy(F.pmod("_draw", F.lit(min(_DRAWS_PER_SLICE * most, _MAX_DRAWS))))
+            .agg(F.count("*").alias("_rows"), *(F.min_by(x, "_draw").alias(x) for x in order))
+            .agg(
+                F.sort_array(F.collect_list(F.struct(*order))).alias("draws"),
+                F.least(quotient(total("_rows"), _MIN_SLICE_ROWS), F.lit(most)).alias("slices"),
+            )
+        )
+        lowest = "transform(sequence(0, slices - 1), n -> draws[n * size(draws) div slices])"
+        fetched = drawn.where("slices > 1").select(F.inline(F.expr(lowest))).collect()
+        self._lowest_values = [row.asDict() for row in fetched]
+        self.order = list(order)
+        self.count = max(1, len(fetched))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add `SLICE`. The boundaries are literals, so a retried task assigns the same slices."""
+        element, found = rows.select(*self.order).schema, F.col("_found")
+        searched = rows.withColumns({"_position": F.struct(*self.order), "_found": F.lit(0)})
+        # A binary search, one projection per step, which compiles where a lambda would not. Each
+        # step carries only the boundaries that it can meet.
+        width = 2 ** (self.count - 1).bit_length()
+        while width > 1:
+            midpoints = _array_literal(self._lowest_values[width // 2 :: width], element)
+            upper_half = F.when(F.get(midpoints, found) <= F.col("_position"), 1).otherwise(0)
+            searched, width = searched.withColumn("_found", 2 * found + upper_half), width // 2
+        # The generator keeps the optimizer from inlining all steps when it traces a join key.
+        return searched.select(*rows.columns, F.explode(F.array(found)).alias(SLICE))
 
 
 def accumulate(
+    rows: DataFrame, slices: Slices, sums: Sequence[str], summary: DataFrame | None = None
+) -> DataFrame:
+    """Add running totals of integer columns over all rows, in the order of `slices`.
+
+    For each column `x` in `sums` this adds `x_before`, the sum over the earlier rows (0 for the
+    first), and `x_total`. Summing ones numbers the rows. The order must leave no ties.
+
+    One total per slice is fetched first. That reads `rows` an extra time, unless `summary` offers a
+    cheaper frame whose `sums` add up to the same in each `SLICE`.
+    """
+    sliced = slices.assign(rows)
+    by_slice = (sliced if summary is None else summary).groupBy(SLICE)
+    totals = {row[SLICE]: row for row in by_slice.agg(*(total(x).alias(x) for x in sums)).collect()}
+    added = {}
+    for name in sums:
+        amounts = (totals[n][name] if n in totals else 0 for n in range(slices.count))
+        *offsets, whole = itertools.accumulate(amounts, initial=0)
+        within = F.zeroifnull(F.sum(name).over(_earlier([SLICE], slices.order)))
+        added[f"{name}_before"] = F.get(_array_literal(offsets, LongType()), SLICE) + within
+        added[f"{name}_total"] = F.lit(whole).cast("long")
+    return sliced.withColumns(added).drop(SLICE)
+
+
+def accumulate_by_key(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
@@ -55,52 +99,35 @@ def accumulate(
     maxima: Sequence[str] = (),
     sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to each row what came before it in its group.
+    """`accumulate` within each group. There may be any number of groups, so no total is fetched.
 
-    For each column `x` in `sums` this adds `x_before`, the sum over the earlier rows (0 for the
-    first), and `x_total`, the sum over the group. For each in `maxima` it adds `x_before`, the
-    greatest earlier value. `keys` must not be null, and `order` ascends and must leave no ties.
-
-    `rows` is read twice, and once more unless `sample` offers a cheaper frame with the same
-    `keys` and `order` columns to draw the slice boundaries from.
+    For each column `x` in `maxima` it adds `x_before`, the greatest earlier value. `keys` must not
+    be null. `rows` is read twice, and once more unless `sample` stands in to draw the `Slices`.
     """
-    sliced = with_slice(rows, [*keys, *order], rows if sample is None else sample)
-    part = [*keys, SLICE]
+    sliced = Slices(rows if sample is None else sample, [*keys, *order]).assign(rows)
+    part, group = [*keys, SLICE], Window.partitionBy(*keys)
+    merges = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+
+    def merged(window: WindowSpec, suffix: str) -> dict[str, Column]:
+        return {name + suffix: merge(name).over(window) for name, merge in merges.items()}
 
-    group = Window.partitionBy(*keys)
-    earlier_slices = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    combine = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
     carried = (
         sliced.groupBy(*part)
-        .agg(*(merge(name).alias(name) for name, merge in combine.items()))
-        .select(
-            *part,
-            *(m(name).over(earlier_slices).alias(f"{name}_before") for name, m in combine.items()),
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in sums),
-        )
-    )
-
-    earlier_rows = (
-        Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        .agg(*(merge(name).alias(name) for name, merge in merges.items()))
+        .withColumns(merged(_earlier(keys, [SLICE]), "_before"))
+        .withColumns({f"{name}_total": F.sum(name).over(group) for name in sums})
+        .drop(*merges)
     )
-    within = {f"_{name}_within": merge(name).over(earlier_rows) for name, merge in combine.items()}
+    within = merged(_earlier(part, order), "_within")
     continued = {
-        f"{name}_before": F.zeroifnull(f"{name}_before") + F.zeroifnull(f"_{name}_within")
+        f"{name}_before": F.zeroifnull(f"{name}_before") + F.zeroifnull(f"{name}_within")
         for name in sums
-    } | {f"{name}_before": F.greatest(f"{name}_before", f"_{name}_within") for name in maxima}
+    } | {f"{name}_before": F.greatest(f"{name}_before", f"{name}_within") for name in maxima}
     # The window leaves the rows partitioned and sorted for a merge join, so it moves none of them.
     joined = sliced.withColumns(within).join(carried.hint("merge"), part)
     return joined.withColumns(continued).drop(SLICE, *within)
 
 
-def with_row_number(
-    rows: DataFrame, order: Sequence[str], name: str, sample: DataFrame | None = None
-) -> DataFrame:
-    """Number all rows from 0 in the ascending `order`, which must leave no ties."""
-    counted = accumulate(rows.withColumn("_row", F.lit(1)), [], order, ["_row"], sample=sample)
-    return counted.select(*rows.columns, F.col("_row_before").alias(name))
-
-
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -125,23 +152,17 @@ def asof_join(
     both = left.withColumn("_asks", F.lit(True)).unionByName(candidates, allowMissingColumns=True)
     # Left rows with one key and one `on` get the same answer in any order, so a hash spreads them.
     both = both.withColumn("_spread", F.xxhash64(*left.columns))
-    answered = accumulate(both, keys, [on, "_asks", "_spread"], maxima=["_match"]).where("_asks")
+    answered = accumulate_by_key(both, keys, [on, "_asks", "_spread"], maxima=["_match"])
     match = F.col("_match_before")
-    return answered.select(
+    return answered.where("_asks").select(
         *left.columns, match[on].alias(matched), *(match[name].alias(name) for name in payload)
     )
 
 
-def _draw_boundaries(values: DataFrame, slices: int) -> list[dict]:
-    """The lowest value of each slice. The values are hashed into lots, and each lot draws one."""
-    columns, lots = values.columns, min(_DRAWS_PER_SLICE * slices, _MAX_DRAWS)
-    drawn = (
-        values.withColumn("_draw", F.xxhash64(*columns))
-        .groupBy(F.pmod("_draw", F.lit(lots)))
-        .agg(*(F.min_by(name, "_draw").alias(name) for name in columns))
-        .select(*columns)
-        .toArrow()
-        .sort_by([(name, "ascending") for name in columns])
-    )
-    places = [number * len(drawn) // slices for number in range(slices)]
-    return drawn.take(places).to_pylist() if len(drawn) else []
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _array_literal(values: list, element: DataType) -> Column:
+    """A constant array. As JSON it takes one call into the JVM, rather than one per value."""
+    return F.from_json(F.lit(json.dumps(values, default=str)), ArrayType(element))

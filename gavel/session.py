@@ -17,22 +17,29 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with the `DEFAULT_SETTINGS`, overridden by `settings`.
 
-    Without `master` the choice is left to `spark-submit`. The library itself accepts any session:
-    it changes no setting, and no result depends on the session's time zone.
+    Without `master` the choice is left to `spark-submit`. On one machine, shuffles default to one
+    partition per core. The rest of the library accepts any session: it changes no setting, and no
+    result depends on the session's time zone.
     """
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("gavel").config(map=chosen)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_SHUFFLE_PARTITIONS):
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, which operators use to decide how finely to cut hot groups."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))

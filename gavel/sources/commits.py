@@ -21,6 +21,8 @@ from gavel.sources.tables import small_frame
 
 # Each time this many commits of one size have piled up, they are folded into one.
 FOLD_FACTOR = 16
+# In `read_history`, the row of a key with the lowest value in this column is the current one.
+AGE = "_age"
 
 
 @dataclass(frozen=True)
@@ -120,8 +122,8 @@ class VersionedTable:
         return self._merge(self.log.covering(before))
 
     def read_history(self) -> DataFrame:
-        """The current rows and perhaps some that they replaced, which `read` has to shuffle out."""
-        return self._stack(self.log.covering()).drop("_age")
+        """The current rows and some that they replaced, without the shuffle that `read` needs."""
+        return self._stack(self.log.covering())
 
     def read_batch(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
@@ -166,12 +168,12 @@ class VersionedTable:
     def _stack(self, commits: Sequence[Commit]) -> DataFrame:
         parts = [self._spark.read.schema(self._schema).parquet(c.folder) for c in commits]
         parts = parts or [small_frame(self._spark, [], self._columns)]
-        aged = (part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts))
+        aged = (part.withColumn(AGE, F.lit(age)) for age, part in enumerate(parts))
         return reduce(DataFrame.union, aged)
 
     def _merge(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._stack(commits)
         if self.key and len(commits) > 1:
-            newest = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age")) == 1
+            newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(AGE)) == 1
             rows = rows.withColumn("_newest", newest).where("_newest")
         return rows.select(*self._schema.names)

@@ -91,7 +91,9 @@ def add_files(folder: Path, **tables: Iterable[dict]) -> str:
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         content = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name].toNullable()))
-        pq.write_table(content, table / f"part-{len(list(table.iterdir()))}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(content, table / "_unfinished")
+        (table / "_unfinished").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 

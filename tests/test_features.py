@@ -139,4 +139,8 @@ def test_the_feature_store_takes_only_what_is_new(spark, tmp_path):
 
     apply_batch(store, bid_features(*read_snapshots(spark, folder)))
     assert store.read_batch(3).isEmpty()
+
+    # A missed last bid turns up, and takes a win out of the history of a later row.
+    add_files(tmp_path, bids=[bid(3, 2, at(seconds=5), "cy")])
+    assert update_features(spark, folder, path) == [date(2023, 1, 16)]
     assert_matches_sql(store.read().select(*FEATURE_COLUMNS), INCREMENTAL_FEATURES, folder)

@@ -11,7 +11,7 @@ from gavel.operators import joins
 from gavel.operators.blocks import BLOCK_SIZE, with_lags, with_previous
 from gavel.operators.dedupe import keep_first, keep_last
 from gavel.operators.joins import hot_keys, join_small, key_ranges, salted_join
-from gavel.operators.ordered import SLICE, accumulate, asof_join, with_row_number, with_slice
+from gavel.operators.ordered import SLICE, Slices, accumulate, accumulate_by_key, asof_join
 from gavel.operators.windows import each_window, merge_windows, sliding_sum, window_runs
 from gavel.sources.tables import small_frame
 from tests.compare import as_tuples, physical_plan, spark_settings
@@ -38,9 +38,11 @@ def select(values: dict, key: str, low: float = -inf, high: float = inf) -> list
 
 @few_examples
 @given(series(st.integers(-(2**62), 2**62)))
-def test_accumulate(spark, values):
+def test_accumulate_by_key(spark, values):
     rows = frame(spark, values).withColumn("y", F.col("x"))
-    actual = accumulate(rows, ["key"], ["slot"], sums=["x"], maxima=["y"])
+    # Many copies in the sample make the few rows fall into many slices.
+    sample = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))
+    actual = accumulate_by_key(rows, ["key"], ["slot"], sums=["x"], maxima=["y"], sample=sample)
     expected = [
         (key, slot, sum(before), sum(select(values, key)), max(before, default=None))
         for key, slot in values
@@ -51,15 +53,15 @@ def test_accumulate(spark, values):
 
 def test_slices_stay_even_when_a_third_of_the_rows_tie(spark):
     rows = spark.range(60_000).withColumn("time", F.expr("if(id % 3 = 0, 7, id * id)"))
-    sizes = with_slice(rows, ["time", "id"], rows).groupBy(SLICE).count()
+    sizes = Slices(rows, ["time", "id"]).assign(rows).groupBy(SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 6_000
 
 
 def test_row_numbers_depend_on_neither_partitions_nor_sample(spark):
-    rows = spark.range(500).repartition(7)
+    rows = spark.range(2_000).repartition(7).withColumn("one", F.lit(1))
     for sample in (rows.limit(0), spark.range(400, 9_000)):
-        numbered = with_row_number(rows, ["id"], "number", sample)
-        assert as_tuples(numbered) == [(n, n) for n in range(500)]
+        numbered = accumulate(rows, Slices(sample, ["id"]), ["one"])
+        assert as_tuples(numbered) == [(n, 1, n, 2_000) for n in range(2_000)]
 
 
 def test_asof_join_takes_one_whole_row(spark):
@@ -133,7 +135,11 @@ def test_salting_changes_no_row(spark, how):
 def test_a_hot_key_or_row_is_joined_in_many_tasks(spark, partitions, columns):
     ids = spark.range(9_000, numPartitions=partitions)
     rows = ids.withColumn("key", F.expr("if(id % 3 = 0, 0, id)")).select(*columns)
-    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    unaided = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxSinglePartitionBytes": "1",
+    }
     with spark_settings(spark, unaided):
         joined = salted_join(rows, rows.groupBy("key").count(), ["key"], hot_keys(rows, "key"))
         placed = as_tuples(joined.select("key", F.spark_partition_id()))

@@ -10,6 +10,7 @@ from gavel.evaluation.queries import threshold_sweep
 from gavel.features.bidders import Direction, with_bidder_stats
 from gavel.features.bids import bid_features, complete_bids, numbered_bids
 from gavel.features.dataset import FEATURE_TABLE_COLUMNS, build_features, with_steps
+from gavel.features.queries import user_stats_trailing
 from gavel.quality.queries import auction_completeness
 from gavel.sources.tables import read_snapshots
 from tests.compare import physical_plan, spark_settings
@@ -70,12 +71,12 @@ def test_one_models_curve_is_shared_among_tasks(spark):
     assert largest_task_share(score_levels(scores)) < 1 / 3
 
 
-def test_both_branches_of_the_feature_table_share_one_shuffle_of_the_bids(spark, tiny_dir):
+def test_the_bids_and_their_statistics_share_one_shuffle_by_auction(spark, tiny_dir):
     features = build_features(*read_snapshots(spark, tiny_dir), Direction.FORWARD)
-    table = features.select(*FEATURE_TABLE_COLUMNS)
-    table.collect()
-    reused = re.findall(r"ReusedExchange \[Reuses.*\nOutput \[\d+\]: (.*)", physical_plan(table))
-    assert any("bid_time" in columns and "username" in columns for columns in reused)
+    for rows in (features.select(*FEATURE_TABLE_COLUMNS), user_stats_trailing(spark, tiny_dir)):
+        rows.collect()
+        reused = re.findall(r"ReusedExchange \[Reuses.*\nOutput (.*)", physical_plan(rows))
+        assert any("bid_time" in columns and "username" in columns for columns in reused)
 
 
 def test_scans_read_only_what_they_need(spark, tiny_dir):

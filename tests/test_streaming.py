@@ -14,7 +14,7 @@ from gavel.streaming.features import BidFeatures, BidScores, fit_live_model
 from gavel.streaming.monitor import ConfusionMonitor
 from gavel.training.classifier import save_model
 from tests.compare import as_tuples, assert_matches_sql, assert_same_rows, pairwise_auc, run_sql
-from tests.rows import add_files, read_rows
+from tests.rows import add_files, at, bid_message, read_rows
 
 BATCHES = 3
 
@@ -56,6 +56,8 @@ def test_a_stop_after_any_write_loses_and_repeats_nothing(
         return written
 
     monkeypatch.setattr(VersionedTable, "write_batch", write_and_stop)
+    # The interrupted batch is also one that folds its tables.
+    monkeypatch.setattr("gavel.sources.commits.FOLD_FACTOR", 2)
     stops, result = 0, None
     while result is None:
         try:
@@ -67,6 +69,21 @@ def test_a_stop_after_any_write_loses_and_repeats_nothing(
     assert_matches_sql(result, expected, scattered_dir)
 
 
+def test_a_running_job_follows_new_files(spark, tmp_path):
+    folder = add_files(tmp_path, bid_feed=[bid_message(2, 1, "0.03", at(), "bob")])
+    board = AuctionBoard(spark, folder, str(tmp_path / "board"))
+    query = board.start(interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert as_tuples(board.result(), "leader", "missing") == [("bob", 2)]
+        late = [bid_message(1, 1, "0.03", at(), "ann"), bid_message(3, 1, "0.01", at())]
+        add_files(tmp_path, bid_feed=late)
+        query.processAllAvailable()
+        assert as_tuples(board.result(), "leader", "missing") == [("ann", 1)]
+    finally:
+        query.stop()
+
+
 def test_rejected_and_late_rows_are_accounted_for(spark, tiny_dir, tmp_path):
     ingest = BidIngest(spark, tiny_dir, str(tmp_path / "ingest"))
     windows = BidderWindows(spark, tiny_dir, str(tmp_path / "windows"))
