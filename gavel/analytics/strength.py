@@ -17,6 +17,7 @@ from gavel.sources.scratch import cached, materialize
 ITERATIONS = 20
 
 _ITERATIONS_PER_CUT = 2
+_ROWS_PER_PARTITION = 5_000_000
 
 
 def rate_bidders(entries: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -46,6 +47,9 @@ def rate_bidders(entries: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
 @contextmanager
 def _joinable(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins a lookup to `rows`, which are salted, shuffled and sorted only once."""
-    hot, on = hot_keys(rows, key), [key, SALT]
-    with cached(with_salt(rows, hot).repartition(*on).sortWithinPartitions(*on)) as arranged:
+    spark, hot, on = rows.sparkSession, hot_keys(rows, key), [key, SALT]
+    # Adaptive execution does not merge cached partitions, so their number is chosen here.
+    partitions = max(spark.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_PARTITION)
+    spread = with_salt(rows, hot).repartition(partitions, *on)
+    with cached(spread.sortWithinPartitions(*on)) as arranged:
         yield lambda lookup: arranged.join(with_every_salt(lookup, hot).hint("merge"), on)

@@ -62,8 +62,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     if is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of a single file.
         path = table_path(folder, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # By default Spark would silently skip a file that is a week older than the newest one.
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(TABLES[name]).options(**limits).parquet(path)
 
 
 def write_table(

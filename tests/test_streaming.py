@@ -1,6 +1,8 @@
 """Streaming results depend on neither arrival order, batch boundaries nor a stop midway."""
 
+import os
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -77,7 +79,10 @@ def test_a_running_job_follows_new_files(spark, tmp_path):
         query.processAllAvailable()
         assert as_tuples(board.result(), "leader", "missing") == [("bob", 2)]
         late = [bid_message(1, 1, "0.03", at(), "ann"), bid_message(3, 1, "0.01", at())]
-        add_files(tmp_path, bid_feed=late)
+        # The file is moved in from an archive, with its old modification time.
+        (archived,) = Path(add_files(tmp_path / "archive", bid_feed=late)).glob("*/*.parquet")
+        os.utime(archived, (1, 1))
+        archived.rename(tmp_path / "bid_feed.parquet" / "archived.parquet")
         query.processAllAvailable()
         assert as_tuples(board.result(), "leader", "missing") == [("ann", 1)]
     finally:
