@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions.clock import WINDOW_SLOTS, elapsed, slot_of, slot_start
-from gavel.operators.frequent import frequent_values
+from gavel.operators.sketches import frequent_values
 from gavel.operators.windows import SLOT, merge_windows
 
 GAP_PERCENTILES = (10, 50, 90, 99)

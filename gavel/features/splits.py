@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions.arithmetic import quotient, ratio, total
 from gavel.operators.ordered import Slices, accumulate
+from gavel.operators.sketches import for_sketching
 from gavel.quality.completeness import complete_auctions
 from gavel.sources.scratch import materialize
 from gavel.sources.tables import small_frame
@@ -12,7 +13,7 @@ from gavel.sources.tables import small_frame
 WARMUP, TRAIN, VAL, TEST = "warmup", "train", "val", "test"
 SPLITS = [TRAIN, VAL, TEST]
 
-# Bidder statistics need four days of history; one more hour lets the first auctions finish.
+# Bidder statistics need four days of history, with an hour to spare.
 WARMUP_HOURS = 97
 # The ranks at which training and validation end, in tenths of the ranked auctions.
 TRAIN_END_TENTHS = 6
@@ -87,7 +88,8 @@ def estimate_cut_times(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     starts = flag_warmup(auctions, bids).where(~F.col("warmup")).select("start_time")
     shares = {"train_end": TRAIN_END_TENTHS / 10, "val_end": VAL_END_TENTHS / 10}
     sketched = F.percentile_approx("start_time", list(shares.values()), _QUANTILE_ACCURACY)
-    boundaries = F.map_from_arrays(F.lit(list(shares)), starts.select(sketched).scalar())
+    cut_times = for_sketching(starts).select(sketched).scalar()
+    boundaries = F.map_from_arrays(F.lit(list(shares)), cut_times)
     return (
         starts.withColumn("boundaries", boundaries)
         .select("start_time", F.explode("boundaries").alias("boundary", "cut_time"))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavel.operators.frequent import frequent_values
+from gavel.operators.sketches import frequent_values
 from gavel.session import shuffle_partitions
 
 SALT = "_salt"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType
 
 from gavel.functions.arithmetic import quotient, total
+from gavel.operators.sketches import for_sketching
 from gavel.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -38,7 +39,8 @@ class Slices:
     def __init__(self, sample: DataFrame, order: Sequence[str]) -> None:
         most = min(_SLICES_PER_PARTITION * shuffle_partitions(sample.sparkSession), _MAX_SLICES)
         drawn = (
-            sample.select(*order, F.xxhash64(*order).alias("_draw"))
+            for_sketching(sample)
+            .select(*order, F.xxhash64(*order).alias("_draw"))
             .groupBy(F.pmod("_draw", F.lit(min(_DRAWS_PER_SLICE * most, _MAX_DRAWS))))
             .agg(F.count("*").alias("_rows"), *(F.min_by(x, "_draw").alias(x) for x in order))
             .agg(

@@ -1,14 +1,25 @@
-"""The most frequent values of a column, from one pass and without a shuffle by value."""
+"""Summaries of a fixed size, from one pass and without a shuffle of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel.session import shuffle_partitions
+
 # The error allowed in a count, as a part of the share asked for.
 _TOLERANCE = 0.1
 # A frequent-items sketch with `n` counters is off by at most this many `n`ths of all rows.
 _SKETCH_ERROR = 3.5
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in no more partitions than a shuffle has, without moving any.
+
+    Each partition yields a sketch and one task merges them all, so their number has to follow the
+    size of the cluster and not that of the data.
+    """
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """Every value in at least `share` of the rows, with its `estimate`d count and the `total`.
 
@@ -19,7 +30,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     most, counters = int(1 / (share - 2 * error)), int(_SKETCH_ERROR / error)
     top = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(counters))
     return (
-        rows.dropna(subset=[column])
+        for_sketching(rows.dropna(subset=[column]))
         .agg(top.alias("top"), F.count("*").alias("total"))
         .select(F.inline("top").alias(column, "estimate"), "total")
         .where(F.col("estimate") >= (share - error) * F.col("total"))

@@ -13,7 +13,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One batch of a stream or one fold of a validation makes more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a call site for every column expression doubles the time to build a wide plan.
+    # Recording a call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -11,6 +11,7 @@ from gavel.features.bidders import Direction, with_bidder_stats
 from gavel.features.bids import bid_features, complete_bids, numbered_bids
 from gavel.features.dataset import FEATURE_TABLE_COLUMNS, build_features, with_steps
 from gavel.features.queries import user_stats_trailing
+from gavel.operators.sketches import frequent_values
 from gavel.quality.queries import auction_completeness
 from gavel.sources.tables import read_snapshots
 from tests.compare import physical_plan, spark_settings
@@ -87,3 +88,10 @@ def test_scans_read_only_what_they_need(spark, tiny_dir):
         "struct<model:string,split:string,label:int,score:double>"
     ]
     assert "LessThanOrEqual(score,1.0)" in sweep
+
+
+def test_the_number_of_sketches_does_not_grow_with_the_input(spark):
+    rows = spark.range(3_000, numPartitions=300).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    frequent = frequent_values(rows, "key", 0.1)
+    assert [row.key for row in frequent.collect()] == [-1]
+    assert re.search(r"\) Coalesce\n.*\nArguments: 8\n", physical_plan(frequent))
