@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from gavel.operators.sketches import frequent_values
 from gavel.session import shuffle_partitions
@@ -17,6 +18,9 @@ SALT = "_salt"
 
 _HOT_SHARE = 0.01
 _MAX_BROADCAST_ROWS = 10_000
+_MAX_BROADCAST_BYTES = 16 * 2**20
+_ROWS_PER_SALT = 500_000
+_MAX_SALTED_KEYS = 2**18
 _MAX_RANGES = 64
 # Keys that agree above these bits share a range. The last width leaves at most 64 ranges.
 _RANGE_BITS = (12, 20, 28, 58)
@@ -69,6 +73,67 @@ def join_small(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(fetched, lookup.schema)), on)
 
 
+class Salts:
+    """Cuts every key that has more than `rows_per_salt` of `rows` into parts of about that size.
+
+    One pass over the key columns finds those keys. The hashes of the `_MAX_SALTED_KEYS` largest
+    are fetched and broadcast, which by default covers any table of up to 10^11 rows.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], rows_per_salt: int | None = None):
+        rows_per_salt = rows_per_salt or _ROWS_PER_SALT
+        self._key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+        largest = (
+            rows.groupBy(self._key.alias("_key"))
+            .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+            .where("_salts > 1")
+            .orderBy(F.desc("_salts"))
+            .limit(_MAX_SALTED_KEYS)
+        )
+        fetched = largest.toArrow()
+        self._hot = rows.sparkSession.createDataFrame(fetched) if fetched.num_rows else None
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Add `SALT`, a hash of the row and its partition, which also parts copies of one row."""
+        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        return self._with(rows, F.when(F.isnull("_salts"), 0).otherwise(F.pmod(draw, "_salts")))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Add `SALT`, copying each row to every value that `spread` can give its key."""
+        return self._with(lookup, F.explode(F.sequence(F.lit(0), F.nvl("_salts", F.lit(1)) - 1)))
+
+    def _with(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if self._hot is None:
+            return rows.withColumn(SALT, F.explode(F.array(F.lit(0))))
+        counted = rows.join(F.broadcast(self._hot), self._key == F.col("_key"), "left")
+        return counted.withColumn(SALT, salt).drop("_key", "_salts")
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` may be broadcast. It is measured in one pass, so it should be stored."""
+    widths = [F.lit(8 + 8 * len(rows.columns))]
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            widths.append(F.zeroifnull(F.octet_length(field.name)))
+        elif not isinstance(field.dataType, AtomicType):
+            widths.append(F.zeroifnull(F.octet_length(F.to_json(field.name))))
+    return rows.agg(F.zeroifnull(F.sum(sum(widths)))).first()[0] <= _MAX_BROADCAST_BYTES
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, in which any key may be hot, to a stored table with few rows for each key.
+
+    The table is broadcast if it proves small; otherwise hot keys are cut by `Salts`. `how` is
+    `inner`, `left`, `left_semi` or `left_anti`.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    salts = Salts(rows, on)
+    return salts.spread(rows).join(salts.copy(lookup), [*on, SALT], how).drop(SALT)
+
+
 def key_ranges(rows: DataFrame, column: str) -> Column:
     """A condition that holds for every value of an integer `column` in `rows`, and few others.
 

@@ -1,6 +1,7 @@
 """Folders and small files on any file system that Spark can reach."""
 
 import json
+from collections.abc import Callable
 from contextlib import closing
 from typing import Any
 
@@ -26,14 +27,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that did not exist and have it removed when the application ends."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with the scheme of the file system that Spark would use."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that did not exist and have it removed when the application ends.
+
+    The function that is returned removes it sooner.
+    """
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file."""

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,22 +21,41 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+class Scratch:
+    """A new folder below `spark.checkpoint.dir` for intermediate tables.
+
+    It is removed by `release`, at the end of a `with` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.folder = f"{_shared_root(spark).rstrip('/')}/gavel-{purpose}-{uuid.uuid4().hex}"
+        self._spark = spark
+        self.release = make_temporary_folder(spark, self.folder)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once into a table and return a frame that reads it.
+
+        This cuts the lineage, lets later readers prune columns and tells the planner the true size.
+        """
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder below `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/gavel-{purpose}-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, folder)
-    return folder
+    return Scratch(spark, purpose).folder
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into a scratch table and return a frame that reads it.
-
-    This cuts the lineage, lets later readers prune columns and tells the planner the true size.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """`Scratch.keep` for a table that lasts until the application ends."""
+    return Scratch(rows.sparkSession, purpose).keep(rows)
 
 
 @contextmanager

@@ -56,15 +56,20 @@ def read_sources(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, folder, "source_auctions"), read_table(spark, folder, "source_bids")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read one of the input tables as a stream of the files that appear in it."""
-    path = table_path(folder, name)
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **pace) -> DataFrame:
+    """Read a Parquet file or folder as a stream of its files. `pace` limits the size of a batch."""
     if is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of a single file.
-        path = table_path(folder, f"{{{name}}}")
+        folder, separator, name = path.rpartition("/")
+        path = f"{folder}{separator}{{{name}}}"
     # By default Spark would silently skip a file that is a week older than the newest one.
-    limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(TABLES[name]).options(**limits).parquet(path)
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **pace).parquet(path)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
+    """Read one of the input tables as a stream of the files that appear in it."""
+    path = table_path(folder, name)
+    return stream_parquet(spark, path, TABLES[name], maxFilesPerTrigger=files_per_batch)
 
 
 def write_table(
