@@ -6,8 +6,9 @@ import xxhash
 
 from gavel.llm.texts import raw_bytes, runs, words_between
 
-FEATURE_BITS = 18
-FEATURES = 2**FEATURE_BITS
+# The lower half of the features are hashed n-grams of words, and the upper half of word shapes.
+HASH_BITS = 18
+FEATURES = 2 * 2**HASH_BITS
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,12 +36,12 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shapes[1:] |= (words[1:] == words[:-1]) & (row[1:] == row[:-1])
 
     pairs = []
-    for tokens, longest in ((words, 2), (shapes, 3)):
+    for half, (tokens, longest) in enumerate(((words, 2), (shapes, 3))):
         grams = np.zeros(len(tokens) + 1, np.uint64)
         for before in range(longest):
             grams = ((grams ^ grams >> 29)[:-1] + tokens[before:]) * _MIXER
-            pair = row[before:] << FEATURE_BITS | (grams >> 64 - FEATURE_BITS).view(np.int64)
+            pair = (2 * row[before:] + half) << HASH_BITS | (grams >> 64 - HASH_BITS).view(np.int64)
             pairs.append(pair[row[before:] == row[: len(grams)]])
     ordered = np.sort(np.concatenate(pairs))
     distinct = ordered[np.diff(ordered, prepend=-1) > 0]
-    return distinct >> FEATURE_BITS, distinct & FEATURES - 1
+    return distinct >> HASH_BITS + 1, distinct & FEATURES - 1

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.llm.ngrams import FEATURES, indicators
+from gavel.llm.ngrams import FEATURES, HASH_BITS, indicators
 from gavel.llm.texts import MEGABYTE, bounded, map_texts, text_or_empty
 from gavel.operators.joins import lookup_join
 from gavel.sources.scratch import Scratch
@@ -23,6 +23,7 @@ from gavel.sources.shipping import ship_library
 # A text's features, and their values.
 Vector = tuple[np.ndarray, np.ndarray]
 
+_SMOOTHING = 0.1
 _FOLDS = 3
 _MAX_EPOCHS = 30
 _TOLERANCE = 0.1
@@ -41,9 +42,8 @@ class QualityModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of the label 1."""
         row, feature = indicators(texts)
-        values = self.ratios[feature]
-        lengths = np.sqrt(np.bincount(row, values**2, len(texts)) + 1)
-        margins = np.bincount(row, values * self.weights[feature], len(texts)) / lengths + self.bias
+        values = _scaled(self.ratios, row, feature)
+        margins = np.bincount(row, values * self.weights[feature], len(texts)) + self.bias
         return _sigmoid(self.slope * margins + self.intercept)
 
 
@@ -75,21 +75,20 @@ def fit_quality_model(
         known = scratch.keep(known.where("y IN (0, 1)").groupBy("id").agg(F.min("y").alias("y")))
         counts = _document_counts(lookup_join(texts, known, ["id"]).select("y", "text"))
         drawn = lookup_join(texts.select("id"), known, ["id"]).withColumn("draw", F.xxhash64("id"))
+        sizes = dict(drawn.groupBy("y").count().collect())
         chosen = scratch.keep(drawn.distinct().orderBy("draw").limit(max_examples))
         sample = _fetch_sample(texts.join(F.broadcast(chosen), "id"), max_entries, scratch)
 
-    y = sample["y"].to_numpy()
+    y, totals = sample["y"].to_numpy(), np.array([sizes.get(0, 0), sizes.get(1, 0)])
     # A document's own n-grams are taken out of the counts that it is scaled by. Otherwise its rare
     # ones would give away its label, which they cannot do for a new text.
-    totals = counts.sum(axis=1)
     without_own = [
         _log_count_ratios(np.maximum(counts - own[:, None], 0), totals) for own in np.eye(2)
     ]
     examples = []
     for label, listed in zip(y, sample["features"]):
         features = listed.values.to_numpy()
-        values = without_own[label][features]
-        examples.append((features, values / np.sqrt(values @ values + 1)))
+        examples.append((features, _scaled(without_own[label], 0, features)))
 
     # The sigmoid is fitted to margins of examples that the machine had not seen.
     fold, margins = np.arange(len(y)) % _FOLDS, np.zeros(len(y))
@@ -213,9 +212,18 @@ def _fetch_sample(chosen: DataFrame, max_entries: int, scratch: Scratch) -> pa.T
 def _log_count_ratios(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Smoothing is in proportion to the classes, so a feature that was never seen counts 0."""
     shares = (totals + 1) / (totals + 1).min()
-    bad, good = counts / shares[:, None] + 1
+    bad, good = counts / shares[:, None] + _SMOOTHING
     return np.log(good / bad).astype(np.float32)
 
 
+def _scaled(ratios: np.ndarray, row: np.ndarray | int, feature: np.ndarray) -> np.ndarray:
+    """The values of indicators: their ratios, at nearly unit length in each half of a text's.
+
+    A long text has thousands of word n-grams, which would otherwise drown its few shapes.
+    """
+    values, half = ratios[feature], 2 * row + (feature >> HASH_BITS)
+    return values / np.sqrt(np.bincount(half, values**2) + 1, dtype=np.float32)[half]
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
