@@ -32,7 +32,7 @@ _SIZE_RATIO = 1.6
 _MAX_WINDOW_WORDS = 48
 _SAMPLINGS_PER_WALK = 4
 _MAX_WALKS = 500
-_TRIALS = 500
+_TRIALS = 1000
 _TRIAL_WORDS = 4 * _MAX_WINDOW_WORDS
 
 
@@ -180,19 +180,21 @@ class ItemIndex:
         words = pc.index_in(split, self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for row, item, start in self._candidates(words, bounds, self.walks).tolist():
-            wanted = self._item(item)
-            allowed = self._search.allowed_edits(len(wanted))
-            low = max(start - allowed, bounds[row])
-            high = min(start + len(wanted) + allowed, bounds[row + 1])
-            stretch = words[low:high].tolist()
-            if sum(map(set(wanted).__contains__, stretch)) < len(wanted) - allowed:
-                continue
-            distance, end = best_alignment(wanted, stretch)
-            if distance <= allowed:
-                match = distance, low + end - bounds[row]
+            if match := self._verify(item, words[bounds[row] : bounds[row + 1]], start):
                 best[row, item] = min(match, best.get((row, item), match))
         return np.array([pair + match for pair, match in best.items()], np.int64).reshape(-1, 4)
 
+    def _verify(self, item: int, text: np.ndarray, start: int) -> tuple[int, int] | None:
+        """The distance and end of the item's best match around `start`, if it is close enough."""
+        wanted = self._item(item)
+        allowed = self._search.allowed_edits(len(wanted))
+        low = max(start - allowed, 0)
+        stretch = text[low : start + len(wanted) + allowed].tolist()
+        if len(set(wanted).difference(stretch)) > allowed:
+            return None
+        distance, end = best_alignment(wanted, stretch)
+        return (distance, low + end) if distance <= allowed else None
+
     def _item(self, number: int) -> list[int]:
         return self._words[self._bounds[number] : self._bounds[number + 1]].tolist()
 
@@ -208,7 +210,7 @@ class ItemIndex:
         in_text, in_items = places[:, places[0] < len(words)]
         row = np.searchsorted(bounds, in_text, "right") - 1
         item = np.searchsorted(self._bounds, in_items, "right") - 1
-        start = in_text - (in_items - self._bounds[item])
+        start = in_text - bounds[row] - (in_items - self._bounds[item])
         return np.unique(np.column_stack([row, item, start]), axis=0)
 
     def _reach_recall(self, window: int, members: np.ndarray, random: np.random.Generator) -> None:
@@ -217,7 +219,8 @@ class ItemIndex:
         copies = [self._edited_copy(item, random) for item in tried]
         words, bounds = np.concatenate(copies), np.cumsum([0, *map(len, copies)])
         expected = (1 - self._search.recall) * _TRIALS
-        tolerated = max(0, expected - 2 * math.sqrt(expected))
+        # Stopping at the first lucky count would flatter the tables, hence three deviations less.
+        tolerated = max(0, expected - 3 * math.sqrt(expected))
         missed = np.ones(_TRIALS, bool)
         for number in range(_MAX_WALKS):
             if number == len(self.walks):
@@ -253,16 +256,17 @@ class ItemIndex:
         return tables
 
     def _edited_copy(self, item: int, random: np.random.Generator) -> list[int]:
-        """An item with as many edits as a match may have, between words that no item holds.
+        """An item with as many edits as a match may have, between other words.
 
         A long item is tried by a part of it, which is harder to find than the whole.
         """
-        words, unknown = self._item(item)[:_TRIAL_WORDS], len(self._vocabulary)
+        words = self._item(item)[:_TRIAL_WORDS]
         places = random.choice(len(words), self._search.allowed_edits(len(words)), replace=False)
+        others = random.integers(len(self._codes), size=len(places) + _MAX_WINDOW_WORDS).tolist()
         for place in sorted(places, reverse=True):
-            words[place : place + 1] = ([], [unknown], [unknown, words[place]])[random.integers(3)]
-        margin = [unknown] * _MAX_WINDOW_WORDS
-        return margin + words + margin
+            other = others.pop()
+            words[place : place + 1] = ([], [other], [other, words[place]])[random.integers(3)]
+        return others[::2] + words + others[1::2]
 
 
 def _size_classes(lengths: np.ndarray, min_words: int) -> Iterator[tuple[int, np.ndarray]]:
