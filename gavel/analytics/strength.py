@@ -11,8 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.operators.joins import SALT, hot_keys, with_every_salt, with_salt
-from gavel.sources.scratch import cached, materialize
+from gavel.operators.joins import SALT, Salts
+from gavel.sources.scratch import cached, keeping_only_result, materialize
 
 ITERATIONS = 20
 
@@ -20,6 +20,7 @@ _ITERATIONS_PER_CUT = 2
 _ROWS_PER_PARTITION = 5_000_000
 
 
+@keeping_only_result
 def rate_bidders(entries: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """From `tally_complete` by username: each bidder's `auctions`, `wins` and `strength`.
 
@@ -38,18 +39,18 @@ def rate_bidders(entries: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
                 wins.alias("wins"),
                 ((1 + wins) / (1 + F.sum(1 / F.col("field")))).alias("strength"),
             )
-            if (iterations - iteration) % _ITERATIONS_PER_CUT == 0:
+            if iteration % _ITERATIONS_PER_CUT == 0 and iteration < iterations:
                 ratings = materialize(ratings, "ratings")
             rated = by_name(ratings.select("username", "strength"))
-    return ratings
+        return materialize(ratings, "ratings")
 
 
 @contextmanager
 def _joinable(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins a lookup to `rows`, which are salted, shuffled and sorted only once."""
-    spark, hot, on = rows.sparkSession, hot_keys(rows, key), [key, SALT]
+    spark, salts, on = rows.sparkSession, Salts(rows, [key]), [key, SALT]
     # Adaptive execution does not merge cached partitions, so their number is chosen here.
     partitions = max(spark.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_PARTITION)
-    spread = with_salt(rows, hot).repartition(partitions, *on)
+    spread = salts.spread(rows).repartition(partitions, *on)
     with cached(spread.sortWithinPartitions(*on)) as arranged:
-        yield lambda lookup: arranged.join(with_every_salt(lookup, hot).hint("merge"), on)
+        yield lambda lookup: arranged.join(salts.copy(lookup).hint("merge"), on)

@@ -27,20 +27,25 @@ def in_own_block(position: str) -> Column:
 
 
 def with_lead_in(
-    rows: DataFrame, keys: Sequence[str], position: str, values: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    values: Sequence[str] = (),
+    spanning: DataFrame | None = None,
 ) -> DataFrame:
     """Add `BLOCK`, and open each block with a copy of its sequence's last earlier row.
 
     The copy holds `keys`, `position` and `values`; its other columns are null. It may come from
-    any earlier block, so sequences can have gaps of any width.
+    any earlier block, so sequences can have gaps of any width. The copies take a second pass, over
+    all rows or else over `spanning`: those of the sequences that may have more than one block.
     """
-    blocked = rows.withColumn(BLOCK, block_of(position))
-    last_rows = blocked.groupBy(*keys, BLOCK).agg(
+    block = block_of(position).alias(BLOCK)
+    last_rows = (rows if spanning is None else spanning).groupBy(*keys, block).agg(
         F.max(position).alias(position), *(F.max_by(name, position).alias(name) for name in values)
     )
     next_block = F.lead(BLOCK).over(Window.partitionBy(*keys).orderBy(BLOCK))
     lead_ins = last_rows.withColumn(BLOCK, next_block).where(F.col(BLOCK).isNotNull())
-    return blocked.unionByName(lead_ins, allowMissingColumns=True)
+    return rows.select("*", block).unionByName(lead_ins, allowMissingColumns=True)
 
 
 def with_previous(

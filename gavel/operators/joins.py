@@ -23,7 +23,7 @@ _ROWS_PER_SALT = 500_000
 _MAX_SALTED_KEYS = 2**18
 _MAX_RANGES = 64
 # Keys that agree above these bits share a range. The last width leaves at most 64 ranges.
-_RANGE_BITS = (12, 20, 28, 58)
+_RANGE_BITS = (4, 12, 20, 28, 58)
 
 
 def hot_keys(rows: DataFrame, column: str) -> Column:
@@ -35,7 +35,7 @@ def hot_keys(rows: DataFrame, column: str) -> Column:
     return F.col(column).isin([value for (value,) in found]) | F.col(column).isNull()
 
 
-def with_salt(rows: DataFrame, hot: Column) -> DataFrame:
+def _with_salt(rows: DataFrame, hot: Column) -> DataFrame:
     """Add `SALT`, which spreads the rows that satisfy `hot` over all partitions.
 
     The salt is a hash of the row and its partition. That parts the many copies of one row, and
@@ -46,8 +46,8 @@ def with_salt(rows: DataFrame, hot: Column) -> DataFrame:
     return rows.withColumn(SALT, F.when(hot, spread).otherwise(0))
 
 
-def with_every_salt(lookup: DataFrame, hot: Column) -> DataFrame:
-    """Add `SALT`, copying the rows that satisfy `hot` to each value that `with_salt` can give."""
+def _with_every_salt(lookup: DataFrame, hot: Column) -> DataFrame:
+    """Add `SALT`, copying the rows that satisfy `hot` to each value that `_with_salt` can give."""
     salts = F.sequence(F.lit(0), F.when(hot, _salts(lookup) - 1).otherwise(0))
     return lookup.withColumn(SALT, F.explode(salts))
 
@@ -59,7 +59,7 @@ def salted_join(
 
     `hot` is a condition on the join columns. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    return with_salt(rows, hot).join(with_every_salt(lookup, hot), [*on, SALT], how).drop(SALT)
+    return _with_salt(rows, hot).join(_with_every_salt(lookup, hot), [*on, SALT], how).drop(SALT)
 
 
 def join_small(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
@@ -134,19 +134,21 @@ def lookup_join(
     return salts.spread(rows).join(salts.copy(lookup), [*on, SALT], how).drop(SALT)
 
 
-def key_ranges(rows: DataFrame, column: str) -> Column:
-    """A condition that holds for every value of an integer `column` in `rows`, and few others.
+def key_ranges(rows: DataFrame, *columns: str) -> Column:
+    """A condition on integer `columns` that holds for every one of `rows`, and for few others.
 
     Applied to a large stored table before it is joined to `rows`, it lets Parquet skip the files
-    and pages of other keys. It has at most `_MAX_RANGES` ranges, widened until they suffice.
+    and pages of other keys. It has at most `_MAX_RANGES` ranges of the first column, widened until
+    they suffice, each with the bounds that the other columns have there.
     """
+    bounds = [bound(name) for name in columns for bound in (F.min, F.max)]
     for bits in _RANGE_BITS:
-        spans = rows.groupBy(F.shiftright(column, bits)).agg(F.min(column), F.max(column))
+        spans = rows.groupBy(F.shiftright(columns[0], bits)).agg(*bounds)
         ranges = spans.dropna().take(_MAX_RANGES + 1)
         if len(ranges) <= _MAX_RANGES:
             break
-    tests = [f"{column} BETWEEN {low} AND {high}" for _, low, high in ranges]
-    return F.expr(" OR ".join(tests) or "false")
+    box = " AND ".join(f"{name} BETWEEN {{}} AND {{}}" for name in columns)
+    return F.expr(" OR ".join(box.format(*limits) for _, *limits in ranges) or "false")
 
 
 def _salts(rows: DataFrame) -> int:

@@ -1,22 +1,25 @@
 """Outputs that appear all at once or not at all, on plain Parquet.
 
 Every write goes to a new folder, and counts only once a small marker names that folder. A job that
-stops midway therefore leaves the earlier state readable. Nothing is ever overwritten or deleted.
-There must be one writer at a time.
+stops midway therefore leaves the earlier state readable. No data is ever overwritten or deleted.
+A manifest repeats the few markers that are still needed, so the others are not even listed. There
+must be one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from gavel.sources.files import list_names, read_json, write_json
+from gavel.operators.joins import key_ranges, lookup_join
+from gavel.sources.files import is_file, list_names, read_json, write_json
 from gavel.sources.tables import small_frame
 
 # Each time this many commits of one size have piled up, they are folded into one.
@@ -24,6 +27,13 @@ FOLD_FACTOR = 16
 # In `read_history`, the row of a key with the lowest value in this column is the current one.
 AGE = "_age"
 
+# Parquet skips files and pages by their ranges of keys. With short pages, and no dictionary that
+# would have to be read for any of them, a batch reads little beyond its own keys.
+_KEYED_LAYOUT = {"parquet.page.row.count.limit": 2048, "parquet.enable.dictionary": False}
+
+# The first and the last version that a commit stands for.
+Span = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -41,40 +51,44 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
+        self._manifest = f"{path}/_live.json"
 
     def commits(self) -> Iterator[Commit]:
         """All commits, newest first; of those that end at one version, the widest first."""
-        return filter(None, (self._open(first, last) for first, last in self._spans()))
+        names = list_names(self._spark, f"{self._path}/_commits")
+        spans = (tuple(map(int, name.removesuffix(".json").split("-"))) for name in names)
+        return filter(None, (self.open(*span) for span in _newest_first(spans)))
 
     def latest(self) -> Commit | None:
         """The newest commit, if there is any."""
-        return next(self.commits(), None)
+        return next((self.open(*span) for span in self._live_spans()), None)
 
     def next_version(self) -> int:
         """The version after the newest."""
-        latest = self.latest()
-        return latest.last + 1 if latest else 0
+        return next((last + 1 for _, last in self._live_spans()), 0)
 
     def covering(self, before: int | None = None) -> list[Commit]:
         """The fewest commits that stand for all versions below `before`, newest first."""
-        chain = []
-        for first, last in self._spans():
-            if (before is None or last < before) and (commit := self._open(first, last)):
-                chain.append(commit)
-                before = first
-        return chain
+        spans = self._live_spans()
+        if spans and before is not None and before < spans[0][1]:
+            spans = self._all_spans()
+        return [self.open(*span) for span in _chain(spans, before)]
 
     def superseded(self) -> list[str]:
         """The markers and folders that neither a new reader nor a replayed batch will need."""
-        newest = self.next_version() - 1
-        needed = self.covering(before=newest)
-        spent = (c for c in self.commits() if c.last < newest and c not in needed)
+        live = self._live_spans()
+        spent = (c for c in self.commits() if (c.first, c.last) not in live and c.last < live[0][1])
         return [path for c in spent for path in (self._marker(c.first, c.last), c.folder)]
 
+    def open(self, first: int, last: int) -> Commit | None:
+        """The commit of exactly these versions; `None` if its writer stopped within the marker."""
+        marker = read_json(self._spark, self._marker(first, last))
+        if marker is None:
+            return None
+        return Commit(first, last, f"{self._path}/{marker['folder']}", marker["note"])
+
     @contextmanager
-    def commit(
-        self, note: dict[str, Any] | None = None, span: tuple[int, int] | None = None
-    ) -> Iterator[str]:
+    def commit(self, note: dict[str, Any] | None = None, span: Span | None = None) -> Iterator[str]:
         """Name a new folder to fill, and publish it if the block ends without an error.
 
         Without a `span` of versions, it supersedes all earlier commits.
@@ -83,21 +97,41 @@ class CommitLog:
         name = f"v{last}-{uuid.uuid4().hex[:12]}"
         yield f"{self._path}/{name}"
         write_json(self._spark, self._marker(first, last), {"folder": name, "note": note or {}})
+        live = _still_needed([(first, last), *self._live_spans()])
+        write_json(self._spark, self._manifest, {"spans": live})
 
     def _marker(self, first: int, last: int) -> str:
         return f"{self._path}/_commits/{first}-{last}.json"
 
-    def _spans(self) -> list[tuple[int, int]]:
-        names = list_names(self._spark, f"{self._path}/_commits")
-        pairs = (name.removesuffix(".json").split("-") for name in names)
-        spans = ((int(first), int(last)) for first, last in pairs)
-        return sorted(spans, key=lambda span: (-span[1], span[0]))
+    def _all_spans(self) -> list[Span]:
+        return [(commit.first, commit.last) for commit in self.commits()]
 
-    def _open(self, first: int, last: int) -> Commit | None:
-        marker = read_json(self._spark, self._marker(first, last))
-        if marker is None:
-            return None
-        return Commit(first, last, f"{self._path}/{marker['folder']}", marker["note"])
+    def _live_spans(self) -> list[Span]:
+        # While the manifest is being replaced it may be unreadable; the markers then tell the same.
+        with suppress(Py4JJavaError):
+            if is_file(self._spark, self._manifest):
+                if manifest := read_json(self._spark, self._manifest):
+                    return list(map(tuple, manifest["spans"]))
+        return _still_needed(self._all_spans())
+
+
+def _newest_first(spans: Iterable[Span]) -> list[Span]:
+    return sorted(set(spans), key=lambda span: (-span[1], span[0]))
+
+
+def _chain(spans: Iterable[Span], before: int | None) -> list[Span]:
+    chain = []
+    for first, last in _newest_first(spans):
+        if before is None or last < before:
+            chain.append((first, last))
+            before = first
+    return chain
+
+
+def _still_needed(spans: Sequence[Span]) -> list[Span]:
+    """The spans that end at the newest version, and those that make up the version before it."""
+    newest = max((last for _, last in spans), default=0)
+    return _newest_first([span for span in spans if span[1] == newest] + _chain(spans, newest))
 
 
 class VersionedTable:
@@ -121,14 +155,40 @@ class VersionedTable:
         """The table now, or before a version. Filters on key columns reach the files."""
         return self._merge(self.log.covering(before))
 
+    def read_keys(
+        self, wanted: DataFrame, before: int | None = None, onward: bool = False
+    ) -> DataFrame:
+        """The part of `read` that matches a row of `wanted`, which has leading columns of the key.
+
+        With `onward`, the last of those columns matches from its lowest wanted value up. Other rows
+        are skipped in the files as far as ranges tell them apart, and none of them is shuffled.
+        """
+        commits = self.log.covering(before)
+        if not commits:
+            return self._merge(commits)
+        integers = [field.name for field in wanted.schema if field.dataType == LongType()]
+        *group, last = wanted.columns
+        reach = wanted.union(wanted.withColumn(last, F.lit(2**63 - 1))) if onward else wanted
+        near = self._stack(commits).where(key_ranges(reach, *integers))
+        if onward:
+            lowest = wanted.groupBy(*group).agg(F.min(last).alias("_lowest"))
+            matching = lookup_join(near, lowest, group).where(F.col(last) >= F.col("_lowest"))
+        else:
+            matching = lookup_join(near, wanted.distinct(), wanted.columns, "left_semi")
+        return self._merge(commits, matching)
+
     def read_history(self) -> DataFrame:
         """The current rows and some that they replaced, without the shuffle that `read` needs."""
         return self._stack(self.log.covering())
 
     def read_batch(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
-        commit = next(c for c in self.log.commits() if c.first == c.last == version)
-        return self._merge([commit])
+        return self._merge([self.log.open(version, version)])
+
+    def last_note(self) -> dict[str, Any]:
+        """The note of the newest batch; empty if there is none."""
+        version = self.log.next_version() - 1
+        return self.log.open(version, version).note if version >= 0 else {}
 
     def write_batch(
         self, rows: DataFrame, version: int | None = None, note: dict[str, Any] | None = None
@@ -152,18 +212,14 @@ class VersionedTable:
             width *= FOLD_FACTOR
         if width > 1:
             recent = [commit for commit in self.log.covering() if commit.last > version - width]
-            merged = self._merge(recent)
-            clustered = merged.repartitionByRange(*self.key) if self.key else merged
-            self._commit(clustered, (recent[-1].first, version))
+            self._commit(self._merge(recent), (recent[-1].first, version))
 
-    def _commit(
-        self, rows: DataFrame, span: tuple[int, int], note: dict[str, Any] | None = None
-    ) -> None:
+    def _commit(self, rows: DataFrame, span: Span, note: dict[str, Any] | None = None) -> None:
         stored = rows.to(self._schema)
         if self.key:
-            stored = stored.sortWithinPartitions(*self.key)
+            stored = stored.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
         with self.log.commit(note, span) as folder:
-            stored.write.parquet(folder)
+            stored.write.options(**(_KEYED_LAYOUT if self.key else {})).parquet(folder)
 
     def _stack(self, commits: Sequence[Commit]) -> DataFrame:
         parts = [self._spark.read.schema(self._schema).parquet(c.folder) for c in commits]
@@ -171,8 +227,8 @@ class VersionedTable:
         aged = (part.withColumn(AGE, F.lit(age)) for age, part in enumerate(parts))
         return reduce(DataFrame.union, aged)
 
-    def _merge(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self._stack(commits)
+    def _merge(self, commits: Sequence[Commit], part: DataFrame | None = None) -> DataFrame:
+        rows = self._stack(commits) if part is None else part
         if self.key and len(commits) > 1:
             newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(AGE)) == 1
             rows = rows.withColumn("_newest", newest).where("_newest")

@@ -1,15 +1,19 @@
 """Intermediate results that survive the loss of an executor."""
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.sources.files import make_temporary_folder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,13 +28,16 @@ def _shared_root(spark: SparkSession) -> str:
 class Scratch:
     """A new folder below `spark.checkpoint.dir` for intermediate tables.
 
-    It is removed by `release`, at the end of a `with` block, or else when the application ends.
+    It is removed by `release`, at the end of its own `with` block, or else when the application
+    ends. Unless it is `lasting`, a surrounding `releasing_scratch` removes it too.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
+    def __init__(self, spark: SparkSession, purpose: str, lasting: bool = False) -> None:
         self.folder = f"{_shared_root(spark).rstrip('/')}/gavel-{purpose}-{uuid.uuid4().hex}"
         self._spark = spark
         self.release = make_temporary_folder(spark, self.folder)
+        if not lasting:
+            _release_with_block(self)
 
     def __enter__(self) -> Self:
         return self
@@ -58,6 +65,34 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return Scratch(rows.sparkSession, purpose).keep(rows)
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in a block, or in a decorated job, when that ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def keeping_only_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function store the frame that it returns, and release its other scratch folders."""
+
+    @functools.wraps(compute)
+    def stored(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with releasing_scratch():
+            result = compute(*arguments, **options)
+            scratch = Scratch(result.sparkSession, compute.__name__, lasting=True)
+            result = scratch.keep(result)
+        _release_with_block(scratch)
+        return result
+
+    return stored
+
+
+def _release_with_block(scratch: Scratch) -> None:
+    if cleanup := _cleanup.get():
+        cleanup.callback(scratch.release)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors inside the block. Lost partitions are computed again."""

@@ -9,7 +9,7 @@ from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from gavel.sources.files import qualified, write_bytes
-from gavel.sources.scratch import scratch_folder
+from gavel.sources.scratch import Scratch
 
 _PACKAGE = Path(__file__).parents[1]
 _served: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -27,7 +27,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark, 'sources')}/gavel-sources.zip"
+    path = f"{Scratch(spark, 'sources', lasting=True).folder}/gavel-sources.zip"
     write_bytes(spark, path, content.getvalue())
     context.addPyFile(qualified(spark, path))
     _served.add(context)

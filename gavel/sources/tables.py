@@ -1,15 +1,18 @@
 """Parquet and CSV tables. A table called `name` lives at `<folder>/<name>.parquet`."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from gavel.sources.files import is_file
-from gavel.sources.schemas import TABLES
+from gavel.sources.schemas import TABLES, TIME
+
+# Number types, each of which can be read as any later one of its line without loss.
+_WIDENINGS = (["tinyint", "smallint", "int", "bigint", "decimal(20,0)"], ["float", "double"])
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,6 +27,25 @@ def require_columns(present: Collection[str], expected: Iterable[str], subject:
         raise ValueError(f"{subject} lacks the columns {', '.join(missing)}")
 
 
+def require_types(stored: StructType, expected: Mapping[str, DataType], subject: str) -> None:
+    """Raise a `ValueError` that names the columns which the expected types cannot hold."""
+    wrong = [
+        f"{name} is {stored[name].dataType.simpleString()}, not {wanted.simpleString()}"
+        for name, wanted in expected.items()
+        if not _widens(stored[name].dataType, wanted)
+    ]
+    if wrong:
+        raise ValueError(f"In {subject}, {'; '.join(wrong)}")
+
+
+def _widens(stored: DataType, wanted: DataType) -> bool:
+    if isinstance(stored, DecimalType) and isinstance(wanted, DecimalType):
+        return 0 <= wanted.scale - stored.scale <= wanted.precision - stored.precision
+    narrow, wide = stored.simpleString(), wanted.simpleString()
+    in_line = (wide in line[line.index(narrow) :] for line in _WIDENINGS if narrow in line)
+    return narrow == wide or any(in_line)
+
+
 def read_as_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a table with the schema in its files; `None` if it has no files."""
     try:
@@ -37,12 +59,16 @@ def read_as_stored(spark: SparkSession, path: str) -> DataFrame | None:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the input tables with its declared schema.
 
-    Spark would fill a column that the files lack with nulls, so one file's footer is checked first.
+    Spark would fill a column that the files lack with nulls, and meet a wrong type only in a task,
+    so one file's footer is checked first. A time with a zone is read as the time in UTC.
     """
     path = table_path(folder, name)
     stored = read_as_stored(spark, path)
     if stored is not None:
         require_columns(stored.columns, TABLES[name].names, path)
+        zoned = [column for column, kind in stored.dtypes if kind == "timestamp"]
+        checked = (c for c in TABLES[name] if not (c.name in zoned and c.dataType == TIME))
+        require_types(stored.schema, {column.name: column.dataType for column in checked}, path)
     return spark.read.schema(TABLES[name]).parquet(path)
 
 

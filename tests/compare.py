@@ -1,28 +1,25 @@
 """Comparing Spark results with DuckDB, and a few measures computed the slow and obvious way."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-
-from gavel.sources.schemas import TABLES
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "**" / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -63,17 +60,47 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """A list that receives the `physical_plan` of every frame written inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", explain_and_write):
+        yield plans
+
+
+def bytes_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How much `work` makes a local session read from files."""
+
+    def so_far() -> int:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counter.getBytesRead() for counter in counters)
+
+    # Vectored reads bypass the counters.
+    with spark_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        before = so_far()
+        work()
+        return so_far() - before
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings inside the block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def pairwise_auc(labels, scores) -> float:
