@@ -3,34 +3,53 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavel.features.bids import bid_delta, prior_bid_distance
 from gavel.functions.money import discounted_hundredths, hundredths_to_cents
+from gavel.operators.blocks import block_of
 from gavel.operators.joins import hot_keys, salted_join
 from gavel.operators.ordered import Slices, accumulate
-from gavel.quality.completeness import bid_summary, has_every_bid
+from gavel.quality.completeness import bid_summary, ended, has_every_bid
 from gavel.sources.schemas import BID_KEY
 
 
-def winners(features: DataFrame) -> DataFrame:
-    """From `bid_features`: each auction's final bid, its number of bidders and the price paid."""
-    details = ["price", "bid_time", "delta", "prior_bid_dist", "percent_off"]
-    by_bidder = features.groupBy("auction_id", F.col("username").alias("winner")).agg(
-        F.count("*").alias("winner_bids"),
-        *(F.max(F.when(F.col("final_bid"), F.col(name))).alias(name) for name in details),
+def winners(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    """Each complete auction's final bid, its number of bidders and the price paid.
+
+    The bids are read once and reduced to the two highest of each bidder, then of each auction.
+    Either reduction goes by way of price blocks, which bounds what one group gathers.
+    """
+    highest = F.sort_array(F.flatten(F.collect_list("top")), asc=False)
+    merges = [F.slice(highest, 1, 2).alias("top"), F.sum("entries").alias("entries")]
+    top_price = F.col("top")[0]["price"]
+
+    def reduced(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+        by_block = rows.groupBy(*keys, block_of(top_price)).agg(*merges, *more)
+        return by_block.groupBy(*keys).agg(*merges, *more)
+
+    single = {"top": F.array(F.struct("price", "bid_time")), "entries": F.lit(1)}
+    record = F.struct(
+        F.col("username").alias("winner"),
+        F.col("entries").alias("winner_bids"),
+        F.get("top", 1)["price"].alias("own_previous_price"),
     )
-    # Only the winner's row has a price, and `max_by` passes over the others.
-    by_auction = by_bidder.groupBy("auction_id").agg(
-        F.count("*").alias("bidders"),
-        F.max_by(F.struct("winner", "winner_bids", *details), "price").alias("won"),
+    by_bidder = reduced(bids.withColumns(single), ["auction_id", "username"])
+    by_auction = reduced(
+        by_bidder.withColumns({"bidders": F.lit(1), "best": record}),
+        ["auction_id"],
+        F.sum("bidders").alias("bidders"),
+        F.max_by("best", top_price).alias("best"),
     )
-    return by_auction.select("auction_id", "bidders", "won.*").select(
+    final = {"price": top_price, "max_price": top_price, "bid_time": F.col("top")[0]["bid_time"]}
+    complete = by_auction.withColumns(final).where(has_every_bid())
+    return complete.join(ended(auctions), "auction_id").select(
         "auction_id",
-        "winner",
+        "best.winner",
         "price",
         "bid_time",
-        "delta",
-        "prior_bid_dist",
+        bid_delta(F.get("top", 1)["bid_time"]).alias("delta"),
+        prior_bid_distance(F.col("best.own_previous_price")).alias("prior_bid_dist"),
         "bidders",
-        "winner_bids",
+        "best.winner_bids",
         hundredths_to_cents(discounted_hundredths()).alias("paid"),
     )
 

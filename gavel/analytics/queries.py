@@ -8,13 +8,13 @@ from gavel.analytics.catalog import earlier_sales, weekly_categories
 from gavel.analytics.segments import segment_bidders
 from gavel.analytics.sketches import activity_by_window, gap_quantiles, heavy_bidders
 from gavel.analytics.strength import rate_bidders
-from gavel.features.bids import bid_features, complete_bids, tally_complete
+from gavel.features.bids import complete_bids, tally_complete
 from gavel.sources.tables import read_snapshots, read_sources, read_table
 
 
 def winning_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fully recorded auction: who won, at what price, and how long after the last bid."""
-    return winners(bid_features(*read_snapshots(spark, data_dir)))
+    return winners(*read_snapshots(spark, data_dir))
 
 
 def competing_auctions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from gavel.functions.clock import elapsed
 from gavel.operators.blocks import BLOCK, block_of, in_own_block, with_lead_in
-from gavel.operators.joins import hot_keys, salted_join
+from gavel.operators.joins import hot_keys, key_ranges, lookup_join, salted_join
 from gavel.operators.ordered import SLICE, Slices, accumulate
 from gavel.quality.completeness import complete_auctions, ended, has_every_bid
+from gavel.sources.scratch import materialize
 
 TIME_ORDER = ["bid_time", "auction_id", "price"]
 
@@ -24,32 +25,62 @@ def complete_bids(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     - `delta`: see `bid_delta`
     - `final_bid`: whether it has the auction's top price; this is the label
     """
-    placed = _place_in_block(bids.withColumn(BLOCK, block_of("price")))
-    return _place_in_auction(placed, _complete_blocks(auctions, bids))
+    return _placed_bids(complete_blocks(auctions, bids), bids)
+
+
+def complete_blocks(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    """Each complete auction once per price `BLOCK`, with what its earlier blocks hold."""
+    return _as_blocks(_complete_parts(auctions, bids))
+
+
+def is_last_block() -> Column:
+    """On `complete_blocks`: true for exactly one row of each auction."""
+    return F.col(BLOCK) == block_of("_top_price")
+
+
+def bids_of(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    """The bids of some stored auctions. Ranges of other ids are skipped in the files."""
+    ids = auctions.select("auction_id")
+    return lookup_join(bids.where(key_ranges(ids, "auction_id")), ids, ["auction_id"], "left_semi")
 
 
 def bid_features(auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    """`complete_bids` with `prior_bid_dist`, which takes one more aggregation of the bids."""
+    """`complete_bids` with `prior_bid_dist`."""
+    return features_in_blocks(materialize(complete_blocks(auctions, bids), "blocks"), bids)
+
+
+def features_in_blocks(blocks: DataFrame, bids: DataFrame) -> DataFrame:
+    """`bid_features` from stored `complete_blocks`, whose further columns go to their bids.
+
+    Only the few auctions that span blocks are read a second time, for their lead-in rows.
+    """
     bidder = ["auction_id", "username"]
     own_previous_price = F.lag("price").over(Window.partitionBy(*bidder, BLOCK).orderBy("price"))
+    spanning = bids_of(blocks.where(is_last_block() & (F.col("_bids_before") > 0)), bids)
     blocked = (
-        with_lead_in(bids, bidder, "price")
+        with_lead_in(bids, bidder, "price", spanning=spanning)
         .repartition("auction_id", BLOCK)
         .withColumn("prior_bid_dist", prior_bid_distance(own_previous_price))
     )
     # The lead-in rows are dropped only after both windows. A plan that uses these bids twice then
     # needs the same shuffle both times, and Spark runs it once.
-    placed = _place_in_block(blocked).where(in_own_block("price"))
-    return _place_in_auction(placed, _complete_blocks(auctions, bids))
+    return _place_in_auction(_place_in_block(blocked).where(in_own_block("price")), blocks)
+
+
+def time_index(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    """The complete auctions' bids with `idx`, their position from 0 in one `TIME_ORDER`."""
+    slices, parts = _sliced_parts(auctions.select("auction_id", "end_time"), bids)
+    ids = parts.where("_highest = _top_price").select("auction_id")
+    return _numbered(lookup_join(bids, ids, ["auction_id"], "left_semi"), slices, parts)
 
 
 def numbered_bids(auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    """`complete_bids` with `idx`, their position from 0 in one `TIME_ORDER` across all auctions."""
-    slices = Slices(bids, TIME_ORDER)
-    counts = _complete_parts(auctions, slices.assign(bids), SLICE)
-    rows = complete_bids(auctions, bids)
-    counted = accumulate(rows.withColumn("_bids", F.lit(1)), slices, ["_bids"], summary=counts)
-    return counted.select(*rows.columns, F.col("_bids_before").alias("idx"))
+    """`complete_bids` with the `idx` of `time_index`. One summary of the bids serves both."""
+    slices, parts = _sliced_parts(auctions, bids)
+    merged = parts.groupBy(*auctions.columns, BLOCK, "_top_price").agg(
+        F.sum("_bids").alias("_bids"), F.max_by("_last_time", "_highest").alias("_last_time")
+    )
+    return _numbered(_placed_bids(_as_blocks(merged), bids), slices, parts)
 
 
 def tally_complete(
@@ -89,33 +120,46 @@ def prior_bid_distance(own_previous_price: Column) -> Column:
     return F.coalesce(F.col("price") - own_previous_price, F.lit(-1))
 
 
-def _complete_parts(auctions: DataFrame, bids: DataFrame, part: str) -> DataFrame:
-    """Each complete auction once per value of `part`, with a summary of its bids there."""
+def _complete_parts(auctions: DataFrame, bids: DataFrame, *finer: str) -> DataFrame:
+    """Each complete auction once per `BLOCK` and `finer` keys, with a summary of its bids there."""
     auction = Window.partitionBy("auction_id")
-    whole = {"entries": F.sum("_bids").over(auction), "max_price": F.max("highest").over(auction)}
+    whole = {"entries": F.sum("_bids").over(auction), "max_price": F.max("_highest").over(auction)}
     return (
-        bids.groupBy("auction_id", part)
+        bids.groupBy("auction_id", block_of("price").alias(BLOCK), *finer)
         .agg(
             F.count("*").alias("_bids"),
-            F.max("price").alias("highest"),
+            F.max("price").alias("_highest"),
             F.max_by("bid_time", "price").alias("_last_time"),
         )
         .withColumns(whole)
         .where(has_every_bid())
-        .select("auction_id", part, "_bids", "_last_time", F.col("max_price").alias("_top_price"))
+        .drop("entries")
+        .withColumnRenamed("max_price", "_top_price")
         .join(ended(auctions), "auction_id")
     )
 
 
-def _complete_blocks(auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    """One row per price block of a complete auction, with what the earlier blocks hold."""
+def _as_blocks(parts: DataFrame) -> DataFrame:
     by_block = Window.partitionBy("auction_id").orderBy(BLOCK)
     earlier = {
         "_bids_before": F.sum("_bids").over(by_block) - F.col("_bids"),
         "_time_before": F.lag("_last_time").over(by_block),
     }
-    blocks = _complete_parts(auctions, bids.withColumn(BLOCK, block_of("price")), BLOCK)
-    return blocks.withColumns(earlier).drop("_bids", "_last_time")
+    return parts.withColumns(earlier).drop("_bids", "_highest", "_last_time")
+
+
+def _sliced_parts(auctions: DataFrame, bids: DataFrame) -> tuple[Slices, DataFrame]:
+    slices = Slices(bids, TIME_ORDER)
+    return slices, materialize(_complete_parts(auctions, slices.assign(bids), SLICE), "parts")
+
+
+def _numbered(rows: DataFrame, slices: Slices, parts: DataFrame) -> DataFrame:
+    counted = accumulate(rows.withColumn("_bids", F.lit(1)), slices, ["_bids"], summary=parts)
+    return counted.select(*rows.columns, F.col("_bids_before").alias("idx"))
+
+
+def _placed_bids(blocks: DataFrame, bids: DataFrame) -> DataFrame:
+    return _place_in_auction(_place_in_block(bids.withColumn(BLOCK, block_of("price"))), blocks)
 
 
 def _place_in_block(blocked: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from gavel.features.auctions import DEFAULT_PERIODS, START_CIRCLES, TERMS, Periods, with_context
 from gavel.features.bidders import STATISTICS, Direction, with_bidder_stats
-from gavel.features.bids import bid_features
-from gavel.features.splits import SPLITS, in_split, rank_auctions
-from gavel.operators.blocks import with_lags
+from gavel.features.bids import bid_features, complete_blocks, features_in_blocks, is_last_block
+from gavel.features.splits import SPLITS, in_split, with_split
+from gavel.operators.blocks import BLOCK, with_lags
 from gavel.sources.schemas import AUCTIONS, BID_KEY, BIDS
 from gavel.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def build_features(
 
     Further columns of `auctions` are passed on to its bids.
     """
-    return with_bidder_stats(bid_features(with_context(auctions, periods), bids), direction)
+    return _finished(bid_features(with_context(auctions, periods), bids), direction, periods)
 
 
 def build_split_features(
@@ -61,8 +61,17 @@ def build_split_features(
 
     Warm-up auctions are still present: they supply the history of the first training bids.
     """
-    ranked = materialize(rank_auctions(auctions, bids), "ranked-auctions")
-    return build_features(ranked, bids, direction, periods)
+    blocks = materialize(complete_blocks(with_context(auctions, periods), bids), "blocks")
+    ranked = materialize(with_split(blocks, BLOCK, is_last=is_last_block()), "ranked-blocks")
+    return _finished(features_in_blocks(ranked, bids), direction, periods)
+
+
+def recipe_of(rows: DataFrame) -> dict:
+    """The `direction` and `periods` that features were built with; empty if that is unknown.
+
+    They are the label column's metadata, so they follow the rows into every frame and Parquet file.
+    """
+    return rows.schema[LABEL].metadata
 
 
 def with_steps(features: DataFrame) -> DataFrame:
@@ -90,3 +99,8 @@ def as_tensors(dataset: DataFrame) -> DataFrame:
         numbers(CONTEXT_INPUTS).alias("context"),
         F.col(LABEL).cast("int").alias("label"),
     )
+
+
+def _finished(bids: DataFrame, direction: Direction, periods: Periods) -> DataFrame:
+    recipe = {"direction": direction.value, "periods": list(periods)}
+    return with_bidder_stats(bids, direction).withMetadata(LABEL, recipe)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.features.auctions import CLOCK_PERIODS, START_CIRCLES, TERMS, with_context
 from gavel.features.audits import drift_from_training, win_count_leak
 from gavel.features.bidders import STATISTICS, Direction, window_stats, with_bidder_stats
-from gavel.features.bids import bid_features, complete_bids, numbered_bids
+from gavel.features.bids import bid_features, complete_bids, time_index
 from gavel.features.dataset import as_tensors, build_split_features, split_dataset
 from gavel.features.incremental import FEATURE_COLUMNS, catch_up, feature_store
 from gavel.features.splits import (
@@ -28,7 +28,7 @@ def auction_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bid_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bid of a complete auction with its position in one time order across all auctions."""
-    return numbered_bids(*read_snapshots(spark, data_dir)).select(*BID_KEY, "bid_time", "idx")
+    return time_index(*read_snapshots(spark, data_dir)).select(*BID_KEY, "bid_time", "idx")
 
 
 def user_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Chronological train, validation and test splits. An auction's bids always stay together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions.arithmetic import quotient, ratio, total
@@ -22,22 +22,27 @@ VAL_END_TENTHS = 8
 _QUANTILE_ACCURACY = 10_000
 
 
-def flag_warmup(auctions: DataFrame, bids: DataFrame, hours: int = WARMUP_HOURS) -> DataFrame:
-    """The complete auctions; `warmup` marks those starting at most `hours` after the first."""
-    complete = materialize(complete_auctions(auctions, bids), "complete-auctions")
+def flag_warmup(complete: DataFrame, hours: int = WARMUP_HOURS) -> DataFrame:
+    """Add `warmup`, which marks the auctions that start at most `hours` after the first."""
     earliest = complete.select(F.min("start_time")).scalar()
     age = F.col("start_time") - earliest
     return complete.withColumn("warmup", age <= F.make_dt_interval(hours=F.lit(hours)))
 
 
 def rank_auctions(auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    """The complete auctions with their `split`.
+    """The complete auctions with their `entries`, and the columns of `with_split`."""
+    return with_split(_stored_complete(auctions, bids).drop("max_price"))
+
+
+def with_split(complete: DataFrame, *part: str, is_last: Column | bool = True) -> DataFrame:
+    """Add the `split` to stored complete auctions.
 
     Those after the warm-up get an `auction_rank` from 0 by start time, then id; `ranked` is how
-    many they are. A split includes its end rank, so ten auctions divide as 7, 2 and 1.
+    many they are. A split includes its end rank, so ten auctions divide as 7, 2 and 1. An auction
+    may have several rows, in the order of `part`, if `is_last` marks its last.
     """
-    flagged = flag_warmup(auctions, bids).withColumn("kept", (~F.col("warmup")).cast("int"))
-    counted = accumulate(flagged, Slices(auctions, ["start_time", "auction_id"]), ["kept"])
+    flagged = flag_warmup(complete).withColumn("kept", (~F.col("warmup") & is_last).cast("int"))
+    counted = accumulate(flagged, Slices(complete, ["start_time", "auction_id", *part]), ["kept"])
     rank, ranked = F.col("kept_before"), F.col("kept_total")
     split = (
         F.when(F.col("warmup"), WARMUP)
@@ -46,8 +51,7 @@ def rank_auctions(auctions: DataFrame, bids: DataFrame) -> DataFrame:
         .otherwise(TEST)
     )
     return counted.select(
-        *auctions.columns,
-        "entries",
+        *complete.columns,
         F.when(~F.col("warmup"), rank).alias("auction_rank"),
         ranked.alias("ranked"),
         split.alias("split"),
@@ -85,7 +89,7 @@ def estimate_cut_times(auctions: DataFrame, bids: DataFrame) -> DataFrame:
 
     A cut is within 0.01% of the auctions of its exact rank, and needs no sort.
     """
-    starts = flag_warmup(auctions, bids).where(~F.col("warmup")).select("start_time")
+    starts = flag_warmup(_stored_complete(auctions, bids)).where("NOT warmup").select("start_time")
     shares = {"train_end": TRAIN_END_TENTHS / 10, "val_end": VAL_END_TENTHS / 10}
     sketched = F.percentile_approx("start_time", list(shares.values()), _QUANTILE_ACCURACY)
     cut_times = for_sketching(starts).select(sketched).scalar()
@@ -100,3 +104,7 @@ def estimate_cut_times(auctions: DataFrame, bids: DataFrame) -> DataFrame:
         )
         .select("boundary", "auctions", "cut_time", "auctions_through")
     )
+
+
+def _stored_complete(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    return materialize(complete_auctions(auctions, bids), "complete-auctions")

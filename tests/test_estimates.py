@@ -12,7 +12,7 @@ from gavel.features.sql import AUCTION_SPLITS, WITH_BIDS
 from gavel.plans.evaluate import recalibrate
 from gavel.plans.sql import EVALUATE_SCORES
 from tests.awkward import NAMES
-from tests.compare import as_tuples, run_sql
+from tests.compare import as_tuples, assert_matches_sql, run_sql
 from tests.rows import add_files, at, auction, bid, read_rows, score
 
 USABLE = "FROM bid_scores WHERE NOT isnan(score) AND score BETWEEN 0 AND 1"
@@ -150,7 +150,14 @@ def test_sketches_hold_with_more_bidders_than_counters(spark, tmp_path):
 
 
 def test_segments_are_tight_and_distances_exact(spark, small_dir):
-    bidders = analytics.bidder_segments(spark, small_dir).toPandas()
+    segmented = analytics.bidder_segments(spark, small_dir)
+    bidders = segmented.toPandas()
+    totals = f"""{WITH_BIDS}
+        SELECT username, count(*) AS total_spend, count(DISTINCT auction_id) AS auctions,
+               count(*) FILTER (final_bid) AS wins, avg(price) AS avg_bid_price
+        FROM placed GROUP BY username
+    """
+    assert_matches_sql(segmented.drop("segment", "distance"), totals, small_dir)
     raw = np.c_[np.log1p(bidders[["total_spend", "auctions", "wins"]]), bidders.avg_bid_price]
     points = (raw - raw.mean(axis=0)) / raw.std(axis=0, ddof=1)
     centres = np.array([points[bidders.segment == segment].mean(axis=0) for segment in range(5)])
