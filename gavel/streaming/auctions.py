@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from gavel.functions.parsing import parse_strictly
 from gavel.ingest.feeds import STATE_ORDER, newer_than_stored
 from gavel.operators.dedupe import keep_last
-from gavel.operators.joins import key_ranges
-from gavel.quality.completeness import bid_summary, has_every_bid
+from gavel.quality.completeness import has_every_bid
 from gavel.sources.commits import VersionedTable
 from gavel.sources.schemas import TIME
-from gavel.streaming.bids import BidStreamJob
-
-_KEY = ["auction_id"]
+from gavel.streaming.bids import (
+    AUCTION_KEY,
+    ENTRANT_COLUMNS,
+    ENTRANT_KEY,
+    BidStreamJob,
+    signed_bids,
+)
 
 
 class AuctionBoard(BidStreamJob):
@@ -26,22 +29,40 @@ class AuctionBoard(BidStreamJob):
             auction_id bigint, entries bigint, bidders bigint, max_price bigint, leader string,
             leader_time timestamp_ntz, missing bigint
         """
-        return self.table("board", columns, _KEY)
+        return self.table("board", columns, AUCTION_KEY)
+
+    @cached_property
+    def entrants(self) -> VersionedTable:
+        """Each bidder's `bids` in an auction; `joined` is 1 or -1 where that left or reached 0."""
+        return self.table("entrants", f"{ENTRANT_COLUMNS}, bids bigint, joined int", ENTRANT_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.count_bids(batch, batch_id).select(*_KEY).distinct()
-        states = bid_summary(
-            self.bids_of(touched),
-            F.count_distinct("username").alias("bidders"),
-            F.max_by("username", "price").alias("leader"),
-            F.max_by("bid_time", "price").alias("leader_time"),
-            (F.max("price") - F.count_if(F.col("price") >= 1)).alias("missing"),
+        changed = self.count_bids(batch, batch_id)
+        totals = self.add_to_totals(changed, batch_id)
+        held = self.board.read_keys(totals.select(*AUCTION_KEY), before=batch_id)
+        joined = self._count_entrants(changed, batch_id).select(*AUCTION_KEY, "joined")
+        bidders = held.select(*AUCTION_KEY, "bidders").union(joined).groupBy(*AUCTION_KEY)
+        states = totals.join(bidders.agg(F.sum("bidders").alias("bidders")), AUCTION_KEY).selectExpr(
+            "*",
+            "top.price AS max_price",
+            "top.username AS leader",
+            "top.bid_time AS leader_time",
+            "top.price - positive AS missing",
         )
         self.board.write_batch(states, batch_id)
 
     def result(self) -> DataFrame:
         return self.board.read()
 
+    def _count_entrants(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        difference = signed_bids(changed).groupBy(*ENTRANT_KEY).agg(F.sum("sign").alias("more"))
+        held = self.entrants.read_keys(difference.select(*ENTRANT_KEY), before=batch_id)
+        before = F.zeroifnull("bids")
+        after = before + F.col("more")
+        counts = {"bids": after, "joined": (after > 0).cast("int") - (before > 0).cast("int")}
+        counted = difference.join(held, ENTRANT_KEY, "left").withColumns(counts)
+        return self.entrants.write_batch(counted, batch_id)
+
 
 class ClosedAuctions(BidStreamJob):
     """Names each ended auction's winner and tells whether it is fit for training.
@@ -53,7 +74,7 @@ class ClosedAuctions(BidStreamJob):
     @cached_property
     def ends(self) -> VersionedTable:
         columns = "auction_id bigint, end_time timestamp_ntz, seen_at timestamp_ntz, feed_id bigint"
-        return self.table("ends", columns, _KEY)
+        return self.table("ends", columns, AUCTION_KEY)
 
     @cached_property
     def outcomes(self) -> VersionedTable:
@@ -61,7 +82,7 @@ class ClosedAuctions(BidStreamJob):
             auction_id bigint, end_time timestamp_ntz, entries bigint, max_price bigint,
             winner string, complete boolean
         """
-        return self.table("outcomes", columns, _KEY)
+        return self.table("outcomes", columns, AUCTION_KEY)
 
     def source(self) -> DataFrame:
         """Both feeds as one stream, in which the rows with an `end_time` announce an end."""
@@ -74,22 +95,18 @@ class ClosedAuctions(BidStreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_end = F.col("end_time").isNotNull()
-        new_bids = self.count_bids(batch.where(~is_end), batch_id)
+        new_totals = self.add_to_totals(self.count_bids(batch.where(~is_end), batch_id), batch_id)
         new_ends = self._note_ends(batch.where(is_end), batch_id)
-        touched = new_bids.select(*_KEY).union(new_ends.select(*_KEY))
-        nearby = self.ends.read().where(key_ranges(touched, "auction_id"))
-        ended = nearby.join(touched.distinct(), _KEY, "left_semi")
-        outcomes = bid_summary(
-            self.bids_of(ended.select(*_KEY, "end_time")),
-            F.max("end_time").alias("end_time"),
-            F.max_by("username", "price").alias("winner"),
-        )
+        touched = new_totals.select(*AUCTION_KEY).union(new_ends.select(*AUCTION_KEY))
+        ended = self.ends.read_keys(touched).join(self.totals.read_keys(touched), AUCTION_KEY)
+        outcomes = ended.selectExpr("*", "top.price AS max_price", "top.username AS winner")
         self.outcomes.write_batch(outcomes.withColumn("complete", has_every_bid()), batch_id)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()
 
     def _note_ends(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        newest = keep_last(messages.select(*_KEY, "end_time", *STATE_ORDER), _KEY, STATE_ORDER)
-        stored = self.ends.read(before=batch_id).where(key_ranges(messages, "auction_id"))
-        return self.ends.write_batch(newer_than_stored(newest, stored, _KEY), batch_id)
+        states = messages.select(*AUCTION_KEY, "end_time", *STATE_ORDER)
+        newest = keep_last(states, AUCTION_KEY, STATE_ORDER)
+        stored = self.ends.read_keys(messages.select(*AUCTION_KEY), before=batch_id)
+        return self.ends.write_batch(newer_than_stored(newest, stored, AUCTION_KEY), batch_id)

@@ -8,33 +8,32 @@ from pyspark.sql import functions as F
 from gavel.functions.arithmetic import total
 from gavel.functions.clock import WINDOW_SLOTS, slot_of, slot_start
 from gavel.functions.moments import mean, moment_names, moment_sums, sample_deviation
-from gavel.operators.joins import key_ranges
 from gavel.operators.windows import SLOT, each_window, window_runs
 from gavel.sources.commits import VersionedTable
-from gavel.sources.schemas import BID_KEY
-from gavel.streaming.bids import BidStreamJob
+from gavel.streaming.bids import BidStreamJob, signed_bids
 
 # Lateness is judged by the receiver's clock, not by a watermark, so batching cannot change it.
 ALLOWED_DELAY = "1 HOUR"
 
-_KEY = [SLOT, "username"]
+_KEY = [SLOT, "name_hash", "username"]
 _SUMS = moment_names("price")
 
 
 class BidderWindows(BidStreamJob):
-    """Keeps exact sums per bidder and window, and adds each batch's difference to them.
+    """Keeps exact sums per bidder and half-hour, and adds each batch's difference to them.
 
-    A bid whose message is displaced by an earlier one is subtracted again, since the two may differ
-    in bidder or time. No batch reads the earlier bids of a bidder.
+    So a new bid rewrites one row, and its 192 windows are unfolded when the result is read. A bid
+    whose message is displaced by an earlier one is subtracted again, since the two may differ in
+    bidder or time. No batch reads the earlier bids of a bidder.
     """
 
     @cached_property
-    def windows(self) -> VersionedTable:
+    def half_hours(self) -> VersionedTable:
         columns = """
-            slot bigint, username string,
+            slot bigint, name_hash bigint, username string,
             price_count bigint, price_sum decimal(38,0), price_squares decimal(38,0)
         """
-        return self.table("windows", columns, _KEY)
+        return self.table("half_hours", columns, _KEY)
 
     @cached_property
     def lateness(self) -> VersionedTable:
@@ -45,37 +44,25 @@ class BidderWindows(BidStreamJob):
         counts = batch.agg(F.count("*").alias("rows"), F.count_if(late).alias("late_rows"))
         self.lateness.write_batch(counts.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-        added = self.count_bids(batch.where(~late), batch_id)
-        earlier = self.bids.read(before=batch_id).where(key_ranges(added, "auction_id"))
-        displaced = _half_hour_sums(earlier.join(added, BID_KEY, "left_semi"))
-        taken_back = displaced.withColumns({name: -F.col(name) for name in _SUMS})
-        difference = _half_hour_sums(added).union(taken_back)
-
-        first_slot, last_slot = difference.select(F.min(SLOT), F.max(SLOT)).first()
-        reached = F.col(SLOT).between(F.lit(first_slot) - WINDOW_SLOTS, F.lit(last_slot))
-        stored = self.windows.read(before=batch_id).where(reached)
-        changes = each_window(window_runs(difference, ["username"], WINDOW_SLOTS, _SUMS))
-        paired = changes.join(stored.select(*_KEY, F.struct(*_SUMS).alias("held")), _KEY, "left")
-        sums = {name: F.col(name) + F.zeroifnull(f"held.{name}") for name in _SUMS}
-        self.windows.write_batch(paired.withColumns(sums), batch_id)
+        bids = signed_bids(self.count_bids(batch.where(~late), batch_id))
+        slotted = bids.withColumn(SLOT, slot_of("bid_time"))
+        signed = {name: F.expr(f"if(sign > 0, {name}, -{name})") for name in _SUMS}
+        difference = slotted.groupBy(*_KEY, "sign").agg(*moment_sums("price")).withColumns(signed)
+        held = self.half_hours.read_keys(slotted.select(*_KEY), before=batch_id)
+        merged = held.unionByName(difference.drop("sign")).groupBy(*_KEY)
+        sums = merged.agg(*(F.sum(name).alias(name) for name in _SUMS))
+        self.half_hours.write_batch(sums, batch_id)
 
     def result(self) -> DataFrame:
-        return (
-            self.windows.read()
-            .where(F.col("price_count") > 0)
-            .select(
-                "username",
-                slot_start(F.col(SLOT)).alias("window_start"),
-                F.col("price_count").alias("total_spend"),
-                mean("price").alias("avg_bid_price"),
-                sample_deviation("price").alias("std_bid_price"),
-            )
+        sums = self.half_hours.read().where(F.col("price_count") > 0)
+        return each_window(window_runs(sums, ["username"], WINDOW_SLOTS, _SUMS)).select(
+            "username",
+            slot_start(F.col(SLOT)).alias("window_start"),
+            F.col("price_count").alias("total_spend"),
+            mean("price").alias("avg_bid_price"),
+            sample_deviation("price").alias("std_bid_price"),
         )
 
     def late_rows(self) -> int:
         """How many rows have been dropped as late so far."""
         return self.lateness.read().select(total("late_rows")).first()[0]
-
-
-def _half_hour_sums(bids: DataFrame) -> DataFrame:
-    return bids.groupBy(slot_of("bid_time").alias(SLOT), "username").agg(*moment_sums("price"))

@@ -2,7 +2,8 @@
 
 The feed repeats bids and delivers some weeks late, and none may be dropped, so no watermark could
 ever release a key. The counted bids are therefore kept in a table on shared storage rather than in
-the executors' state stores. A batch reads only the id ranges that it touches.
+the executors' state stores. A batch reads only the keys that it touches, and totals are brought up
+to date by the batch's difference, so its cost does not grow with an auction's history.
 """
 
 from functools import cached_property
@@ -14,11 +15,22 @@ from gavel.functions.clock import parse_clock_time
 from gavel.ingest.feeds import bid_fault
 from gavel.ingest.snapshots import DEFAULT_CUTOFF, bids_in_cents, placed_after
 from gavel.operators.dedupe import keep_first
-from gavel.operators.joins import hot_keys, key_ranges, salted_join
 from gavel.sources.commits import VersionedTable
 from gavel.sources.schemas import BID_FEED, BID_KEY, BIDS, as_ddl
 from gavel.streaming.job import StreamJob
 
+AUCTION_KEY = ["auction_id"]
+# A hash of the name comes before the name, because stored rows are skipped by ranges of integers.
+ENTRANT_KEY = ["auction_id", "name_hash", "username"]
+ENTRANT_COLUMNS = "auction_id bigint, name_hash bigint, username string"
+
+
+def signed_bids(changed: DataFrame) -> DataFrame:
+    """The result of `count_bids` with `sign` 1, and the versions that it displaced with -1."""
+    added = changed.select(*BIDS.names, F.lit(1).alias("sign"))
+    removed = changed.where("displaced IS NOT NULL").select(*BID_KEY, "displaced.*", F.lit(-1))
+    return added.union(removed).withColumn("name_hash", F.xxhash64("username"))
+
 
 class BidStreamJob(StreamJob):
     """A job whose result derives from the counted bids."""
@@ -26,25 +38,45 @@ class BidStreamJob(StreamJob):
     @cached_property
     def bids(self) -> VersionedTable:
         """One row per auction and cent, from the lowest `feed_id` seen so far."""
-        return self.table("bids", f"{as_ddl(BIDS)}, feed_id bigint", BID_KEY)
+        displaced = "displaced struct<bid_time: timestamp_ntz, username: string>"
+        return self.table("bids", f"{as_ddl(BIDS)}, feed_id bigint, {displaced}", BID_KEY)
+
+    @cached_property
+    def totals(self) -> VersionedTable:
+        """Per auction: its `entries`, how many of them are `positive` in price, and the `top` one."""
+        top = "top struct<price: bigint, username: string, bid_time: timestamp_ntz>"
+        columns = f"auction_id bigint, entries bigint, positive bigint, {top}"
+        return self.table("totals", columns, AUCTION_KEY)
 
     def source(self) -> DataFrame:
         return self.feed("bid_feed")
 
     def count_bids(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the bids that are new, or that displace a later message's version."""
+        """Store and return the bids that are new, or that have `displaced` a later message's."""
         valid = bids_in_cents(messages.where(bid_fault().isNull())).select(*BIDS.names, "feed_id")
-        stored = self.bids.read(before=batch_id).where(key_ranges(valid, "auction_id"))
-        held = stored.select(*BID_KEY, F.col("feed_id").alias("held_id"))
+        held = self.bids.read_keys(valid.select(*BID_KEY), before=batch_id).select(
+            *BID_KEY,
+            F.col("feed_id").alias("held_id"),
+            F.struct("bid_time", "username").alias("displaced"),
+        )
         compared = keep_first(valid, BID_KEY, ["feed_id"]).join(held, BID_KEY, "left")
         news = compared.where("held_id IS NULL OR feed_id < held_id")
         return self.bids.write_batch(news, batch_id)
 
-    def bids_of(self, auctions: DataFrame) -> DataFrame:
-        """All counted bids of `auctions`, which has one row per `auction_id`, with its columns."""
-        ranges = key_ranges(auctions, "auction_id")
-        long_auctions = hot_keys(self.bids.read_history().where(ranges), "auction_id")
-        return salted_join(self.bids.read().where(ranges), auctions, ["auction_id"], long_auctions)
+    def add_to_totals(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the `totals` of the auctions that `count_bids` changed."""
+        is_new = F.isnull("displaced")
+        added = changed.groupBy(*AUCTION_KEY).agg(
+            F.count_if(is_new).alias("entries"),
+            F.count_if(is_new & (F.col("price") >= 1)).alias("positive"),
+            F.max(F.struct("price", "username", "bid_time")).alias("top"),
+        )
+        stored = self.totals.read_keys(changed.select(*AUCTION_KEY), before=batch_id)
+        held = stored.select(*AUCTION_KEY, F.struct("*").alias("held"))
+        sums = {name: F.col(name) + F.zeroifnull(f"held.{name}") for name in ("entries", "positive")}
+        top = F.expr("if(held.top.price > top.price, held.top, top)")
+        updated = added.join(held, AUCTION_KEY, "left").withColumns(sums | {"top": top})
+        return self.totals.write_batch(updated, batch_id)
 
 
 class BidIngest(BidStreamJob):
@@ -62,4 +94,4 @@ class BidIngest(BidStreamJob):
         self.count_bids(batch.where(placed_after(parse_clock_time(self.cutoff))), batch_id)
 
     def result(self) -> DataFrame:
-        return self.bids.read()
+        return self.bids.read().drop("displaced")

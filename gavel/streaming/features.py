@@ -1,7 +1,8 @@
 """Live features and scores with one row per bid.
 
 A bid's features look only at lower bids. So when a missed bid arrives late, the rows of its auction
-from its price upward are written again, and those below stay as they are.
+from its price upward are written again, and those below stay as they are. Of the lower bids a batch
+reads only those that these rows look back at. Stored links tell which they are.
 """
 
 from functools import cached_property
@@ -12,24 +13,33 @@ from pyspark.sql import functions as F
 
 from gavel.features.auctions import with_context
 from gavel.features.bids import bid_delta, bid_features, prior_bid_distance
-from gavel.features.dataset import CONTEXT_INPUTS
+from gavel.features.dataset import CONTEXT_INPUTS, LABEL
 from gavel.ingest.snapshots import auctions_in_cents
 from gavel.operators.blocks import with_previous
+from gavel.operators.joins import key_ranges, lookup_join
 from gavel.sources.commits import VersionedTable
-from gavel.sources.schemas import BID_KEY
-from gavel.sources.scratch import cached
+from gavel.sources.schemas import BID_KEY, BIDS, as_ddl
+from gavel.sources.scratch import materialize, releasing_scratch
 from gavel.sources.tables import read_snapshots, read_table
-from gavel.streaming.bids import BidStreamJob
+from gavel.streaming.bids import (
+    AUCTION_KEY,
+    ENTRANT_COLUMNS,
+    ENTRANT_KEY,
+    BidStreamJob,
+    signed_bids,
+)
 from gavel.training.classifier import fit_classifier, load_model, save_model, with_score
 
 # What is known about a bid the moment it arrives, without any bidder history.
 LIVE_INPUTS = [*CONTEXT_INPUTS, "delta", "prior_bid_dist"]
 
 
+@releasing_scratch()
 def fit_live_model(spark: SparkSession, snapshot_dir: str, output_dir: str) -> None:
     """Fit a classifier of the `LIVE_INPUTS` on the snapshots, and save it for `BidScores`."""
     auctions, bids = read_snapshots(spark, snapshot_dir)
-    model = fit_classifier(bid_features(with_context(auctions), bids), LIVE_INPUTS)
+    examples = bid_features(with_context(auctions), bids).select(*LIVE_INPUTS, LABEL)
+    model = fit_classifier(materialize(examples, "examples"), LIVE_INPUTS)
     save_model(spark, model, f"{output_dir}/model")
 
 
@@ -43,17 +53,28 @@ class BidFeatures(BidStreamJob):
         """
         return self.table("features", columns, BID_KEY)
 
+    @cached_property
+    def links(self) -> VersionedTable:
+        """Each counted bid with the next-lower bid of its auction, and that of its bidder there."""
+        lower = "previous_price bigint, previous_bid_time timestamp_ntz, own_previous_price bigint"
+        return self.table("links", f"{as_ddl(BIDS)}, {lower}", BID_KEY)
+
+    @cached_property
+    def last_prices(self) -> VersionedTable:
+        """Each bidder's highest price in an auction; null if all their bids were displaced."""
+        return self.table("last_prices", f"{ENTRANT_COLUMNS}, price bigint", ENTRANT_KEY)
+
+    @releasing_scratch()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.count_bids(batch, batch_id)
-        touched = changed.groupBy("auction_id").agg(F.min("price").alias("changed_from"))
+        touched = self.add_to_totals(changed, batch_id).select(*AUCTION_KEY)
+        linked = self._link(changed, touched, batch_id)
         known = auctions_in_cents(read_table(self.spark, self.data_dir, "source_auctions"))
-        auctions = with_context(known.join(touched, "auction_id"))
-        with cached(self.bids_of(auctions)) as bids:
-            own = with_previous(bids, ["auction_id", "username"], "price")
-            distance = prior_bid_distance(F.col("previous_price"))
-            spaced = own.withColumn("prior_bid_dist", distance).drop("previous_price")
-            followed = with_previous(spaced, ["auction_id"], "price", ["bid_time"])
-            self.rows.write_batch(self.derive(followed.where("price >= changed_from")), batch_id)
+        near = known.where(key_ranges(touched, *AUCTION_KEY))
+        auctions = materialize(lookup_join(near, touched, AUCTION_KEY, "left_semi"), "auctions")
+        spaced = linked.withColumn("prior_bid_dist", prior_bid_distance(linked.own_previous_price))
+        rows = lookup_join(spaced, with_context(auctions), AUCTION_KEY)
+        self.rows.write_batch(self.derive(rows), batch_id)
 
     def derive(self, bids: DataFrame) -> DataFrame:
         """Finish rows that have their auction's context and their next-lower bid.
@@ -66,6 +87,34 @@ class BidFeatures(BidStreamJob):
     def result(self) -> DataFrame:
         return self.rows.read()
 
+    def _link(self, changed: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the `links` from each touched auction's lowest changed price upward.
+
+        Below that price, these rows can look back only at a bid that one of them looked back at
+        before, at the auction's former top, or at the former last bid of a bidder who is new here.
+        """
+        bidders = signed_bids(changed).select(*ENTRANT_KEY).distinct()
+        upper = self.links.read_keys(changed.select(*BID_KEY), before=batch_id, onward=True)
+        involved = F.explode(F.array("price", "previous_price", "own_previous_price"))
+        wanted = (
+            changed.select(*BID_KEY)
+            .union(upper.select(*AUCTION_KEY, involved))
+            .union(self.totals.read_keys(touched, before=batch_id).select(*AUCTION_KEY, "top.price"))
+            .union(self.last_prices.read_keys(bidders, before=batch_id).select(*BID_KEY))
+        )
+        bids = materialize(self.bids.read_keys(materialize(wanted.dropna(), "wanted")), "bids")
+
+        bidder = [*AUCTION_KEY, "username"]
+        highest = bids.groupBy(*bidder).agg(F.max("price").alias("price"))
+        self.last_prices.write_batch(bidders.join(highest, bidder, "left"), batch_id)
+
+        own = with_previous(bids, bidder, "price")
+        own = own.withColumnRenamed("previous_price", "own_previous_price")
+        followed = with_previous(own, AUCTION_KEY, "price", ["bid_time"])
+        lowest = changed.groupBy(*AUCTION_KEY).agg(F.min("price").alias("changed_from"))
+        rewritten = lookup_join(followed, lowest, AUCTION_KEY).where("price >= changed_from")
+        return self.links.write_batch(rewritten, batch_id)
+
 
 class BidScores(BidFeatures):
     """Scores bids as they arrive, with the model that `fit_live_model` saved."""

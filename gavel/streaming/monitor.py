@@ -9,6 +9,7 @@ from gavel.evaluation.scores import DEFAULT_THRESHOLD, is_usable
 from gavel.evaluation.thresholds import Confusion, confusion_counts
 from gavel.functions.clock import hour_start
 from gavel.sources.commits import VersionedTable
+from gavel.sources.scratch import cached
 from gavel.streaming.job import StreamJob
 
 
@@ -42,10 +43,10 @@ class ConfusionMonitor(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id < self.hours.log.next_version():
-            # The rows are stored already, but the state advances only if the batch is read.
-            batch.write.format("noop").mode("overwrite").save()
-        self.hours.write_batch(batch.select("*", Confusion().f1()), batch_id)
+        with cached(batch) as changed:
+            # The state advances when the batch is read, which a replayed write would not do.
+            changed.count()
+            self.hours.write_batch(changed.select("*", Confusion().f1()), batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -1,5 +1,6 @@
 """Streaming results depend on neither arrival order, batch boundaries nor a stop midway."""
 
+import itertools
 import os
 import random
 from pathlib import Path
@@ -15,8 +16,15 @@ from gavel.streaming.bids import BidIngest
 from gavel.streaming.features import BidFeatures, BidScores, fit_live_model
 from gavel.streaming.monitor import ConfusionMonitor
 from gavel.training.classifier import save_model
-from tests.compare import as_tuples, assert_matches_sql, assert_same_rows, pairwise_auc, run_sql
-from tests.rows import add_files, at, bid_message, read_rows
+from tests.compare import (
+    as_tuples,
+    assert_matches_sql,
+    assert_same_rows,
+    bytes_read,
+    pairwise_auc,
+    run_sql,
+)
+from tests.rows import add_files, at, auction_message, bid_message, read_rows, source_auction
 
 BATCHES = 3
 
@@ -71,6 +79,38 @@ def test_a_stop_after_any_write_loses_and_repeats_nothing(
     assert_matches_sql(result, expected, scattered_dir)
 
 
+@pytest.mark.parametrize("job", [AuctionBoard, ClosedAuctions, BidFeatures, BidderWindows])
+def test_one_more_bid_reads_about_as_much_after_a_long_history(spark, tmp_path, job):
+    def messages(first: int, last: int) -> list[dict]:
+        return [
+            bid_message(n, 1, f"{n / 100:.2f}", at(seconds=n * n % 10**7), f"bidder {n // 3}")
+            for n in range(first, last + 1)
+        ]
+
+    costs = []
+    for history in (8_000, 160_000):
+        folder = tmp_path / str(history)
+        auctions = {"source_auctions": [source_auction(1)], "auction_feed": [auction_message(1, 1)]}
+        data_dir = add_files(folder, bid_feed=messages(1, history), **auctions)
+        running = job(spark, data_dir, str(folder / "output"))
+        running.catch_up()
+        add_files(folder, bid_feed=messages(history + 1, history + 1))
+        costs.append(bytes_read(spark, running.catch_up))
+    assert 0 < costs[1] < 2.5 * costs[0]
+
+
+def test_late_and_displaced_bids_mend_the_rows_that_look_back_at_them(spark, tmp_path):
+    draw = random.Random(0)
+    feed_ids = draw.sample(range(1000), 240)
+    for batch in itertools.batched(feed_ids, 60):
+        fields = ((n, draw.randrange(20), f"0.0{draw.randrange(10)}") for n in batch)
+        rows = [bid_message(*key, at(seconds=key[0]), draw.choice("abc")) for key in fields]
+        add_files(tmp_path, bid_feed=rows)
+    folder = add_files(tmp_path, source_auctions=map(source_auction, range(20)))
+    features = BidFeatures(spark, folder, str(tmp_path / "output"), files_per_batch=1).catch_up()
+    assert_matches_sql(features, sql.STREAM_BID_FEATURES, folder)
+
+
 def test_a_running_job_follows_new_files(spark, tmp_path):
     folder = add_files(tmp_path, bid_feed=[bid_message(2, 1, "0.03", at(), "bob")])
     board = AuctionBoard(spark, folder, str(tmp_path / "board"))
