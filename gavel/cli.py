@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,8 @@ from gavel.streaming.features import BidFeatures, BidScores, fit_live_model
 from gavel.streaming.monitor import ConfusionMonitor
 from gavel.training import queries as training
 from gavel.training.epochs import EPOCHS
-from gavel.training.sequence import WIDE_NETWORK
+from gavel.training.sequence import WIDE_NETWORK, Schedule
+from gavel.training.weights import Weighting
 
 REPORTS = {
     name: query
@@ -46,6 +48,8 @@ STREAMS = {
     "confusion-monitor": ConfusionMonitor,
 }
 
+_PAIRS = {"action": "append", "type": lambda text: text.split("=", 1)}
+
 # An option that is not given is not passed on, so the job's own default applies.
 _OPTIONS = {
     "--cutoff": {"help": f"leave out the bids up to this time; default: {DEFAULT_CUTOFF}"},
@@ -74,6 +78,13 @@ _OPTIONS = {
         "const": WIDE_NETWORK,
         "help": "use 128 units in every layer",
     },
+    "--weighting": {"type": Weighting, "choices": list(Weighting), "help": "default: class"},
+    **{
+        f"--{name.replace('_', '-')}": {"type": type(default), "help": f"default: {default}"}
+        for name, default in asdict(Schedule()).items()
+    },
+    "--model": {**_PAIRS, "dest": "models", "metavar": "NAME=FOLDER", "required": True},
+    "--column": {**_PAIRS, "dest": "columns", "metavar": "NAME=NAME_IN_FILE"},
     "--saved": {"choices": ["last", "checkpoints"], "help": "default: last"},
     "--interval": {"help": "such as '1 minute'; default: stop when caught up"},
 }
@@ -117,19 +128,26 @@ def build_parser() -> argparse.ArgumentParser:
     command(
         "extract-database", extract.extract_database, "output_dir --database --cutoff --unique-bids"
     )
+    command("import", extract.import_snapshots, "auctions_path bids_path output_dir --column")
     command("refresh", extract.refresh, "snapshot_dir source_dir output_dir --cutoff")
     command("load-bids", load.load_bids, "data_dir output_dir")
     command("load-auctions", load.load_auctions, "data_dir output_dir")
+    command("load-and-prepare", stages.feeds_to_splits, "data_dir output_dir --cutoff")
     command("prepare", prepare.prepare, "snapshot_dir output_dir --direction --true-clock")
     command("update-features", prepare.update_features, "snapshot_dir store_path")
     command("standardize", train.scale_inputs, "prepared_dir output_dir")
-    command("train", train.train, "prepared_dir output_dir")
-    command("train-linear", train.train_linear, "prepared_dir output_dir --epochs")
-    command("train-sequence", train.train_sequence, "prepared_dir output_dir --epochs --wide")
+    command("train", train.train, "prepared_dir output_dir --weighting")
+    command("train-linear", train.train_linear, "prepared_dir output_dir --epochs --weighting")
+    command(
+        "train-sequence",
+        train.train_sequence,
+        "prepared_dir output_dir --epochs --weighting --wide "
+        "--batch-size --replicas --local-batches --rate --seed",
+    )
     command("train-live", fit_live_model, "snapshot_dir output_dir")
     command("select-model", train.select_model, "prepared_dir model_path")
-    command("score", train.score, "model_path prepared_dir output_dir")
-    command("score-sequence", train.score_sequence, "model_dir prepared_dir output_dir --saved")
+    command("score", train.score, "model_path prepared_dir output_dir --saved")
+    command("publish-scores", train.publish_scores, "prepared_dir output_dir --model")
     command("evaluate", evaluate.evaluate, "scores_dir report_dir")
     command("calibrate", evaluate.recalibrate, "scores_dir output_dir")
     command("report", _report, "data_dir output_dir", names=REPORTS)

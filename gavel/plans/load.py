@@ -4,7 +4,7 @@ A table in the output folder starts as a copy of the collector's, on the first l
 load writes only the rows that it adds or replaces, and publishes them all at once.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.ingest.feeds import newer_than_stored, newest_states, screen_auctions, screen_bids
@@ -20,8 +20,8 @@ from gavel.sources.schemas import (
     SOURCE_BIDS,
     as_ddl,
 )
-from gavel.sources.scratch import materialize
-from gavel.sources.tables import read_table
+from gavel.sources.scratch import materialize, releasing_scratch
+from gavel.sources.tables import read_sources, read_table
 
 
 def bid_table(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -47,15 +47,29 @@ def rejected_auctions(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/rejected_auctions", columns, ["feed_id"])
 
 
+def read_collected(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The collector's auctions and bids: as they were loaded into `folder`, or else as it has them."""
+    auctions, bids = auction_table(spark, folder), bid_table(spark, folder)
+    if auctions.log.latest() is None:
+        return read_sources(spark, folder)
+    if bids.log.latest() is None:
+        raise FileNotFoundError(f"Auctions have been loaded into {folder}, but no bids")
+    return auctions.read().select(*SOURCE_AUCTIONS.names), bids.read().select(*SOURCE_BIDS.names)
+
+
+@releasing_scratch()
 def load_bids(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, int]:
-    """Add each new bid of the feed once, from its first message, and count the feed's rows."""
+    """Add each new bid of the feed once, from its first message, and count the feed's rows.
+
+    A bid's auction must be in the loaded auction table, so load the auctions first.
+    """
     table = bid_table(spark, output_dir)
     if table.log.latest() is None:
         stored = read_table(spark, data_dir, "source_bids")
         table.write_batch(stored.withColumn("feed_id", F.lit(None)))
 
     feed = read_table(spark, data_dir, "bid_feed")
-    auctions = read_table(spark, data_dir, "source_auctions")
+    auctions = _started_auction_table(spark, data_dir, output_dir).read()
     screened = materialize(screen_bids(feed, auctions), "screened-bids")
     refused = F.col("reason").isNotNull()
     rejected_bids(spark, output_dir).write_batch(screened.where(refused).distinct())
@@ -71,20 +85,17 @@ def load_bids(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str,
     return report
 
 
+@releasing_scratch()
 def load_auctions(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, int]:
     """Upsert each auction's newest valid state, and count what was added, replaced and rejected."""
-    table = auction_table(spark, output_dir)
-    if table.log.latest() is None:
-        stored = read_table(spark, data_dir, "source_auctions")
-        table.write_batch(stored.withColumns({"feed_id": F.lit(None), "seen_at": F.lit(None)}))
-
+    table = _started_auction_table(spark, data_dir, output_dir)
     feed = read_table(spark, data_dir, "auction_feed")
     screened = materialize(screen_auctions(feed), "screened-auctions")
     refused = screened.where(F.size("faults") > 0)
     rejected_auctions(spark, output_dir).write_batch(refused.distinct())
 
     accepted = screened.where(F.size("faults") == 0)
-    known = table.read().where(key_ranges(accepted, "id"))
+    known = table.read_keys(accepted.select("id"))
     news = materialize(newer_than_stored(newest_states(accepted), known, ["id"]), "auction-news")
     table.write_batch(news)
 
@@ -92,3 +103,11 @@ def load_auctions(spark: SparkSession, data_dir: str, output_dir: str) -> dict[s
     report = {"added": written - replaced, "replaced": replaced, "rejected": refused.count()}
     write_json(spark, f"{output_dir}/auction_load.json", report)
     return report
+
+
+def _started_auction_table(spark: SparkSession, data_dir: str, output_dir: str) -> VersionedTable:
+    table = auction_table(spark, output_dir)
+    if table.log.latest() is None:
+        stored = read_table(spark, data_dir, "source_auctions")
+        table.write_batch(stored.withColumns({"feed_id": F.lit(None), "seen_at": F.lit(None)}))
+    return table

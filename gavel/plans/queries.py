@@ -11,21 +11,27 @@ from gavel.features.splits import SPLITS, WARMUP
 from gavel.plans.evaluate import evaluate, export_confusion, recalibrate
 from gavel.plans.extract import Snapshots, extract, refresh
 from gavel.plans.load import auction_table, bid_table, load_auctions, load_bids
-from gavel.plans.prepare import prepare_splits, write_features, write_user_stats
-from gavel.plans.stages import run_stages
-from gavel.plans.train import fit, score, train, train_linear, train_sequence
+from gavel.plans.prepare import prepare, prepare_splits, write_features, write_user_stats
+from gavel.plans.stages import feeds_to_splits, run_stages
+from gavel.plans.train import fit, publish_scores, score, train, train_linear, train_sequence
 from gavel.quality.completeness import bid_summary
 from gavel.sources.schemas import BID_KEY
 from gavel.sources.scratch import materialize, scratch_folder
-from gavel.sources.tables import read_snapshots, read_table
+from gavel.sources.tables import read_snapshots, read_table, table_path
+from gavel.training.weights import Weighting
 
 
 def extract_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract both snapshots from the collector's tables, and return them stacked by `kind`."""
     written = extract(spark, data_dir, scratch_folder(spark, "snapshots"))
-    auctions = written.auctions.select(F.lit("auction").alias("kind"), "*")
-    bids = written.bids.select(F.lit("bid").alias("kind"), "*")
-    return auctions.unionByName(bids, allowMissingColumns=True)
+    return _stacked(written.auctions, written.bids)
+
+
+def describe_import(written: Snapshots) -> DataFrame:
+    """The imported and the quarantined rows of both snapshots, stacked by `kind`."""
+    read, quarantine = written.bids.sparkSession.read, f"{written.folder}/quarantine"
+    refused = _stacked(*(read.parquet(table_path(quarantine, x)) for x in ("auctions", "bids")))
+    return _stacked(written.auctions, written.bids).unionByName(refused, allowMissingColumns=True)
 
 
 def describe_extract(written: Snapshots) -> DataFrame:
@@ -51,7 +57,9 @@ def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("username", "price").alias("leader"),
         F.max_by("bid_time", "price").alias("leader_time"),
     )
-    return merged.auctions.join(summary, "auction_id", "left").fillna({"entries": 0})
+    origins = spark.read.parquet(table_path(merged.folder, "origins"))
+    auctions = merged.auctions.join(origins, "auction_id")
+    return auctions.join(summary, "auction_id", "left").fillna({"entries": 0})
 
 
 def load_bid_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +76,11 @@ def upsert_auction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return auction_table(spark, output_dir).read().drop("seen_at")
 
 
+def load_and_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take both feeds through to training data, and return what became of each auction."""
+    return feeds_to_splits(spark, data_dir, scratch_folder(spark, "feeds"))
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 26-column table of bids, features and auctions. Its statistics look forward."""
     features = build_features(*read_snapshots(spark, data_dir), Direction.FORWARD)
@@ -90,9 +103,9 @@ def asof_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The split dataset with forward bidder statistics, which leak the label."""
+    """Write all three prepared tables; return the splits, whose statistics leak the label."""
     folder = scratch_folder(spark, "prepared")
-    return prepare_splits(spark, data_dir, folder, Direction.FORWARD).select(*DATASET_COLUMNS)
+    return prepare(spark, data_dir, folder, Direction.FORWARD).select(*DATASET_COLUMNS)
 
 
 def prepare_dataset_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +135,15 @@ def resumable_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_linear(spark, folder, folder)
 
 
+def publish_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a linear model per weighting, reload them, and publish their held-out scores."""
+    folder, models = _prepared_folder(spark, data_dir), {}
+    for weighting in Weighting:
+        train_linear(spark, folder, f"{folder}/{weighting}", weighting=weighting)
+        models[weighting.model_name] = f"{folder}/{weighting}/model"
+    return publish_scores(spark, models, folder, folder)
+
+
 def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the two-layer recurrent network over 50 epochs in batches of 4,096."""
     folder = _prepared_folder(spark, data_dir)
@@ -149,6 +171,12 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stages(spark, data_dir, scratch_folder(spark, "stages"))
 
 
+def _stacked(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    auctions = auctions.select(F.lit("auction").alias("kind"), "*")
+    bids = bids.select(F.lit("bid").alias("kind"), "*")
+    return auctions.unionByName(bids, allowMissingColumns=True)
+
+
 def _prepared_folder(spark: SparkSession, data_dir: str, *more_splits: str) -> str:
     folder = scratch_folder(spark, "training")
     prepare_splits(spark, data_dir, folder, Direction.TRAILING, [*SPLITS, *more_splits])

@@ -2,7 +2,13 @@
 
 from gavel.evaluation.sql import SPECIFICITY, WITH_SWEEP
 from gavel.features.dataset import FEATURE_TABLE_COLUMNS
-from gavel.features.sql import STATISTIC_NAMES, WITH_FORWARD, WITH_TRAILING, WITH_WINDOWS
+from gavel.features.sql import (
+    AUCTION_SPLITS,
+    STATISTIC_NAMES,
+    WITH_FORWARD,
+    WITH_TRAILING,
+    WITH_WINDOWS,
+)
 from gavel.functions.sql import cents, parsed
 from gavel.sources.schemas import SOURCE_AUCTIONS
 
@@ -60,6 +66,27 @@ SELECT *, NULL::BIGINT AS feed_id FROM source_auctions ANTI JOIN newest USING (i
 UNION ALL SELECT {", ".join(map(parsed, SOURCE_AUCTIONS))}, feed_id FROM newest
 """
 
+# Each stage's statement is nested where the tables that it reads stand for the stage before.
+LOAD_AND_PREPARE = f"""
+WITH loaded_auctions AS ({UPSERT_AUCTION_FEED}), loaded_bids AS (
+    WITH source_auctions AS (FROM loaded_auctions) FROM ({LOAD_BID_FEED})
+), auctions AS (
+    WITH source_auctions AS (FROM loaded_auctions) FROM ({WITH_EXTRACT} FROM new_auctions)
+), bids AS (
+    SELECT auction_id, {cents("b.price")} AS price, bid_time, username, feed_id
+    FROM loaded_bids b WHERE b.price >= 0 AND bid_time > TIMESTAMP '2023-01-01 07:00:00'
+    QUALIFY b.price = min(b.price) OVER (PARTITION BY auction_id, {cents("b.price")})
+)
+SELECT auction_id, a.start_time, end_time,
+       CASE WHEN l.feed_id IS NULL THEN 'kept'
+            WHEN s.id IS NULL THEN 'added' ELSE 'replaced' END AS origin,
+       count(price) AS entries, count(bids.feed_id) AS fed_entries, max(price) AS max_price, split,
+       count(price) FILTER (split <> 'warmup') AS prepared_rows
+FROM auctions a LEFT JOIN bids USING (auction_id) LEFT JOIN ({AUCTION_SPLITS}) USING (auction_id)
+JOIN loaded_auctions l ON l.id = auction_id LEFT JOIN source_auctions s ON s.id = auction_id
+GROUP BY ALL
+"""
+
 FEATURE_TABLE = f"{WITH_FORWARD} SELECT {', '.join(FEATURE_TABLE_COLUMNS)} FROM features"
 
 USER_STATS_TABLE = f"{WITH_WINDOWS} FROM stats"

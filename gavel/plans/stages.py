@@ -1,4 +1,4 @@
-"""All stages as one job, from the collector's tables to a report, that continues after a stop."""
+"""Several stages as one job, in which each reads what the one before wrote."""
 
 import logging
 from collections.abc import Callable
@@ -10,18 +10,62 @@ from gavel.evaluation.curves import exact_areas
 from gavel.evaluation.scores import GROUP
 from gavel.evaluation.thresholds import Confusion, sweep
 from gavel.features.bidders import Direction
-from gavel.features.splits import VAL, in_split
-from gavel.ingest.snapshots import DEFAULT_CUTOFF
+from gavel.features.splits import VAL, in_split, rank_auctions
+from gavel.functions.clock import parse_clock_time
+from gavel.ingest.snapshots import (
+    DEFAULT_CUTOFF,
+    auction_origins,
+    bid_is_negative,
+    one_bid_per_cent,
+    placed_after,
+)
 from gavel.plans.evaluate import evaluate
 from gavel.plans.extract import extract
+from gavel.plans.load import auction_table, bid_table, load_auctions, load_bids
 from gavel.plans.prepare import prepare_splits
 from gavel.plans.train import fit, score
+from gavel.quality.completeness import bid_summary
 from gavel.sources.commits import CommitLog
+from gavel.sources.scratch import releasing_scratch
 from gavel.sources.tables import read_table, table_path, write_table
 
 _logger = logging.getLogger(__name__)
 
 
+@releasing_scratch()
+def feeds_to_splits(
+    spark: SparkSession, data_dir: str, output_dir: str, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Load both feeds, extract the loaded tables and prepare trailing splits from them.
+
+    The stages write `loaded`, `snapshots` and `prepared`. The returned `overview` follows each
+    extracted auction through them: where it came from, how many of its bids the feed supplied, its
+    split if it is complete, and its rows in the dataset.
+    """
+    loaded, prepared = f"{output_dir}/loaded", f"{output_dir}/prepared"
+    load_auctions(spark, data_dir, loaded)
+    load_bids(spark, data_dir, loaded)
+    auctions, bids, folder = extract(spark, loaded, f"{output_dir}/snapshots", cutoff, True)
+    dataset = prepare_splits(spark, folder, prepared, Direction.TRAILING)
+
+    collected = read_table(spark, data_dir, "source_auctions")
+    announced = auction_table(spark, loaded).read().where("feed_id IS NOT NULL")
+    extractable = placed_after(parse_clock_time(cutoff)) & ~bid_is_negative()
+    traced = one_bid_per_cent(bid_table(spark, loaded).read().where(extractable))
+    overview = auctions.select("auction_id", "start_time", "end_time")
+    for facts in (
+        auction_origins(*(rows.selectExpr("id AS auction_id") for rows in (collected, announced))),
+        bid_summary(traced, F.count("feed_id").alias("fed_entries")).select(
+            "auction_id", "entries", "fed_entries", "max_price"
+        ),
+        rank_auctions(auctions, bids).select("auction_id", "split"),
+        dataset.groupBy("auction_id").agg(F.count("*").alias("prepared_rows")),
+    ):
+        overview = overview.join(facts, "auction_id", "left")
+    counted = overview.fillna(0, ["entries", "fed_entries", "prepared_rows"])
+    return write_table(counted, output_dir, "overview")
+
+
 def run_stages(
     spark: SparkSession, source_dir: str, output_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:

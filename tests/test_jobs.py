@@ -3,22 +3,47 @@
 import csv
 import inspect
 import json
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from gavel.cli import build_parser, main
 from gavel.features.dataset import FEATURE_TABLE_COLUMNS
 from gavel.features.sql import SPLIT_SUMMARY
+from gavel.ingest.raw import MONEY_COLUMNS
 from gavel.plans import load, stages
 from gavel.plans.evaluate import evaluate
-from gavel.plans.extract import extract, refresh
-from gavel.plans.sql import LOAD_BID_FEED
+from gavel.plans.extract import extract, import_snapshots, refresh
+from gavel.plans.queries import feature_table, prepare_dataset
+from gavel.plans.sql import FEATURE_TABLE, LOAD_BID_FEED, USER_STATS_TABLE
 from gavel.sources.commits import CommitLog
-from tests.awkward import MALFORMED_TEXTS
-from tests.compare import as_tuples, assert_matches_sql, f1_at_each_threshold, pairwise_auc, run_sql
-from tests.rows import add_files, at, auction_message, read_rows, score
+from gavel.sources.schemas import TABLES
+from tests.awkward import MALFORMED_TEXTS, SKIPPED_TIME, TICK
+from tests.compare import (
+    as_tuples,
+    assert_matches_sql,
+    assert_same_rows,
+    f1_at_each_threshold,
+    pairwise_auc,
+    run_sql,
+)
+from tests.rows import (
+    add_files,
+    at,
+    auction,
+    auction_message,
+    bid,
+    bid_message,
+    read_rows,
+    score,
+    source_auction,
+)
+
+RAW_NAMES = {"bid_time": "timestamp"}
 
 
 def test_extraction_quarantines_and_a_rerun_replaces(spark, awkward_dir, tmp_path):
@@ -35,8 +60,74 @@ def test_merging_the_same_extract_again_changes_nothing(spark, awkward_dir, tmp_
     first = refresh(spark, awkward_dir, awkward_dir, str(tmp_path))
     second = refresh(spark, first.folder, awkward_dir, str(tmp_path))
     assert CommitLog(spark, str(tmp_path)).latest().folder == second.folder != first.folder
-    assert as_tuples(second.bids) == as_tuples(first.bids)
-    assert as_tuples(second.auctions.drop("origin")) == as_tuples(first.auctions.drop("origin"))
+    for name in ("auctions", "bids"):
+        before, after = (run_sql(f"FROM {name}", merged.folder) for merged in (first, second))
+        assert before.column_names == TABLES[name].names
+        assert_same_rows(after, before)
+
+
+def write_raw(source: str, target: Path, **changed: pa.Array) -> list[str]:
+    """Snapshots as another tool stores them: 32-bit ids, unsigned money, `timestamp` for the time."""
+    types = dict.fromkeys(MONEY_COLUMNS, pa.uint64()) | {"auction_id": pa.int32()}
+    target.mkdir()
+    for name in ("auctions", "bids"):
+        table = pq.read_table(f"{source}/{name}.parquet")
+        columns = {
+            RAW_NAMES.get(c.name, c.name): changed.get(c.name)
+            or table[c.name].cast(types.get(c.name, c.type))
+            for c in table.schema
+        }
+        pq.write_table(pa.table(columns), target / f"{name}.parquet")
+    return [str(target / "auctions.parquet"), str(target / "bids.parquet")]
+
+
+def test_raw_files_import_as_the_same_snapshots(spark, tmp_path):
+    times = [SKIPPED_TIME + TICK, at(), at()]
+    plain = add_files(
+        tmp_path / "plain",
+        auctions=[auction(1, percent_off=50), auction(-2, end_time=None)],
+        bids=[bid(1, price, time) for price, time in enumerate(times, 1)],
+    )
+    output = str(tmp_path / "imported")
+    wrapped = pa.array([2**63 - 1, 2**63, 2**64 - 1], pa.uint64())
+    import_snapshots(spark, *write_raw(plain, tmp_path / "bad", price=wrapped), output, RAW_NAMES)
+    assert [row["price"] for row in read_rows(output, "bids")] == [2**63 - 1]
+    refused = run_sql("SELECT price, bad_column, bad_value FROM bids", f"{output}/quarantine")
+    assert [tuple(row.values()) for row in refused.to_pylist()] == [
+        (None, "price", 2**63),
+        (None, "price", 2**64 - 1),
+    ]
+
+    raw = write_raw(plain, tmp_path / "raw")
+    main(["import", *raw, output, "--column", "bid_time=timestamp"])
+    for name in ("auctions", "bids"):
+        assert_same_rows(run_sql(f"FROM {name}", output), run_sql(f"FROM {name}", plain))
+    assert_matches_sql(feature_table(spark, output), FEATURE_TABLE, plain)
+
+    with pytest.raises(ValueError, match="lacks the columns bid_time"):
+        import_snapshots(spark, *raw, output)
+    with pytest.raises(ValueError, match="price is double"):
+        fractional = write_raw(plain, tmp_path / "wrong", price=pa.array([0.5] * 3))
+        import_snapshots(spark, *fractional, output, RAW_NAMES)
+    with pytest.raises(ValueError, match=r"bin_price is decimal\(20,0\), not bigint"):
+        feature_table(spark, str(tmp_path / "raw"))
+
+
+def test_a_fed_auction_and_its_bids_reach_the_prepared_tables(spark, tmp_path):
+    data = add_files(
+        tmp_path / "data",
+        source_auctions=[source_auction(1, at(days=-5))],
+        source_bids=[bid(1, "0.01", at(days=-5))],
+        auction_feed=[auction_message(1, 2)],
+        bid_feed=[bid_message(n, 2 + n // 3, f"0.0{n}", at(seconds=n)) for n in (1, 2, 3)],
+    )
+    loaded, snapshots, prepared = (str(tmp_path / name) for name in ("a", "b", "c"))
+    main(["load-auctions", data, loaded])
+    main(["load-bids", data, loaded])
+    main(["extract", loaded, snapshots, "--unique-bids"])
+    main(["prepare", snapshots, prepared, "--direction", "trailing"])
+    rows = sorted((r["auction_id"], r["price"], r["split"]) for r in read_rows(prepared, "splits"))
+    assert rows == [(2, 1, "train"), (2, 2, "train")]
 
 
 def test_loading_bids_twice_changes_nothing(spark, awkward_dir, tmp_path):
@@ -143,6 +234,13 @@ def test_prepare_from_the_command_line(spark, tiny_dir, tmp_path):
     assert names and names == sorted(names)
 
 
+def test_the_dataset_query_writes_the_side_tables_too(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("gavel.plans.queries.scratch_folder", lambda *_: str(tmp_path))
+    prepare_dataset(spark, tiny_dir)
+    for name, sql in (("features", FEATURE_TABLE), ("user_stats", USER_STATS_TABLE)):
+        assert_same_rows(run_sql(f"FROM {name}", str(tmp_path)), run_sql(sql, tiny_dir))
+
+
 def test_report_from_the_command_line(spark, tiny_dir, tmp_path, capsys):
     main(["report", "loss_accuracy", tiny_dir, str(tmp_path)])
     assert len(read_rows(tmp_path, "loss_accuracy")) == 4
@@ -161,10 +259,12 @@ def test_report_from_the_command_line(spark, tiny_dir, tmp_path, capsys):
         "prepare in out --direction trailing --true-clock",
         "update-features in out",
         "standardize in out",
-        "train in out",
-        "train-linear in out --epochs 3",
-        "train-sequence in out --wide",
-        "score-sequence model in out --saved checkpoints",
+        "train in out --weighting none",
+        "train-linear in out --epochs 3 --weighting value",
+        "train-sequence in out --wide --replicas 64 --batch-size 32768 --rate 0.004",
+        "score model in out --saved checkpoints",
+        "publish-scores in out --model a=one --model b=two",
+        "load-and-prepare in out",
         "train-live in out",
         "select-model in out",
         "score model in out",

@@ -5,16 +5,27 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from gavel.analytics.queries import bidder_strength, winning_bids
+from gavel.analytics.sql import BIDDER_STRENGTH
 from gavel.evaluation.curves import score_levels
 from gavel.evaluation.queries import threshold_sweep
+from gavel.features import incremental
 from gavel.features.bidders import Direction, with_bidder_stats
-from gavel.features.bids import bid_features, complete_bids, numbered_bids
+from gavel.features.bids import bid_features, complete_bids, numbered_bids, time_index
 from gavel.features.dataset import FEATURE_TABLE_COLUMNS, build_features, with_steps
-from gavel.features.queries import user_stats_trailing
+from gavel.features.queries import bid_time_index, user_stats_trailing
+from gavel.operators.joins import SALT, Salts, lookup_join
 from gavel.operators.sketches import frequent_values
+from gavel.plans.queries import prepare_dataset_trailing
 from gavel.quality.queries import auction_completeness
 from gavel.sources.tables import read_snapshots
-from tests.compare import physical_plan, spark_settings
+from tests.compare import (
+    as_tuples,
+    assert_matches_sql,
+    physical_plan,
+    spark_settings,
+    written_plans,
+)
 from tests.rows import add_files, at, auction, bid
 
 BIDS = 120_000
@@ -51,7 +62,8 @@ def largest_task_share(rows) -> float:
     "build",
     [
         pytest.param(bid_features, id="auction windows"),
-        pytest.param(numbered_bids, id="time index"),
+        pytest.param(numbered_bids, id="numbered features"),
+        pytest.param(time_index, id="time index"),
         pytest.param(
             lambda *tables: with_bidder_stats(complete_bids(*tables), Direction.TRAILING),
             id="bidder statistics",
@@ -95,3 +107,55 @@ def test_the_number_of_sketches_does_not_grow_with_the_input(spark):
     frequent = frequent_values(rows, "key", 0.1)
     assert [row.key for row in frequent.collect()] == [-1]
     assert re.search(r"\) Coalesce\n.*\nArguments: 8\n", physical_plan(frequent))
+
+
+@pytest.mark.parametrize(
+    ("query", "bid_scans", "last_exchanges", "last_windows"),
+    [(winning_bids, 1, 5, 0), (bid_time_index, 2, 1, 1), (prepare_dataset_trailing, 3, 9, 5)],
+)
+def test_passes_over_the_bids_are_few(spark, tmp_path, query, bid_scans, last_exchanges, last_windows):
+    folder = add_files(tmp_path, auctions=[auction(1)], bids=[bid(1, 1, at())])
+    with written_plans() as plans:
+        result = physical_plan(query(spark, folder))
+    plans += [result] if "Exchange" in result else []
+    counts = [len(re.findall(rf"\(\d+\) {step}\b", plans[-1])) for step in ("Exchange", "Window")]
+    assert ["".join(plans).count("/bids.parquet"), *counts] == [bid_scans, last_exchanges, last_windows]
+
+
+def test_a_key_is_cut_by_its_rows_however_small_its_share(spark, monkeypatch):
+    monkeypatch.setattr("gavel.operators.joins._ROWS_PER_SALT", 100)
+    monkeypatch.setattr("gavel.operators.joins._MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(100_000).selectExpr("greatest(id, 699) AS key", "id")
+    parts = Salts(rows, ["key"]).spread(rows).groupBy("key", SALT).count().where("count > 1")
+    assert [(key, size < 150) for key, _, size in as_tuples(parts)] == [(699, True)] * 7
+    joined = lookup_join(rows, spark.range(699, 701).selectExpr("int(id) AS key"), ["key"])
+    assert joined.count() == 701 and "SortMergeJoin" in physical_plan(joined)
+
+
+def test_salting_leaves_the_strengths_as_they_are(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr("gavel.operators.joins._ROWS_PER_SALT", 5)
+    with written_plans() as plans:
+        assert_matches_sql(bidder_strength(spark, tiny_dir), BIDDER_STRENGTH, tiny_dir)
+    assert "_salts" in plans[1]
+
+
+def test_an_update_works_on_the_new_auctions_and_their_bidders_only(spark, tmp_path, monkeypatch):
+    store, reached = incremental.feature_store(spark, str(tmp_path / "store")), {}
+    early = [bid(1, price, at(days=4), name) for price, name in enumerate(["ann", "bob", "bob"], 1)]
+    folder = add_files(tmp_path, auctions=[auction(1, at(days=4))], bids=early)
+    incremental.catch_up(store, *read_snapshots(spark, folder))
+
+    def watch(step: str, place: int) -> None:
+        run = getattr(incremental, step)
+
+        def watched(*arguments, **options):
+            reached[step] = as_tuples(arguments[place], "auction_id", "price")
+            return run(*arguments, **options)
+
+        monkeypatch.setattr(incremental, step, watched)
+
+    watch("bid_features", 1)
+    watch("with_bidder_stats", 0)
+    add_files(tmp_path, auctions=[auction(2, at(days=7))], bids=[bid(2, 1, at(days=7), "ann")])
+    incremental.catch_up(store, *read_snapshots(spark, folder))
+    assert reached == {"bid_features": [(2, 1)], "with_bidder_stats": [(1, 1), (2, 1)]}
