@@ -19,6 +19,7 @@ SALT = "_salt"
 _HOT_SHARE = 0.01
 _MAX_BROADCAST_ROWS = 10_000
 _MAX_BROADCAST_BYTES = 16 * 2**20
+_FILTER_WORDS = 2**20
 _ROWS_PER_SALT = 500_000
 _MAX_SALTED_KEYS = 2**18
 _MAX_RANGES = 64
@@ -74,18 +75,17 @@ def join_small(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
 
 
 class Salts:
-    """Cuts every key that has more than `rows_per_salt` of `rows` into parts of about that size.
+    """Cuts every key that has more than `_ROWS_PER_SALT` of `rows` into parts of about that size.
 
     One pass over the key columns finds those keys. The hashes of the `_MAX_SALTED_KEYS` largest
     are fetched and broadcast, which by default covers any table of up to 10^11 rows.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], rows_per_salt: int | None = None):
-        rows_per_salt = rows_per_salt or _ROWS_PER_SALT
-        self._key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+        self._key = _key_hash(rows, on)
         largest = (
             rows.groupBy(self._key.alias("_key"))
-            .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+            .agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_salts"))
             .where("_salts > 1")
             .orderBy(F.desc("_salts"))
             .limit(_MAX_SALTED_KEYS)
@@ -134,6 +134,21 @@ def lookup_join(
     return salts.spread(rows).join(salts.copy(lookup), [*on, SALT], how).drop(SALT)
 
 
+def maybe_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is in `keys`, and some others, without shuffling `rows`.
+
+    Before a join it spares most wide rows the shuffle. The keys set bits in a filter of at most
+    `_FILTER_WORDS` words, which is broadcast; each million keys let 1.5% of other rows through.
+    """
+    hashed = _key_hash(rows, on)
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    place = F.shiftrightunsigned(hashed, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def key_ranges(rows: DataFrame, *columns: str) -> Column:
     """A condition on integer `columns` that holds for every one of `rows`, and for few others.
 
@@ -151,5 +166,10 @@ def key_ranges(rows: DataFrame, *columns: str) -> Column:
     return F.expr(" OR ".join(box.format(*limits) for _, *limits in ranges) or "false")
 
 
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A hash that is the same on the other side of a join, even if its integers are narrower."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+
+
 def _salts(rows: DataFrame) -> int:
     return 2 * shuffle_partitions(rows.sparkSession)

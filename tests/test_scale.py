@@ -14,7 +14,7 @@ from gavel.features.bidders import Direction, with_bidder_stats
 from gavel.features.bids import bid_features, complete_bids, numbered_bids, time_index
 from gavel.features.dataset import FEATURE_TABLE_COLUMNS, build_features, with_steps
 from gavel.features.queries import bid_time_index, user_stats_trailing
-from gavel.operators.joins import SALT, Salts, lookup_join
+from gavel.operators.joins import SALT, Salts, lookup_join, maybe_among
 from gavel.operators.sketches import frequent_values
 from gavel.plans.queries import prepare_dataset_trailing
 from gavel.quality.queries import auction_completeness
@@ -132,6 +132,13 @@ def test_a_key_is_cut_by_its_rows_however_small_its_share(spark, monkeypatch):
     assert joined.count() == 701 and "SortMergeJoin" in physical_plan(joined)
 
 
+def test_the_key_filter_keeps_every_match_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr("gavel.operators.joins._FILTER_WORDS", 64)
+    keys = spark.range(0, 10_000, 100).selectExpr("int(id) AS id")
+    passed = {row.id for row in maybe_among(spark.range(10_000), keys, ["id"]).collect()}
+    assert passed >= set(range(0, 10_000, 100)) and len(passed) < 500
+
+
 def test_salting_leaves_the_strengths_as_they_are(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr("gavel.operators.joins._ROWS_PER_SALT", 5)
     with written_plans() as plans:
