@@ -12,16 +12,16 @@ from gavel.sources.scratch import Scratch
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """`node` and `component` for each end of the links `(a, b)`; a component is named by a node.
 
-    In each round every node merges into the lowest ranked of itself and its neighbours. Ranks are
-    hashed anew each round, so even a long chain shrinks by a constant factor per round (Łącki,
-    Mirrokni and Włodarczyk, 2018). Each round is stored in `scratch`, which the result reads.
+    In each step every node merges into the lowest ranked of itself and its neighbours. Ranks are
+    hashed anew each time, so even a long chain shrinks by a constant factor per step (Łącki,
+    Mirrokni and Włodarczyk, 2018). Each step is stored in `scratch`, which the result reads.
     """
     merges = []
     links = scratch.keep(_distinct_links(links))
-    for round_number in itertools.count():
+    for step in itertools.count():
         if merges and links.isEmpty():
             break
-        rank = {end: F.struct(F.xxhash64(end, F.lit(round_number)), end) for end in "ab"}
+        rank = {end: F.struct(F.xxhash64(end, F.lit(step)), end) for end in "ab"}
         lower = F.least(*(value.cast("struct<rank: long, node: long>") for value in rank.values()))
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
         merged = scratch.keep(ends.groupBy("node").agg(F.min("lower")["node"].alias("component")))

@@ -3,8 +3,8 @@
 The state lives in RocksDB, is keyed by the SHA-256 of the normalised text and never expires. For
 each digest it holds a count and the anchor: the id of the first document seen, and its locator,
 the file and row where its text lies. A later document with that digest is a hit. Both texts are
-then fetched by their locators and compared in full, so a digest alone never drops a document, and
-only the texts of hits are ever shuffled.
+then fetched by their locators and compared in full, so a digest alone never drops a document. A
+filter of the wanted locators keeps the other texts out of the shuffle.
 """
 
 import re
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gavel.llm.texts import ascii_lower
-from gavel.operators.joins import is_small, lookup_join
+from gavel.operators.joins import lookup_join, maybe_among
 from gavel.session import shuffle_partitions
 from gavel.sources.commits import VersionedTable
 from gavel.sources.scratch import Scratch
@@ -167,14 +167,8 @@ class ExactDedup:
     def _with_text(self, located: DataFrame) -> DataFrame:
         """Add the normalised `text` that each row's locator points to."""
         stored = self._read_files_of(located)
-        locator = _locator_of(stored)
-        stored = stored.select(self._text.alias("text"), *locator)
-        # Hashes of the locators are small enough to filter the scan where the locators are not.
-        hashes = located.select(F.xxhash64(*_LOCATOR).alias("wanted"))
-        if is_small(hashes):
-            is_wanted = F.xxhash64(*_LOCATOR) == F.col("wanted")
-            stored = stored.join(F.broadcast(hashes), is_wanted, "left_semi")
-        return located.join(stored, _LOCATOR)
+        stored = stored.select(self._text.alias("text"), *_locator_of(stored))
+        return located.join(maybe_among(stored, located, _LOCATOR), _LOCATOR)
 
 
 def drop_exact_copies(docs: DataFrame, **options) -> DataFrame:

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.llm.ngrams import FEATURES, HASH_BITS, indicators
 from gavel.llm.texts import MEGABYTE, bounded, map_texts, text_or_empty
-from gavel.operators.joins import lookup_join
+from gavel.operators.joins import lookup_join, maybe_among
 from gavel.sources.scratch import Scratch
 from gavel.sources.shipping import ship_library
 
@@ -73,8 +73,9 @@ def fit_quality_model(
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     with Scratch(spark, "quality") as scratch:
         known = scratch.keep(known.where("y IN (0, 1)").groupBy("id").agg(F.min("y").alias("y")))
-        counts = _document_counts(lookup_join(texts, known, ["id"]).select("y", "text"))
-        drawn = lookup_join(texts.select("id"), known, ["id"]).withColumn("draw", F.xxhash64("id"))
+        labelled = lookup_join(maybe_among(texts, known, ["id"]), known, ["id"])
+        counts = _document_counts(labelled.select("y", "text"))
+        drawn = labelled.select("id", "y", F.xxhash64("id").alias("draw"))
         sizes = dict(drawn.groupBy("y").count().collect())
         chosen = scratch.keep(drawn.distinct().orderBy("draw").limit(max_examples))
         sample = _fetch_sample(texts.join(F.broadcast(chosen), "id"), max_entries, scratch)
@@ -111,16 +112,15 @@ def score_quality(
 
     Null and empty texts have no features and all get the score of the model's bias alone.
     """
-    return _scored(docs, [id_column], text_column, model).toDF("doc_id", "score")
+    score = _score(docs.sparkSession, model, text_column)
+    return docs.select(id_column, score).toDF("doc_id", "score")
 
 
 def keep_good(
     docs: DataFrame, model: QualityModel, threshold: float, text_column: str = "text"
 ) -> DataFrame:
     """The rows that score `threshold` or more, with all their columns."""
-    rows = docs.select(F.struct("*").alias("document"), F.col(text_column).alias("text"))
-    scored = _scored(rows, ["document"], "text", model)
-    return scored.where(F.col("score") >= threshold).select("document.*")
+    return docs.where(_score(docs.sparkSession, model, text_column) >= threshold)
 
 
 def dual_coordinate_descent(
@@ -166,11 +166,17 @@ def fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(fitted[0]), float(fitted[1])
 
 
-def _scored(docs: DataFrame, keep: list[str], text_column: str, model: QualityModel) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(
-        docs, keep, text_column, lambda texts: [shared.value.probabilities(texts)], "score double"
-    )
+def _score(spark: SparkSession, model: QualityModel, text_column: str) -> Column:
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def probability(texts: pa.Array) -> pa.Array:
+        parts = bounded([pa.record_batch({"text": texts})], MEGABYTE)
+        scores = (shared.value.probabilities(part["text"]) for part in parts)
+        return pa.array(np.concatenate([[], *scores]))
+
+    return probability(text_or_empty(text_column))
 
 
 def _document_counts(labelled: DataFrame) -> np.ndarray:
