@@ -28,6 +28,8 @@ _FURNITURE_WORDS = set(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
     "sidebar social sponsor sponsored subscribe".split()
 )
+# A name with one of these, such as `content-sidebar-wrap`, may belong to the frame of the page.
+_FRAME_WORDS = set("content layout main page".split())
 # Class names such as `has-sidebar` or `tag-cookies` describe an element without naming its part.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -44,6 +46,7 @@ class Element:
     classes: str = ""
     unseen: bool = False
     furniture: bool = False
+    may_frame: bool = False
     in_link: bool = False
     block_depth: int = 0
     chars: int = 0
@@ -77,9 +80,8 @@ def visible_lines(html: str) -> list[Line]:
         outer = element.parent.region
         in_article = outer.tag == "article"
         # A form around the whole page, or a menu that was never closed, is no furniture.
-        wraps_page = element.holds_content or (
-            element.holds_headline and (in_article or 2 * element.chars > root.chars)
-        )
+        is_most = 2 * element.chars > root.chars and (element.holds_headline or element.may_frame)
+        wraps_page = is_most or element.holds_content or (element.holds_headline and in_article)
         element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
         divides = element.tag == "article" or (element.tag in _REGIONS and not in_article)
         element.region = element if divides else outer
@@ -108,7 +110,8 @@ class _Parser(HTMLParser):
             if block in ("p", "head") or (block == tag and tag in _SELF_ENDING):
                 self.handle_endtag(block)
         parent, named = self._stack[-1], {name: value or "" for name, value in attrs}
-        furniture = tag in _FURNITURE_TAGS or (tag not in ("html", "body") and _is_furniture(named))
+        words = set() if tag in ("html", "body") else _name_words(named)
+        furniture = tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
         hidden = "hidden" in named or bool(_HIDING_STYLE.search(named.get("style", "")))
         element = Element(
             tag,
@@ -116,6 +119,7 @@ class _Parser(HTMLParser):
             classes=named.get("class", ""),
             unseen=parent.unseen or tag in _UNSEEN or hidden or (furniture and not is_block),
             furniture=furniture,
+            may_frame=bool(words & _FRAME_WORDS) and words & _FURNITURE_WORDS == {"sidebar"},
             in_link=parent.in_link or (tag == "a" and "href" in named),
             block_depth=len(self._stack) if is_block else parent.block_depth,
             holds_headline=tag == "h1",
@@ -150,7 +154,7 @@ class _Parser(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _is_furniture(attributes: dict[str, str]) -> bool:
+def _name_words(attributes: dict[str, str]) -> set[str]:
     names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
     words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE_NAME.sub("", names)) if names else ()
-    return not _FURNITURE_WORDS.isdisjoint(word.lower() for word in words)
+    return {word.lower() for word in words}

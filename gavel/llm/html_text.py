@@ -15,7 +15,7 @@ from gavel.llm.html_lines import Element, Line, visible_lines
 from gavel.llm.texts import map_texts
 
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
-# A stretch that the markup points to is the article unless another is this many times as heavy.
+# A stretch is slight beside one that is this many times as heavy.
 _OUTWEIGHS = 4
 
 
@@ -29,8 +29,9 @@ def extract_main_text(
     """The `keep` columns of every page, and its `text` as `main_text` gives it.
 
     Null or empty HTML, and a page with no article, give the empty text. Broken markup is read as
-    far as it goes, and long pages whole. Every row comes back, repeated ones and those with nulls
-    too. Other columns are ignored, and an empty table gives no rows.
+    far as it goes, and long pages whole. Of equally good stretches the first is taken. Every row
+    comes back, repeated ones and those with nulls too. Other columns are ignored, and an empty
+    table gives no rows.
     """
 
     def compute(sources: pa.Array) -> list[list[str]]:
@@ -43,22 +44,12 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """The article's blocks in page order, with references decoded and single spaces throughout.
 
     `window` lines must hold `surge` characters for a stretch to start, or as many as the page has
-    at its peak. Of several stretches, `_article` chooses. An article that a picture, table or
-    advert interrupts runs from the first surge to the last dive of its own region.
+    at its peak. An article that pictures, tables or adverts interrupt has several stretches, and
+    runs from the first one's surge to the last one's dive.
     """
-    lines = _laid_out(visible_lines(html), window)
-    stretches = list(dense_stretches([_weight(line) for line in lines], window, surge))
-    if not stretches:
-        return ""
-    article = _article(lines, stretches)
-    home = lines[article.start]
-    own = [n for n, line in enumerate(lines) if _weight(line) and _same_part(line, home)]
-    first, last = min(article.start, own[0]), max(article.stop - 1, own[-1])
-    before = next(filter(None, reversed(lines[:first])), None)
-    titled = any(map(_is_headline, lines[first : last + 1]))
-    headline = [before] if _is_headline(before) and not titled else []
-    kept = filter(None, headline + lines[first : last + 1])
-    return " ".join(line.text for line in kept if _weight(line) or line.element.tag in _PROSE)
+    page = _Page(visible_lines(html), window)
+    stretches = list(dense_stretches(page.lengths, window, surge))
+    return " ".join(line.text for line in page.article(stretches)) if stretches else ""
 
 
 def dense_stretches(lengths: Sequence[int], window: int, surge: int) -> Iterator[range]:
@@ -76,53 +67,83 @@ def dense_stretches(lengths: Sequence[int], window: int, surge: int) -> Iterator
             surged |= amount >= threshold
 
 
-def _laid_out(lines: Sequence[Line], window: int) -> list[Line | None]:
-    """Put blank lines between regions, as a source with one tag per line would have them."""
-    laid_out = []
-    for _, same_region in itertools.groupby(lines, lambda line: line.element.region):
-        laid_out += [*same_region, *[None] * window]
-    return laid_out
-
-
-def _weight(line: Line | None) -> int:
-    """A line's length; nothing for a blank line, or for one that is mostly links."""
-    if line is None:
-        return 0
+class _Page:
+    """Lines with blank ones between regions, as a source with one tag per line would have them."""
+
+    def __init__(self, lines: Sequence[Line], window: int) -> None:
+        self.lines: list[Line | None] = []
+        for _, same_region in itertools.groupby(lines, lambda line: line.element.region):
+            self.lines += [*same_region, *[None] * window]
+        self.lengths = [_length(line) if line else 0 for line in self.lines]
+        self._headlines = [n for n, x in enumerate(self.lines) if x and x.element.tag == "h1"]
+
+    def article(self, stretches: Sequence[range]) -> list[Line]:
+        """The lines of the core stretch, of those that continue it, and of its headline."""
+        core = self._core(stretches)
+        home, frame = self.lines[core.start], self._frame(core)
+        own = [n for n, x in enumerate(self.lines) if self.lengths[n] and _built_alike(x, home)]
+        for stretch in stretches:
+            region = self._region(stretch)
+            framed = frame.tag != "body" and frame in (region, _outer(region))
+            if framed and _OUTWEIGHS * self._weight(stretch) >= self._weight(core):
+                own += stretch
+        span = range(min(own), max(own) + 1)
+        before = [n for n in range(span.start) if self.lines[n]][-1:]
+        untitled = not any(number in span for number in self._headlines)
+        numbers = [*(n for n in before if untitled and n in self._headlines), *span]
+        lines = ((self.lines[n], self.lengths[n]) for n in numbers if self.lines[n])
+        return [line for line, length in lines if length or line.element.tag in _PROSE]
+
+    def _core(self, stretches: Sequence[range]) -> range:
+        """The heaviest stretch, unless a headline points to another that is not slight beside it.
+
+        An `article` element with a headline is believed however short it is.
+        """
+
+        def credit(stretch: range) -> int:
+            declared = self._region(stretch).tag in ("article", "main")
+            return self._weight(stretch) * (_OUTWEIGHS if declared else 1)
+
+        every = [*stretches, *(range(number, number + 1) for number in self._headlines)]
+        regions = zip(every, map(self._region, every))
+        if titled := [s for s, own in regions if own.tag == "article" and own.holds_headline]:
+            return max(titled, key=credit)
+        heaviest = max(stretches, key=credit)
+        below = (s for s in stretches if self._headlines and s.stop > self._headlines[0])
+        least = credit(heaviest) / _OUTWEIGHS
+        return next((stretch for stretch in below if credit(stretch) >= least), heaviest)
+
+    def _frame(self, core: range) -> Element:
+        """The region that holds the whole article: the core's own, or the one around it.
+
+        It is the own one if that has the headline, or if the outer one also has a menu above it.
+        """
+        region = self._region(core)
+        if region.holds_headline or region.tag in ("article", "main", "body"):
+            return region
+        outer = _outer(region)
+        menus = (x.element.region for x, n in zip(self.lines[: core.start], self.lengths) if x and not n)
+        return region if any(outer in (menu, _outer(menu)) for menu in menus) else outer
+
+    def _region(self, stretch: range) -> Element:
+        return self.lines[stretch.start].element.region
+
+    def _weight(self, stretch: range) -> int:
+        return sum(self.lengths[stretch.start : stretch.stop])
+
+
+def _length(line: Line) -> int:
+    """A line's characters; none if it is mostly links, unless it is an article's prose."""
     is_prose = line.element.tag in _PROSE and line.element.region.tag == "article"
     return len(line.text) if is_prose or 2 * line.link_chars <= len(line.text) else 0
 
 
-def _article(lines: Sequence[Line | None], stretches: Sequence[range]) -> range:
-    """The first stretch at or below the headline, else the heaviest, else the first of equals."""
-
-    def weight(stretch: range) -> int:
-        marked = lines[stretch.start].element.region.tag in ("article", "main")
-        return sum(_weight(lines[n]) for n in stretch) * (_OUTWEIGHS if marked else 1)
-
-    heaviest = max(stretches, key=weight)
-    headlines = [n for n, line in enumerate(lines) if _is_headline(line)]
-    for number in headlines:
-        if lines[number].element.region.tag == "article" and not _in_article(lines[heaviest.start]):
-            return range(number, number + 1)
-    below = (stretch for stretch in stretches if headlines and stretch.stop > headlines[0])
-    least = weight(heaviest) / _OUTWEIGHS
-    return next((stretch for stretch in below if weight(stretch) >= least), heaviest)
-
-
-def _is_headline(line: Line | None) -> bool:
-    return line is not None and line.element.tag == "h1"
-
-
-def _in_article(line: Line) -> bool:
-    return line.element.region.tag == "article" and line.element.region.holds_headline
-
-
-def _same_part(line: Line, other: Line) -> bool:
-    """Whether two lines share a region, or lie in sibling regions that are built alike."""
+def _built_alike(line: Line, other: Line) -> bool:
+    """Whether two lines share a region, or lie in sibling `div`s that play the same part."""
     one, two = line.element.region, other.element.region
     if one is two:
         return True
-    if one.tag != "div" or (one.tag, one.classes, _outer(one)) != (two.tag, two.classes, _outer(two)):
+    if not one.tag == two.tag == "div" or (one.classes, _outer(one)) != (two.classes, _outer(two)):
         return False
     as_paragraphs = line.element is one and other.element is two and _outer(one).tag != "body"
     return bool(one.classes) or as_paragraphs

@@ -27,6 +27,11 @@ LAYOUTS = {
         <p hidden>{n}</p><p>{4}</div></div><div id="sidebar"><p>{n}</p></div><form>{n}</form>""",
     "unnamed": """<div>{links}</div><div><p>{n}</p></div><div><h1>{0}</h1><p>{1}</p><p>{2}</p>
         <div>{links}</div><p>{3}</p><p>{4}</p></div><div><p>{n} {n}</p></div><div>{n}</div>""",
+    "in unlike parts": """<div><div>{links}</div><div>{n}</div><div><h1>{0}</h1><p>{1}</p>
+        <div class="x1"><p>{2}</p></div><div class="x2"><p>{3}</p><p>{4}</p></div></div>
+        <div><div><p>{n} {n}</p></div><div><p>{n} {n}</p></div></div></div>""",
+    "framed, without a headline": """<div class="content-sidebar-wrap"><div><div><h2>{0}</h2><p>{1}
+        </div><div><p>{2}<p>{3}<p>{4}</div></div><div class="sidebar">{n}</div></div>""",
     "table": """<table><tr><td>{links}<td>{0}<br>{1}<br><br>{2}<br>{3}<hr>{4}<td>{n}</table>""",
     "paragraphs as regions": """<div>{n}</div><div><div>{0}</div><div>{1}</div><div>{2}</div>
         <div>{3}</div><div>{4}</div></div><div>{n}</div>""",
