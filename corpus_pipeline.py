@@ -21,7 +21,7 @@ from gavel.llm.queries import (
 )
 from gavel.llm.simhash import near_duplicates
 from gavel.operators.joins import lookup_join
-from gavel.sources.scratch import Scratch, materialize
+from gavel.sources.scratch import Scratch, materialize, releasing_scratch
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +66,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each one's table is removed once the next is written."""
+    """Apply the stages to `documents`. What one wrote is removed once it is not needed."""
     docs, spent = read_corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         scratch = Scratch(spark, name)
-        docs = scratch.keep(stage(spark, docs, sf_dir))
+        with releasing_scratch():
+            docs = scratch.keep(stage(spark, docs, sf_dir))
         if spent:
             spent.release()
         spent = scratch
