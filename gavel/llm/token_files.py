@@ -27,15 +27,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from gavel.llm.texts import MEGABYTE, bounded, byte_slices, text_or_empty
-from gavel.llm.word_cache import Encoded, WordCache
+from gavel.llm.texts import MEGABYTE, bounded, byte_slices, raw_bytes, text_or_empty
+from gavel.llm.word_cache import Encoded, WordCache, word_starts
 from gavel.operators.ordered import SLICE, Slices
 from gavel.session import shuffle_partitions
 from gavel.sources.files import qualified, read_bytes, read_json, write_json
 from gavel.sources.shipping import ship_library
 
-_TEXTS_PER_CALL = 1024
+_WORDS_PER_TEXT = 64
+_TEXTS_PER_CALL = 16
 _IDS_PER_READ = 2**21
 
 
@@ -50,9 +52,22 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        words = WordCache(self._encode_whole, self._tokenizer.get_vocab_size())
+        described, size = json.loads(definition), self._tokenizer.get_vocab_size()
+        words = WordCache(self._encode_words, size)
         self.dtype = words.dtype
-        self.encode = words.encode if _stops_at_words(json.loads(definition)) else self._encode_whole
+        self.encode = words.encode if _stops_at_words(described) else self._encode_whole
+        # A byte-level token has one character per byte; an added one is written as plain text.
+        self._widths = np.array([len(self._tokenizer.id_to_token(n) or "") for n in range(size)])
+        for added in described["added_tokens"]:
+            self._widths[added["id"]] = len(added["content"].encode())
+
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        """A call costs more than a word, so words go in as texts, and are parted by their bytes."""
+        content, bounds = raw_bytes(words)
+        is_cut = ~word_starts(content)[bounds]
+        is_cut[::_WORDS_PER_TEXT] = True
+        ids, _ = self._encode_whole(byte_slices(content, bounds[is_cut]).cast(pa.large_string()))
+        return ids, np.searchsorted(np.cumsum(self._widths[ids]), bounds, "right")
 
     def _encode_whole(self, texts: pa.Array) -> Encoded:
         ids = [
@@ -136,21 +151,23 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 @functools.lru_cache(maxsize=1)
 def _worker_encoder(definition: bytes) -> TextEncoder:
-    """A Python worker serves many tasks, and keeps its encoder and that encoder's words for them."""
+    """A Python worker serves many tasks, and keeps its encoder and the known words for them."""
     # Spark gives a task one core; the library would otherwise start a thread for each of the host.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
 
 
 def _stops_at_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    added = definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
-        and not any(" " in added["content"] or added["rstrip"] for added in definition["added_tokens"])
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(" " in own["content"] or own["lstrip"] or own["rstrip"] for own in added)
     )
 
 

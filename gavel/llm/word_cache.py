@@ -11,15 +11,26 @@ from gavel.llm.texts import byte_slices, raw_bytes
 # Token ids of several texts in a row, and the offsets that bound each text's.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-_MAX_WORDS = 2**19
+_MAX_WORDS = 2**20
 _MAX_WORD_BYTES = 48
 
 
+def word_starts(content: np.ndarray) -> np.ndarray:
+    """For each offset into UTF-8 bytes, and their end, whether a new word starts there.
+
+    It does at a space that follows a printable ASCII character or a two-byte letter. Nowhere else
+    is a text cut, so a run of white space of any kind stays with what follows it.
+    """
+    ends_word = content - 0x21 < 0x5E
+    ends_word[1:] |= content[:-1] - 0xC3 < 0x1D
+    starts = np.zeros(len(content) + 1, bool)
+    starts[1:-1] = (content[1:] == ord(" ")) & ends_word[:-1]
+    return starts
+
+
 class WordCache:
     """Encodes texts word by word, and remembers the ids of up to `_MAX_WORDS` short words.
 
-    A word starts at a space that follows a printable ASCII character or a two-byte letter. Nowhere
-    else is a text cut, so a run of white space of any kind stays with what follows it.
     `encode_words` gets an array of distinct words.
     """
 
@@ -31,10 +42,7 @@ class WordCache:
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of whole texts."""
         content, bounds = raw_bytes(texts)
-        ends_word = content - 0x21 < 0x5E
-        ends_word[1:] |= content[:-1] - 0xC3 < 0x1D
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = (content[1:] == ord(" ")) & ends_word[:-1]
+        is_cut = word_starts(content)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         numbered = byte_slices(content, cuts).dictionary_encode()
@@ -52,6 +60,7 @@ class WordCache:
             found = byte_slices(content, offsets * self.dtype.itemsize)
             packed[new] = found.to_numpy(zero_copy_only=False)
             # Frequent words come early, so those that find the cache full are rare ones.
-            short = (pair for pair in zip(words[new], packed[new]) if len(pair[0]) <= _MAX_WORD_BYTES)
+            pairs = zip(words[new], packed[new], strict=True)
+            short = (pair for pair in pairs if len(pair[0]) <= _MAX_WORD_BYTES)
             self._known.update(itertools.islice(short, _MAX_WORDS - len(self._known)))
         return pa.array(packed, pa.large_binary())
