@@ -110,7 +110,7 @@ class ExactDedup:
         return self
 
     def decisions(self) -> DataFrame:
-        """For each row seen so far: `doc_id`, `keep_id`, `group_size`, `kept`, `digest`, locator."""
+        """Each row seen: `doc_id`, `keep_id`, `group_size`, `kept`, `digest`, `file` and `row`."""
         scratch, ledger = Scratch(self._spark, "copies"), self._ledger.read()
         doubted = ~F.bool_and("same") | (F.min("anchor") != F.max("anchor"))
         grouped = ledger.groupBy("digest").agg(*_group_summary(), doubted.alias("doubted"))

@@ -23,10 +23,10 @@ _UNSEEN = set(
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disqus footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
-    "sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright disqus footer header "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies share sidebar social sponsor sponsored subscribe".split()
 )
 # A name with one of these, such as `content-sidebar-wrap`, may belong to the frame of the page.
 _FRAME_WORDS = set("content layout main page".split())

@@ -122,7 +122,8 @@ class _Page:
         if region.holds_headline or region.tag in ("article", "main", "body"):
             return region
         outer = _outer(region)
-        menus = (x.element.region for x, n in zip(self.lines[: core.start], self.lengths) if x and not n)
+        above = filter(None, self.lines[: core.start])
+        menus = (line.element.region for line in above if not _length(line))
         return region if any(outer in (menu, _outer(menu)) for menu in menus) else outer
 
     def _region(self, stretch: range) -> Element:

@@ -80,7 +80,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents as token files, and report from those where each lies and its checksum."""
+    """Write all documents as token files, and read back each one's place and checksum."""
     docs, folder = read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
     write_token_files(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), folder, END_OF_DOCUMENT)
     stored = read_token_files(spark, folder)
@@ -88,7 +88,7 @@ def token_file_index(
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash in hex, and the smallest id among its direct and indirect near copies."""
+    """Each document's SimHash in hex, and the smallest id in its group of near copies."""
     groups = near_duplicates(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
@@ -172,7 +172,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trips(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """For each document, its number of SentencePiece ids, and digests of them and their decoding."""
+    """Each document's number of SentencePiece ids, and digests of them and their decoding."""
     return map_pieces(
         read_corpus_table(spark, data_dir, "documents"),
         tokenizer_file(PIECE_MODEL, tokenizer_dir),

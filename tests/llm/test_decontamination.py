@@ -67,7 +67,7 @@ def test_copies_at_the_edit_limit_are_found_at_the_target_recall(lengths):
     draw, search = random.Random(1), Search()
     items = [prose(number, draw.randint(*lengths)) for number in range(40)]
     copies = [edited(item, search.allowed_edits(len(item.split())), draw) for item in items * 10]
-    texts = [f"{prose(100 + n, n % 30)} {copy} {prose(900 + n, 9)}" for n, copy in enumerate(copies)]
+    texts = [f"{prose(100 + n, n % 30)} {x} {prose(900 + n, 9)}" for n, x in enumerate(copies)]
     found = ItemIndex(pa.array(items), search).matches(pa.array(texts)).tolist()
     assert all(row % len(items) == item for row, item, _, _ in found)
     assert len(found) >= search.recall * len(texts)
@@ -91,7 +91,8 @@ def test_odd_rows_in_one_block_of_items_or_several(spark, block_chars):
         (5, edited(first, 14, random.Random(0))),
         *enumerate(ODD_TEXTS, 10),
     ]
-    found = find_leaks(documents(spark, docs), items_of(spark, items), Search(block_chars=block_chars))
+    search = Search(block_chars=block_chars)
+    found = find_leaks(documents(spark, docs), items_of(spark, items), search)
     expected = [(1, 1, 0, 30), (1, 6, 0, 30)] * 2 + [(None, None, 0, 21), (2, None, 0, 200_020)]
     assert unordered(found) == unordered(expected)
 

@@ -30,8 +30,13 @@ def test_report_equals_its_sql_and_runs_no_python(spark, tmp_path):
     assert not any(step in plan for plan in plans for step in ("Python", "Pandas", "InArrow"))
 
 
-@pytest.mark.parametrize("digest", [sha256, lambda text: F.length(text).cast("string").cast("binary")])
-def test_state_outlives_a_stop_and_equal_digests_prove_nothing(spark, tmp_path, monkeypatch, digest):
+def length_only(text):
+    """A digest that is made to collide."""
+    return F.length(text).cast("string").cast("binary")
+
+
+@pytest.mark.parametrize("digest", [sha256, length_only])
+def test_state_outlives_a_stop_and_only_equal_texts_count(spark, tmp_path, monkeypatch, digest):
     arrivals = [
         [(5, "abc"), (6, "xyz"), (7, "lone text")],
         [(1, "ABC"), (9, "Xyz"), (2, "xyz"), (3, None), (4, "")],

@@ -14,7 +14,8 @@ from tests.llm.corpus import prose, unordered, with_clashes
 from tests.rows import read_rows
 
 BLOCKS = ["A title", prose(1, 60), "Short.", prose(2, 40), "End."]
-NOISE = {"n": prose(3, 14), "links": " | ".join(f"<a href='/{n}'>Section {n}</a>" for n in range(9))}
+MENU = " | ".join(f"<a href='/{n}'>Section {n}</a>" for n in range(9))
+NOISE = {"n": prose(3, 14), "links": MENU}
 
 LAYOUTS = {
     "semantic": """<title>{n}</title><style>p {{}}</style><script>x = "</p><p>{n}"</script>
@@ -55,11 +56,14 @@ def test_a_stretch_needs_a_surge_and_ends_at_a_dive():
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<p> caf&eacute;&#33;\n\t&lt;b&gt;&nbsp; un<i>broken</i> <a href=x>link</a> &amp;amp;</p>"
+    page = "<p> caf&eacute;&#33;\n\t&lt;b&gt;&nbsp; un<i>broken</i> <a href=x>link</a> &amp;amp;"
     assert main_text(page) == "café! <b> unbroken link &amp;"
 
 
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>|.", "".join(LAYOUTS.values())) + ["<![", "&#"])))
+SOUP = [*re.findall("<[^>]*>|.", "".join(LAYOUTS.values())), "<![", "&#"]
+
+
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_gives_tidy_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

@@ -29,7 +29,8 @@ def test_each_stage_drops_what_was_planted_for_it(spark, small_dir, clean):
     item = read_rows(small_dir, "benchmark")[0]["text"]
     original = fingerprint(clean[0].encode())
     variants = (f"{clean[0]}{f' word{n}' * 3}" for n in range(100))
-    near = next(t for t in variants if ((fingerprint(t.encode()) ^ original) % 2**64).bit_count() == 1)
+    flips = {text: (fingerprint(text.encode()) ^ original) % 2**64 for text in variants}
+    near = next(text for text in flips if flips[text].bit_count() == 1)
     planted = {
         # Deliberately corrupted text.
         "quality": [(20, clean[1].replace(" ", " | "))],
@@ -49,11 +50,11 @@ def test_each_stage_drops_what_was_planted_for_it(spark, small_dir, clean):
     assert unordered(STAGES["tokenization"](spark, docs, small_dir)) == unordered(expected)
 
 
-@pytest.mark.parametrize("name", STAGES)
-def test_a_stage_takes_an_empty_table_and_a_row_of_nulls(spark, tiny_dir, name):
+@pytest.mark.parametrize(("name", "sizes"), list(zip(STAGES, [{0, 2}, {1}, {1}, {2}, {2}])))
+def test_a_stage_takes_an_empty_table_and_repeated_nulls(spark, tiny_dir, name, sizes):
     assert STAGES[name](spark, documents(spark, []), tiny_dir).collect() == []
-    nulls = STAGES[name](spark, documents(spark, [(None, None)]), tiny_dir).collect()
-    assert len(nulls) == 1 or name == "quality"
+    nulls = STAGES[name](spark, documents(spark, [(None, None)] * 2), tiny_dir).collect()
+    assert len(nulls) in sizes
 
 
 def test_the_whole_run_leaves_distinct_documents_without_leaks(spark, small_dir):

@@ -54,7 +54,7 @@ def test_held_out_documents_are_judged_well_and_their_labels_unused(spark, small
     assert (judged.predicted == judged.quality).mean() > 0.95
 
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    tables = {"documents": docs.select("doc_id", "text"), "labels": labels.withColumn("quality", flipped)}
+    tables = {"documents": docs["doc_id", "text"], "labels": labels.withColumn("quality", flipped)}
     assert unordered(quality_scores(spark, write_tables(tmp_path, **tables))) == unordered(scores)
 
 

@@ -11,7 +11,8 @@ from tests.rows import read_rows
 
 
 def messages(spark, rows):
-    return with_clashes(small_frame(spark, rows, "conv_id long, turn long, role string, text string"))
+    columns = "conv_id long, turn long, role string, text string"
+    return with_clashes(small_frame(spark, rows, columns))
 
 
 def quoting(text: str) -> str:
@@ -50,7 +51,8 @@ def test_awkward_quotations_and_odd_rows(spark):
         (1, 4, "b", "> From nowhere\n> Later words"),
         (1, 5, "c", "Later words"),
         # Two originals tie, and another conversation's text is no original.
-        *[(2, 0, "a", "one"), (2, 1, "b", "two"), (2, 2, "c", "> one\n\n> two\n\n> Unrelated.")] * 2,
+        *[(2, 0, "a", "one"), (2, 1, "b", "two")] * 2,
+        *[(2, 2, "c", "> one\n\n> two\n\n> Unrelated.")] * 2,
         (None, 7, None, None),
         (None, None, "a", long),
         (None, 8, "b", quoting(long) + ">" * 50_000 + "\nok"),

@@ -68,7 +68,7 @@ def test_the_index_finds_what_trying_every_rule_finds(spark, monkeypatch):
 
     expected = []
     for number, (host, path) in enumerate(addresses):
-        fitting = [(rank, len(text), act, text) for act, text, rank in rules if fits(text, host, path)]
+        fitting = [(rank, len(x), action, x) for action, x, rank in rules if fits(x, host, path)]
         rank, _, action, text = max(fitting, default=(None, 0, "review", None))
         expected.append((number, host, path, text, rank, action))
     urls = pages(spark, enumerate(f"https://{host}{path}?ad" for host, path in addresses))
