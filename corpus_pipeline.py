@@ -25,7 +25,7 @@ from gavel.sources.scratch import Scratch, materialize, releasing_scratch
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the classifier, trained on the folder's labels, accepts. Repeated rows fare alike."""
+    """Keep what a classifier of the folder's labels accepts. Repeated rows fare alike."""
     return keep_good(docs, train_quality_model(spark, sf_dir), QUALITY_THRESHOLD)
 
 
@@ -35,13 +35,15 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints, keep the document with the smallest id.
-
-    A null id is the smallest. Repeats of that document's row stay; the stage before removes those.
-    """
+    """Of each group of linked SimHash fingerprints, keep one row with the smallest id, or null."""
     named = _named(docs)
     groups = near_duplicates(named, id_column="name", text_column="document.text")
-    return _without(named, groups.where("doc_id <> component_id"))
+    counted = groups.groupBy("doc_id", F.expr("doc_id = component_id AS stays")).count()
+    surplus = materialize(counted.where("NOT stays OR count > 1"), "surplus")
+    # A row that stays but is repeated goes with the others, and is put back once.
+    repeated = surplus.where("stays").selectExpr("doc_id AS name")
+    once = lookup_join(named, repeated, ["name"], "left_semi").dropDuplicates(["name"])
+    return _without(named, surplus).union(once.select("document.*"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
