@@ -95,7 +95,8 @@ class Salts:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Add `SALT`, a hash of the row and its partition, which also parts copies of one row."""
-        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        draw = F.xxhash64(F.spark_partition_id(), *hashable)
         return self._with(rows, F.when(F.isnull("_salts"), 0).otherwise(F.pmod(draw, "_salts")))
 
     def copy(self, lookup: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def rejected_auctions(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 
 def read_collected(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The collector's auctions and bids: as they were loaded into `folder`, or else as it has them."""
+    """The collector's auctions and bids: those loaded into `folder`, or else its plain tables."""
     auctions, bids = auction_table(spark, folder), bid_table(spark, folder)
     if auctions.log.latest() is None:
         return read_sources(spark, folder)

@@ -42,7 +42,8 @@ class AuctionBoard(BidStreamJob):
         held = self.board.read_keys(totals.select(*AUCTION_KEY), before=batch_id)
         joined = self._count_entrants(changed, batch_id).select(*AUCTION_KEY, "joined")
         bidders = held.select(*AUCTION_KEY, "bidders").union(joined).groupBy(*AUCTION_KEY)
-        states = totals.join(bidders.agg(F.sum("bidders").alias("bidders")), AUCTION_KEY).selectExpr(
+        counted = totals.join(bidders.agg(F.sum("bidders").alias("bidders")), AUCTION_KEY)
+        states = counted.selectExpr(
             "*",
             "top.price AS max_price",
             "top.username AS leader",

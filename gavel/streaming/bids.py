@@ -43,7 +43,7 @@ class BidStreamJob(StreamJob):
 
     @cached_property
     def totals(self) -> VersionedTable:
-        """Per auction: its `entries`, how many of them are `positive` in price, and the `top` one."""
+        """Per auction: its `entries`, how many have a `positive` price, and the `top` one."""
         top = "top struct<price: bigint, username: string, bid_time: timestamp_ntz>"
         columns = f"auction_id bigint, entries bigint, positive bigint, {top}"
         return self.table("totals", columns, AUCTION_KEY)
@@ -73,7 +73,7 @@ class BidStreamJob(StreamJob):
         )
         stored = self.totals.read_keys(changed.select(*AUCTION_KEY), before=batch_id)
         held = stored.select(*AUCTION_KEY, F.struct("*").alias("held"))
-        sums = {name: F.col(name) + F.zeroifnull(f"held.{name}") for name in ("entries", "positive")}
+        sums = {x: F.col(x) + F.zeroifnull(f"held.{x}") for x in ("entries", "positive")}
         top = F.expr("if(held.top.price > top.price, held.top, top)")
         updated = added.join(held, AUCTION_KEY, "left").withColumns(sums | {"top": top})
         return self.totals.write_batch(updated, batch_id)

@@ -96,10 +96,11 @@ class BidFeatures(BidStreamJob):
         bidders = signed_bids(changed).select(*ENTRANT_KEY).distinct()
         upper = self.links.read_keys(changed.select(*BID_KEY), before=batch_id, onward=True)
         involved = F.explode(F.array("price", "previous_price", "own_previous_price"))
+        former = self.totals.read_keys(touched, before=batch_id)
         wanted = (
             changed.select(*BID_KEY)
             .union(upper.select(*AUCTION_KEY, involved))
-            .union(self.totals.read_keys(touched, before=batch_id).select(*AUCTION_KEY, "top.price"))
+            .union(former.select(*AUCTION_KEY, "top.price"))
             .union(self.last_prices.read_keys(bidders, before=batch_id).select(*BID_KEY))
         )
         bids = materialize(self.bids.read_keys(materialize(wanted.dropna(), "wanted")), "bids")

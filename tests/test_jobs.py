@@ -67,7 +67,7 @@ def test_merging_the_same_extract_again_changes_nothing(spark, awkward_dir, tmp_
 
 
 def write_raw(source: str, target: Path, **changed: pa.Array) -> list[str]:
-    """Snapshots as another tool stores them: 32-bit ids, unsigned money, `timestamp` for the time."""
+    """Snapshots as another tool stores them: narrow ids, unsigned money and the `RAW_NAMES`."""
     types = dict.fromkeys(MONEY_COLUMNS, pa.uint64()) | {"auction_id": pa.int32()}
     target.mkdir()
     for name in ("auctions", "bids"):

@@ -110,16 +110,17 @@ def test_the_number_of_sketches_does_not_grow_with_the_input(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "bid_scans", "last_exchanges", "last_windows"),
+    ("query", "bid_scans", "exchanges", "windows"),
     [(winning_bids, 1, 5, 0), (bid_time_index, 2, 1, 1), (prepare_dataset_trailing, 3, 9, 5)],
 )
-def test_passes_over_the_bids_are_few(spark, tmp_path, query, bid_scans, last_exchanges, last_windows):
+def test_passes_over_the_bids_are_few(spark, tmp_path, query, bid_scans, exchanges, windows):
+    """Scans are counted in all written and returned plans, and the other steps in the last."""
     folder = add_files(tmp_path, auctions=[auction(1)], bids=[bid(1, 1, at())])
     with written_plans() as plans:
         result = physical_plan(query(spark, folder))
     plans += [result] if "Exchange" in result else []
     counts = [len(re.findall(rf"\(\d+\) {step}\b", plans[-1])) for step in ("Exchange", "Window")]
-    assert ["".join(plans).count("/bids.parquet"), *counts] == [bid_scans, last_exchanges, last_windows]
+    assert ["".join(plans).count("/bids.parquet"), *counts] == [bid_scans, exchanges, windows]
 
 
 def test_a_key_is_cut_by_its_rows_however_small_its_share(spark, monkeypatch):
