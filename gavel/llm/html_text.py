@@ -95,7 +95,7 @@ class _Page:
         return [line for line, length in lines if length or line.element.tag in _PROSE]
 
     def _core(self, stretches: Sequence[range]) -> range:
-        """The heaviest stretch, unless a headline points to another that is not slight beside it.
+        """The heaviest stretch, unless one in a headline's region is not slight beside it.
 
         An `article` element with a headline is believed however short it is.
         """
@@ -109,9 +109,15 @@ class _Page:
         if titled := [s for s, own in regions if own.tag == "article" and own.holds_headline]:
             return max(titled, key=credit)
         heaviest = max(stretches, key=credit)
-        below = (s for s in stretches if self._headlines and s.stop > self._headlines[0])
         least = credit(heaviest) / _OUTWEIGHS
-        return next((stretch for stretch in below if credit(stretch) >= least), heaviest)
+        headed = {self.lines[n].element.region: n for n in reversed(self._headlines)}
+        for stretch in stretches:
+            own = self._region(stretch)
+            around = [own] if own.tag == "body" or _outer(own).tag == "body" else [own, _outer(own)]
+            is_below = any(headed.get(region, stretch.stop) < stretch.stop for region in around)
+            if is_below and credit(stretch) >= least:
+                return stretch
+        return heaviest
 
     def _frame(self, core: range) -> Element:
         """The region that holds the whole article: the core's own, or the one around it.

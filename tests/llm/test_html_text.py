@@ -33,6 +33,10 @@ LAYOUTS = {
         <div><div><p>{n} {n}</p></div><div><p>{n} {n}</p></div></div></div>""",
     "framed, without a headline": """<div class="content-sidebar-wrap"><div><div><h2>{0}</h2><p>{1}
         </div><div><p>{2}<p>{3}<p>{4}</div></div><div class="sidebar">{n}</div></div>""",
+    "under the site's name": """<div><h1>Site</h1></div><div>{n} {n} {n}</div><div>{links}</div>
+        <div><h2>{0}</h2><p>{1}<p>{2}<p>{3}<p>{4}</div>""",
+    "above long comments": """<div><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</div>
+        <div><p>{n} {n} {n} {n} {n} {n}<p>{n} {n} {n} {n} {n} {n}</div>""",
     "table": """<table><tr><td>{links}<td>{0}<br>{1}<br><br>{2}<br>{3}<hr>{4}<td>{n}</table>""",
     "paragraphs as regions": """<div>{n}</div><div><div>{0}</div><div>{1}</div><div>{2}</div>
         <div>{3}</div><div>{4}</div></div><div>{n}</div>""",
