@@ -15,7 +15,7 @@ from gavel.features.bids import bid_features, complete_blocks, features_in_block
 from gavel.features.splits import SPLITS, in_split, with_split
 from gavel.operators.blocks import BLOCK, with_lags
 from gavel.sources.schemas import AUCTIONS, BID_KEY, BIDS
-from gavel.sources.scratch import materialize
+from gavel.sources.scratch import Scratch, materialize
 
 LABEL = "final_bid"
 
@@ -61,8 +61,9 @@ def build_split_features(
 
     Warm-up auctions are still present: they supply the history of the first training bids.
     """
-    blocks = materialize(complete_blocks(with_context(auctions, periods), bids), "blocks")
-    ranked = materialize(with_split(blocks, BLOCK, is_last=is_last_block()), "ranked-blocks")
+    with Scratch(bids.sparkSession, "blocks") as scratch:
+        blocks = scratch.keep(complete_blocks(with_context(auctions, periods), bids))
+        ranked = materialize(with_split(blocks, BLOCK, is_last=is_last_block()), "ranked-blocks")
     return _finished(features_in_blocks(ranked, bids), direction, periods)
 
 

@@ -1,5 +1,8 @@
 """The batch jobs as queries: each runs into scratch space and returns what it wrote."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from gavel.plans.stages import feeds_to_splits, run_stages
 from gavel.plans.train import fit, publish_scores, score, train, train_linear, train_sequence
 from gavel.quality.completeness import bid_summary
 from gavel.sources.schemas import BID_KEY
-from gavel.sources.scratch import materialize, scratch_folder
+from gavel.sources.scratch import Scratch, materialize, releasing_scratch, scratch_folder
 from gavel.sources.tables import read_snapshots, read_table, table_path
 from gavel.training.weights import Weighting
 
@@ -83,14 +86,17 @@ def load_and_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 26-column table of bids, features and auctions. Its statistics look forward."""
-    features = build_features(*read_snapshots(spark, data_dir), Direction.FORWARD)
-    return write_features(features, scratch_folder(spark, "prepared"))
+    folder = scratch_folder(spark, "prepared")
+    with releasing_scratch():
+        features = build_features(*read_snapshots(spark, data_dir), Direction.FORWARD)
+        return write_features(features, folder)
 
 
 def user_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bidder's distinct four-day statistics, the side table of preparation."""
-    numbered = numbered_bids(*read_snapshots(spark, data_dir))
-    return write_user_stats(numbered, scratch_folder(spark, "prepared"))
+    folder = scratch_folder(spark, "prepared")
+    with releasing_scratch():
+        return write_user_stats(numbered_bids(*read_snapshots(spark, data_dir)), folder)
 
 
 def asof_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,38 +122,40 @@ def prepare_dataset_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a classifier, choose its threshold on validation, and return the held-out predictions."""
-    folder = _prepared_folder(spark, data_dir)
-    predictions = train(spark, folder, folder)
+    with _prepared(spark, data_dir) as folder:
+        predictions = train(spark, folder, scratch_folder(spark, "trained"))
     return predictions.select(*BID_KEY, "split", "label", "score", "threshold_pct", "predicted")
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model, load it again, and score every bid of a complete auction, warm-up included."""
-    folder = _prepared_folder(spark, data_dir, WARMUP)
-    fit(spark, folder, f"{folder}/model")
-    scores = score(spark, f"{folder}/model", folder, folder)
+    output_dir = scratch_folder(spark, "trained")
+    with _prepared(spark, data_dir, WARMUP) as folder:
+        fit(spark, folder, f"{output_dir}/model")
+        scores = score(spark, f"{output_dir}/model", folder, output_dir)
     return scores.select(*BID_KEY, "split", "label", "score")
 
 
 def resumable_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a linear model over 50 epochs, with a checkpoint at each improvement."""
-    folder = _prepared_folder(spark, data_dir)
-    return train_linear(spark, folder, folder)
+    with _prepared(spark, data_dir) as folder:
+        return train_linear(spark, folder, scratch_folder(spark, "trained"))
 
 
 def publish_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a linear model per weighting, reload them, and publish their held-out scores."""
-    folder, models = _prepared_folder(spark, data_dir), {}
-    for weighting in Weighting:
-        train_linear(spark, folder, f"{folder}/{weighting}", weighting=weighting)
-        models[weighting.model_name] = f"{folder}/{weighting}/model"
-    return publish_scores(spark, models, folder, folder)
+    output_dir, models = scratch_folder(spark, "trained"), {}
+    with _prepared(spark, data_dir) as folder:
+        for weighting in Weighting:
+            train_linear(spark, folder, f"{output_dir}/{weighting}", weighting=weighting)
+            models[weighting.model_name] = f"{output_dir}/{weighting}/model"
+        return publish_scores(spark, models, folder, output_dir)
 
 
 def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the two-layer recurrent network over 50 epochs in batches of 4,096."""
-    folder = _prepared_folder(spark, data_dir)
-    return train_sequence(spark, folder, folder)
+    with _prepared(spark, data_dir) as folder:
+        return train_sequence(spark, folder, scratch_folder(spark, "trained"))
 
 
 def evaluate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +185,9 @@ def _stacked(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     return auctions.unionByName(bids, allowMissingColumns=True)
 
 
-def _prepared_folder(spark: SparkSession, data_dir: str, *more_splits: str) -> str:
-    folder = scratch_folder(spark, "training")
-    prepare_splits(spark, data_dir, folder, Direction.TRAILING, [*SPLITS, *more_splits])
-    return folder
+@contextmanager
+def _prepared(spark: SparkSession, data_dir: str, *more_splits: str) -> Iterator[str]:
+    """A folder that holds the trailing splits inside the block."""
+    with Scratch(spark, "prepared") as scratch:
+        prepare_splits(spark, data_dir, scratch.folder, Direction.TRAILING, [*SPLITS, *more_splits])
+        yield scratch.folder

@@ -8,7 +8,7 @@ from gavel.features.dataset import LABEL, build_split_features, split_dataset, w
 from gavel.features.splits import SPLITS, TEST, TRAIN, VAL, in_split, rank_auctions
 from gavel.operators.joins import hot_keys, salted_join
 from gavel.sources.schemas import BID_KEY
-from gavel.sources.scratch import materialize, scratch_folder
+from gavel.sources.scratch import Scratch, materialize, scratch_folder
 from gavel.sources.tables import read_snapshots, write_table
 from gavel.training import experiments
 from gavel.training.scaling import standardize_splits
@@ -41,8 +41,9 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit three classifiers, and save and reload the one with the lowest validation loss."""
     folder = scratch_folder(spark, "selection")
     dataset = split_dataset(_features(spark, data_dir), [TRAIN, VAL])
-    stored = write_table(dataset, folder, "splits", ["split"])
-    return experiments.choose_model(stored, experiments.default_candidates(), f"{folder}/model")
+    with Scratch(spark, "prepared") as scratch:
+        stored = write_table(dataset, scratch.folder, "splits", ["split"])
+        return experiments.choose_model(stored, experiments.default_candidates(), f"{folder}/model")
 
 
 def weighting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
