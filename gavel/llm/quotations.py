@@ -41,9 +41,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     key = F.struct("conv_id", "turn", F.xxhash64("role", text).alias("hash"))
     messages = messages.select(key.alias("message"), "role", text.alias("text"))
     with Scratch(spark, "quotations") as scratch:
-        parents = _parents(_quoted_messages(messages, scratch))
-        tree = scratch.keep(messages.select("message").distinct().join(parents, "message", "left"))
-        places = reply_positions(tree, scratch).join(tree, "message")
+        replies = scratch.keep(_parents(_quoted_messages(messages, scratch)))
+        places = reply_positions(messages.select("message").distinct(), replies, scratch)
         places = Scratch(spark, "threads").keep(places)
     unquoted = F.regexp_replace(F.regexp_replace("text", _ATTRIBUTION_LINE, ""), _QUOTED_LINE, "")
     own_text = F.when(_quotes(), F.btrim(unquoted, F.lit("\r\n"))).otherwise(F.col("text"))
@@ -93,7 +92,8 @@ def passages(messages: DataFrame) -> DataFrame:
 
     def opens_paragraph(number: Column) -> Column:
         line, before = F.get("lines", number), F.get("lines", number - 1)
-        continues = (line["depth"] == before["depth"]) & (line["body"] != "") & (before["body"] != "")
+        filled = (line["body"] != "") & (before["body"] != "")
+        continues = filled & (line["depth"] == before["depth"])
         return ~F.coalesce(continues, F.lit(False))
 
     def paragraph(start: Column, end: Column) -> Column:
@@ -121,7 +121,8 @@ def _quoted_messages(messages: DataFrame, scratch: Scratch) -> DataFrame:
     quoted = scratch.keep(passages(messages.where(_quotes())).where("depth > 0"))
     conversation = F.struct("message.conv_id").alias("conversation")
     quoting = quoted.select(conversation).distinct()
-    sources = lookup_join(messages.select("*", conversation), quoting, ["conversation"], "left_semi")
+    placed = messages.select("*", conversation)
+    sources = lookup_join(placed, quoting, ["conversation"], "left_semi")
     written = passages(sources).where("depth = 0")
     originals = scratch.keep(written.groupBy("passage").agg(F.min("message").alias("original")))
     return (

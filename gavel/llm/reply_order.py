@@ -1,8 +1,9 @@
 """Depth-first numbering of reply trees of any width and depth, by built-in operators alone.
 
-A tour of a conversation enters each message, visits its replies, and leaves it. Every stop knows
-the stop before it from its nearest relatives alone. Doubling those pointers counts the messages
-entered so far in a logarithmic number of joins, all of them one to one (Tarjan and Vishkin, 1985).
+A tour of a thread enters each message, visits its replies, and leaves it. Every stop knows the stop
+before it from its nearest relatives alone. Doubling those pointers counts the messages entered so
+far in a logarithmic number of joins, all of them one to one (Tarjan and Vishkin, 1985). Messages
+that answer nothing take no part in that.
 """
 
 from functools import reduce
@@ -14,38 +15,63 @@ from gavel.operators.ordered import accumulate_by_key
 from gavel.sources.scratch import Scratch
 
 
-def reply_positions(tree: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `message` of a stored table with its `position`, from 0, in its conversation.
+def reply_positions(messages: DataFrame, replies: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each distinct `message` with its `parent` and its `position`, from 0, in its conversation.
 
-    `message` is a struct of `conv_id`, `turn` and `hash`. `parent` is an earlier message of the
-    same conversation, or null. A message comes before its replies, and they before its next sibling.
+    `message` is a struct of `conv_id`, `turn` and `hash`. The stored table `replies` gives some of
+    them a `parent`, an earlier message of the same conversation. A message comes before its
+    replies, and they before its next sibling.
     """
-    stops, counted = scratch.keep(_tour(tree)), []
+    placed = replies.join(_thread_places(replies, scratch), "message")
+    threaded = messages.join(placed, "message", "left")
+    opener = F.coalesce("opener", "message")
+    ordered = threaded.select(
+        "message",
+        "parent",
+        F.to_json(F.struct("message.conv_id")).alias("conversation"),
+        opener["turn"].alias("turn"),
+        opener["hash"].alias("hash"),
+        F.zeroifnull("entered").alias("entered"),
+        F.lit(1).alias("messages"),
+    )
+    order = ["turn", "hash", "entered"]
+    counted = accumulate_by_key(scratch.keep(ordered), ["conversation"], order, sums=["messages"])
+    return counted.selectExpr("message", "parent", "messages_before AS position")
+
+
+def _thread_places(replies: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each reply: the `opener` of its thread, and how many replies are `entered` up to it."""
+    stops, counted = scratch.keep(_tour(replies)), []
     while not stops.where("back IS NOT NULL").isEmpty():
         doubled = scratch.keep(_doubled(stops))
         counted.append(doubled.where("retired").drop("retired"))
         stops = doubled.where("NOT retired").drop("retired")
     entries = reduce(DataFrame.union, counted, stops).where("stop.entering")
-    return entries.select("stop.message", (F.col("entered") - 1).alias("position"))
+    return entries.select("stop.message", "opener", "entered")
 
 
-def _tour(tree: DataFrame) -> DataFrame:
-    """Each `stop`, the one before it as `back`, and the messages `entered` since that one."""
-    family = F.md5(F.to_json(F.struct("message.conv_id", "parent"))).alias("family")
-    flat = tree.select("message", "parent", family, "message.turn", "message.hash")
+def _tour(replies: DataFrame) -> DataFrame:
+    """Each `stop`, the one before it as `back`, and the replies `entered` since that one.
+
+    A thread's first stop has no `back` but knows the `opener`.
+    """
+    family = F.to_json("parent").alias("family")
+    flat = replies.select("message", "parent", family, "message.turn", "message.hash")
     siblings = accumulate_by_key(flat, ["family"], ["turn", "hash"], maxima=["message"])
-    entering = siblings.select(
-        _stop("message", True),
-        F.coalesce(_stop("message_before", False), _stop("parent", True)),
-        F.lit(1).cast("long"),
+    later = siblings.where("message_before IS NOT NULL").select(
+        _stop("message", True), _stop("message_before", False), F.lit(None), F.lit(1).cast("long")
     )
-    replied = tree.where("parent IS NOT NULL").groupBy("parent").agg(F.max("message"))
-    leaving = tree.join(replied.toDF("message", "last_reply"), "message", "left").select(
-        _stop("message", False),
-        F.coalesce(_stop("last_reply", False), _stop("message", True)),
-        F.lit(0),
+    nested = replies.selectExpr("message AS parent", "message AS outer_reply")
+    eldest = siblings.where("message_before IS NULL").join(nested, "parent", "left")
+    opener = F.when(F.isnull("outer_reply"), F.col("parent"))
+    first = eldest.select(_stop("message", True), _stop("outer_reply", True), opener, F.lit(1))
+
+    youngest = replies.groupBy("parent").agg(F.max("message")).toDF("message", "last_reply")
+    inside = F.coalesce(_stop("last_reply", False), _stop("message", True))
+    leaving = replies.join(youngest, "message", "left").select(
+        _stop("message", False), inside, F.lit(None), F.lit(0)
     )
-    return entering.union(leaving).toDF("stop", "back", "entered")
+    return first.union(later).union(leaving).toDF("stop", "back", "opener", "entered")
 
 
 def _stop(message: str, entering: bool) -> Column:
@@ -57,16 +83,17 @@ def _doubled(stops: DataFrame) -> DataFrame:
     """Let every stop point twice as far back.
 
     A stop that has reached the start, and that none points to, will not be needed again. It is
-    `retired`, so later rounds carry only the long conversations.
+    `retired`, so later joins carry only the long threads.
     """
-    asking = stops.where("back IS NOT NULL").toDF("asker", "stop", "since")
+    asking = stops.where("back IS NOT NULL").drop("opener").toDF("asker", "stop", "since")
     met = stops.join(asking, "stop", "left")
     advanced = F.struct(
         F.col("asker").alias("stop"),
         "back",
+        "opener",
         (F.col("entered") + F.col("since")).alias("entered"),
         F.lit(False).alias("retired"),
     )
-    finished = F.struct("stop", "back", "entered", F.isnull("asker").alias("retired"))
+    finished = F.struct(*stops.columns, F.isnull("asker").alias("retired"))
     both = F.array(F.when(F.isnotnull("asker"), advanced), F.when(F.isnull("back"), finished))
     return met.select(F.inline(both)).where("stop IS NOT NULL")
