@@ -33,7 +33,7 @@ _FRAME_WORDS = set("content layout main page".split())
 # Class names such as `has-sidebar` or `tag-cookies` describe an element without naming its part.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# A reference far beyond Unicode, which the parser would try to convert to a number.
+# A character code far beyond Unicode, which the parser would try to convert to a number.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
