@@ -12,12 +12,14 @@ from pyspark.sql.types import StringType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from gavel.llm.agenda import MergeAgenda
-from gavel.llm.texts import MEGABYTE, map_texts, spans
+from gavel.llm.texts import map_texts, spans
 from gavel.llm.word_cache import Encoded, WordCache
 from gavel.sources.files import read_bytes
 from gavel.sources.shipping import ship_library
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+# Merging a word again is cheap, so only the frequent ones are worth a worker's memory.
+_CACHED_WORDS = 2**17
 
 
 class PieceCodec:
@@ -38,7 +40,7 @@ class PieceCodec:
         if any(" " in piece.lstrip(" ") for piece in ids):
             raise ValueError("The model has pieces that span words")
         self._agenda = MergeAgenda(ids, [library.get_score(number) for number in numbers])
-        self._words = WordCache(self._encode_words, len(numbers))
+        self._words = WordCache(self._encode_words, len(numbers), _CACHED_WORDS)
 
     def encode(self, texts: pa.Array, verify: bool = True) -> pa.ListArray:
         """Each text's ids. With `verify`, ids that differ from the library's raise an error."""
@@ -100,7 +102,7 @@ def map_pieces(
         codec = _worker_codec(model.value)
         return derive(codec.encode(texts, verify), codec)
 
-    derived = map_texts(docs, [id_column], text_column, compute, columns, 2 * MEGABYTE)
+    derived = map_texts(docs, [id_column], text_column, compute, columns)
     return derived.toDF("doc_id", *derived.columns[1:])
 
 

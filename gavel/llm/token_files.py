@@ -36,6 +36,7 @@ from gavel.session import shuffle_partitions
 from gavel.sources.files import qualified, read_bytes, read_json, write_json
 from gavel.sources.shipping import ship_library
 
+_CACHED_WORDS = 2**20
 _WORDS_PER_TEXT = 64
 _TEXTS_PER_CALL = 16
 _IDS_PER_READ = 2**21
@@ -53,7 +54,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         described, size = json.loads(definition), self._tokenizer.get_vocab_size()
-        words = WordCache(self._encode_words, size)
+        words = WordCache(self._encode_words, size, _CACHED_WORDS)
         self.dtype = words.dtype
         self.encode = words.encode if _stops_at_words(described) else self._encode_whole
         # A byte-level token has one character per byte; an added one is written as plain text.

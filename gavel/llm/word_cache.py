@@ -11,7 +11,6 @@ from gavel.llm.texts import byte_slices, raw_bytes
 # Token ids of several texts in a row, and the offsets that bound each text's.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-_MAX_WORDS = 2**20
 _MAX_WORD_BYTES = 48
 
 
@@ -29,14 +28,16 @@ def word_starts(content: np.ndarray) -> np.ndarray:
 
 
 class WordCache:
-    """Encodes texts word by word, and remembers the ids of up to `_MAX_WORDS` short words.
+    """Encodes texts word by word, and remembers the ids of up to `capacity` short words.
 
     `encode_words` gets an array of distinct words.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], Encoded], vocabulary_size: int) -> None:
+    def __init__(
+        self, encode_words: Callable[[pa.Array], Encoded], vocabulary_size: int, capacity: int
+    ) -> None:
         self.dtype = np.dtype("<u2" if vocabulary_size <= 2**16 else "<u4")
-        self._encode_words = encode_words
+        self._encode_words, self._capacity = encode_words, capacity
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Encoded:
@@ -62,5 +63,5 @@ class WordCache:
             # Frequent words come early, so those that find the cache full are rare ones.
             pairs = zip(words[new], packed[new], strict=True)
             short = (pair for pair in pairs if len(pair[0]) <= _MAX_WORD_BYTES)
-            self._known.update(itertools.islice(short, _MAX_WORDS - len(self._known)))
+            self._known.update(itertools.islice(short, self._capacity - len(self._known)))
         return pa.array(packed, pa.large_binary())

@@ -75,7 +75,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(encoder, batch):
 
 
 def test_a_full_word_cache_changes_nothing(monkeypatch):
-    monkeypatch.setattr("gavel.llm.word_cache._MAX_WORDS", 3)
+    monkeypatch.setattr("gavel.llm.token_files._CACHED_WORDS", 3)
     encoder, text = TextEncoder(BYTE_PATH.read_bytes()), prose(0, 50)
     for _ in range(2):
         assert encoder.encode(pa.array([text]))[0].tolist() == byte_ids(text)
