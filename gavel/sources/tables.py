@@ -1,8 +1,10 @@
 """Parquet and CSV tables. A table called `name` lives at `<folder>/<name>.parquet`."""
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -108,6 +110,18 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """`write_table` for several tables side by side, so that small ones do not wait in line."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        started = {
+            name: pool.submit(
+                inheritable_thread_target(rows.sparkSession)(write_table), rows, folder, name
+            )
+            for name, rows in tables.items()
+        }
+    return {name: write.result() for name, write in started.items()}
+
+
 def write_csv(rows: DataFrame, folder: str, name: str, order: Sequence[str]) -> DataFrame:
     """Replace a small report by one sorted CSV file with a header, and return its content."""
     path = f"{folder}/{name}.csv"
