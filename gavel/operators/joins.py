@@ -141,13 +141,21 @@ def maybe_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     Before a join it spares most wide rows the shuffle. The keys set bits in a filter of at most
     `_FILTER_WORDS` words, which is broadcast; each million keys let 1.5% of other rows through.
     """
+    return split_by_keys(rows, keys, on)[0]
+
+
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `maybe_among`, and all others. Rows with one key, or a null, stay together."""
     hashed = _key_hash(rows, on)
     word = F.pmod(hashed, F.lit(_FILTER_WORDS))
     place = F.shiftrightunsigned(hashed, 58).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    words = F.broadcast(words)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
 
 
 def key_ranges(rows: DataFrame, *columns: str) -> Column:

@@ -14,7 +14,7 @@ from gavel.features.bidders import Direction, with_bidder_stats
 from gavel.features.bids import bid_features, complete_bids, numbered_bids, time_index
 from gavel.features.dataset import FEATURE_TABLE_COLUMNS, build_features, with_steps
 from gavel.features.queries import bid_time_index, user_stats_trailing
-from gavel.operators.joins import SALT, Salts, lookup_join, maybe_among
+from gavel.operators.joins import SALT, Salts, lookup_join, maybe_among, split_by_keys
 from gavel.operators.sketches import frequent_values
 from gavel.plans.queries import prepare_dataset_trailing
 from gavel.quality.queries import auction_completeness
@@ -140,6 +140,14 @@ def test_the_key_filter_keeps_every_match_and_few_others(spark, monkeypatch):
     assert passed >= set(range(0, 10_000, 100)) and len(passed) < 500
 
 
+def test_a_split_by_keys_loses_no_row_and_parts_no_key(spark):
+    rows = spark.range(3000).selectExpr("id", "nullif(id % 100, 0) AS key")
+    sides = [side.collect() for side in split_by_keys(rows, rows.where("id < 3"), ["key"])]
+    among, others = ({row.key for row in side} for side in sides)
+    assert sorted(row.id for side in sides for row in side) == list(range(3000))
+    assert {None, 1, 2} <= among and not among & others and len(others) > 90
+
+
 def test_salting_leaves_the_strengths_as_they_are(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr("gavel.operators.joins._ROWS_PER_SALT", 5)
     with written_plans() as plans:
