@@ -3,14 +3,14 @@
 Lines that start with `>` are quotations, one level deeper for each `>`. Quoted passages are
 normalised, hashed and joined to the message of the conversation that first wrote them. That shows
 which message answers which, so the quotations can go and the replies be put in order. Everything
-is a built-in operator, and no step gathers a whole conversation.
+is a built-in operator, and no step gathers more than a bounded part of a conversation.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.llm.reply_order import reply_positions
-from gavel.operators.joins import lookup_join
+from gavel.llm.reply_order import reply_order, reply_places, reply_positions
+from gavel.operators.joins import lookup_join, split_by_keys
 from gavel.sources.scratch import Scratch
 
 # The ChatML form of a message, for its role and its text.
@@ -20,14 +20,19 @@ _QUOTE_MARKS = r"^[ \t]*>[ \t>]*"
 _QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
 _ATTRIBUTION_LINE = r"(?md)^.*\b(?:wrote|writes):[ \t\r]*\n(?=\s*>)"
 
+_PART = ["conv_id", "part"]
 
-def thread_messages(messages: DataFrame) -> DataFrame:
+
+def thread_messages(messages: DataFrame, part_size: int = 256) -> DataFrame:
     """Each message without its quotations, with its place in the conversation's reply order.
 
     `messages` has `conv_id`, `turn`, `role` and `text`. The result adds `position`, from 0, and
     `reply_to`, the turn that the message answers. A reply follows the message that it answers and
     the earlier replies to that. A message that answers none keeps its place by turn.
 
+    Every `part_size` positions form a `part`. The result is partitioned by conversation and part,
+    and the texts of a conversation with one part are shuffled only for that.
+
     A message answers the earlier one from which most of its outermost quotation comes; a tie goes
     to the later one. Deeper levels tell in the same way what the quoted message answered, which
     serves where that one quotes nothing itself. A quotation without an original is only removed.
@@ -39,34 +44,41 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     """
     spark, text = messages.sparkSession, F.coalesce("text", F.lit(""))
     key = F.struct("conv_id", "turn", F.xxhash64("role", text).alias("hash"))
-    messages = messages.select(key.alias("message"), "role", text.alias("text"))
+    messages = messages.select("conv_id", key.alias("message"), "role", text.alias("text"))
+    lasting = Scratch(spark, "threads")
+    crowded = lasting.keep(messages.groupBy("conv_id").count().where(F.col("count") > part_size))
     with Scratch(spark, "quotations") as scratch:
         replies = scratch.keep(_parents(_quoted_messages(messages, scratch)))
-        places = reply_positions(messages.select("message").distinct(), replies, scratch)
-        places = Scratch(spark, "threads").keep(places)
-    unquoted = F.regexp_replace(F.regexp_replace("text", _ATTRIBUTION_LINE, ""), _QUOTED_LINE, "")
-    own_text = F.when(_quotes(), F.btrim(unquoted, F.lit("\r\n"))).otherwise(F.col("text"))
-    return (
-        messages.withColumn("text", own_text)
-        .dropDuplicates(["message"])
-        .join(places, "message")
-        .selectExpr(
-            "message.conv_id", "position", "message.turn", "parent.turn AS reply_to", "role", "text"
-        )
+        places = lasting.keep(reply_places(replies, scratch).select("message.conv_id", "*"))
+        texts = messages.withColumn("text", _own_text())
+        rows = texts.unionByName(places, allowMissingColumns=True)
+        long, short = split_by_keys(rows, crowded, ["conv_id"])
+        long = _one_row_each(long, "message")
+        positions = reply_positions(long, scratch)
+        parts = lasting.keep(positions.selectExpr("message", f"position div {part_size} AS part"))
+    parted = long.join(parts, "message").unionByName(short.withColumn("part", F.lit(0)))
+    within = F.row_number().over(Window.partitionBy(*_PART).orderBy(*reply_order())) - 1
+    return _one_row_each(parted.repartition(*_PART), *_PART, "message").select(
+        *_PART,
+        (F.col("part") * part_size + within).alias("position"),
+        "message.turn",
+        F.col("place.parent.turn").alias("reply_to"),
+        "role",
+        "text",
     )
 
 
-def format_chats(threaded: DataFrame, template: str = CHATML, part_size: int = 256) -> DataFrame:
+def format_chats(threaded: DataFrame, template: str = CHATML) -> DataFrame:
     """Transcripts of `thread_messages`: `conv_id`, `part`, `turns`, `reply_to` and `text`.
 
-    A conversation of more than `part_size` messages continues in further parts, so that no row is
-    unbounded and no message is lost. `turns` and `reply_to` list the part's messages in order. A
-    null role is written as `unknown`.
+    A long conversation continues in further parts, so that no row is unbounded and no message is
+    lost. `turns` and `reply_to` list the part's messages in order. A null role is written as
+    `unknown`.
     """
     written = F.format_string(template, F.coalesce("role", F.lit("unknown")), "text")
     message = F.struct("position", "turn", "reply_to", written.alias("text"))
     return (
-        threaded.groupBy("conv_id", F.expr(f"position div {part_size}").alias("part"))
+        threaded.groupBy(*_PART)
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
         .select(
             "conv_id",
@@ -116,6 +128,17 @@ def _quotes() -> Column:
     return F.col("text").contains(">") & F.col("text").rlike(_QUOTED_LINE)
 
 
+def _own_text() -> Column:
+    unquoted = F.regexp_replace(F.regexp_replace("text", _ATTRIBUTION_LINE, ""), _QUOTED_LINE, "")
+    return F.when(_quotes(), F.btrim(unquoted, F.lit("\r\n"))).otherwise(F.col("text"))
+
+
+def _one_row_each(rows: DataFrame, *keys: str) -> DataFrame:
+    """Merge a message's text, its repeats and its place. Unlike a join, this keeps partitions."""
+    others = (name for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(F.first(name, True).alias(name) for name in others))
+
+
 def _quoted_messages(messages: DataFrame, scratch: Scratch) -> DataFrame:
     """For each `message` and `depth`, the `original` that most of the quoted text comes from."""
     quoted = scratch.keep(passages(messages.where(_quotes())).where("depth > 0"))

@@ -15,39 +15,40 @@ from gavel.operators.ordered import accumulate_by_key
 from gavel.sources.scratch import Scratch
 
 
-def reply_positions(messages: DataFrame, replies: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each distinct `message` with its `parent` and its `position`, from 0, in its conversation.
+def reply_places(replies: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `place` of each `message` to which the stored table `replies` gives a `parent`.
 
-    `message` is a struct of `conv_id`, `turn` and `hash`. The stored table `replies` gives some of
-    them a `parent`, an earlier message of the same conversation. A message comes before its
-    replies, and they before its next sibling.
+    A message is a struct of `conv_id`, `turn` and `hash`, and its parent is an earlier one of the
+    same conversation. A place holds the `opener` of the thread, how many replies are `entered` up
+    to this one, and the `parent`.
     """
-    placed = replies.join(_thread_places(replies, scratch), "message")
-    threaded = messages.join(placed, "message", "left")
-    opener = F.coalesce("opener", "message")
-    ordered = threaded.select(
-        "message",
-        "parent",
-        F.to_json(F.struct("message.conv_id")).alias("conversation"),
-        opener["turn"].alias("turn"),
-        opener["hash"].alias("hash"),
-        F.zeroifnull("entered").alias("entered"),
-        F.lit(1).alias("messages"),
-    )
-    order = ["turn", "hash", "entered"]
-    counted = accumulate_by_key(scratch.keep(ordered), ["conversation"], order, sums=["messages"])
-    return counted.selectExpr("message", "parent", "messages_before AS position")
-
-
-def _thread_places(replies: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each reply: the `opener` of its thread, and how many replies are `entered` up to it."""
     stops, counted = scratch.keep(_tour(replies)), []
     while not stops.where("back IS NOT NULL").isEmpty():
         doubled = scratch.keep(_doubled(stops))
         counted.append(doubled.where("retired").drop("retired"))
         stops = doubled.where("NOT retired").drop("retired")
     entries = reduce(DataFrame.union, counted, stops).where("stop.entering")
-    return entries.select("stop.message", "opener", "entered")
+    placed = replies.join(entries.withColumn("message", F.col("stop.message")), "message")
+    return placed.select("message", F.struct("opener", "entered", "parent").alias("place"))
+
+
+def reply_order() -> list[Column]:
+    """Sort keys that put a `message` before its replies, and those before its next sibling.
+
+    A message that answers nothing has a null `place`.
+    """
+    opener = F.coalesce("place.opener", "message")
+    return [opener["turn"], opener["hash"], F.zeroifnull("place.entered")]
+
+
+def reply_positions(placed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `position`, from 0, of each distinct `message` in a conversation of any length."""
+    order = ["turn", "hash", "entered"]
+    conversation = F.to_json(F.struct("message.conv_id"))
+    ordered = placed.select("message", conversation, *reply_order(), F.lit(1))
+    ordered = scratch.keep(ordered.toDF("message", "conversation", *order, "messages"))
+    counted = accumulate_by_key(ordered, ["conversation"], order, sums=["messages"])
+    return counted.selectExpr("message", "messages_before AS position")
 
 
 def _tour(replies: DataFrame) -> DataFrame:

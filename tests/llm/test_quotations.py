@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from gavel.llm.queries import chat_transcripts
 from gavel.llm.quotations import format_chats, thread_messages
 from gavel.sources.tables import small_frame
@@ -19,7 +21,8 @@ def quoting(text: str) -> str:
     return "".join(f"> {line}\n" for line in text.split("\n"))
 
 
-def test_random_reply_trees_come_back_in_depth_first_order(spark):
+@pytest.mark.parametrize("part_size", [7, 256])
+def test_random_reply_trees_come_back_in_depth_first_order(spark, part_size):
     draw, rows, expected = random.Random(0), [], []
     for conv_id, size in enumerate([1, 2, 7, 40]):
         parents = [draw.choice([None, *range(turn)]) for turn in range(size)]
@@ -33,14 +36,30 @@ def test_random_reply_trees_come_back_in_depth_first_order(spark):
             for turn in (turn for turn, above in enumerate(parents) if above == parent):
                 yield from (turn, *visit(turn))
 
-        order = enumerate(visit(None))
-        expected += [(conv_id, n, turn, parents[turn], "user", own[turn]) for n, turn in order]
+        expected += [
+            (conv_id, n // part_size, n, turn, parents[turn], "user", own[turn])
+            for n, turn in enumerate(visit(None))
+        ]
     with written_plans() as plans:
-        assert unordered(thread_messages(messages(spark, rows))) == unordered(expected)
+        assert unordered(thread_messages(messages(spark, rows), part_size)) == unordered(expected)
     assert not any(step in plan for plan in plans for step in ("Python", "Pandas", "InArrow"))
 
 
-def test_awkward_quotations_and_odd_rows(spark):
+@pytest.mark.parametrize(
+    "part_size, transcripts",
+    [
+        (256, [(2, 0, [0, 1, 2], [None, None, 1], "a: one;b: two;c: ;")]),
+        (
+            2,
+            [
+                (2, 0, [0, 1], [None, None], "a: one;b: two;"),
+                (2, 1, [2], [1], "c: ;"),
+                (None, 1, [7], [None], "unknown: ;"),
+            ],
+        ),
+    ],
+)
+def test_awkward_quotations_and_odd_rows(spark, part_size, transcripts):
     long = "\n".join(prose(n, 10) for n in range(5000))
     rows = [
         (1, 0, "a", "Is the kite\nstill for sale?"),
@@ -59,8 +78,8 @@ def test_awkward_quotations_and_odd_rows(spark):
         (3, 0, "a", "same turn"),
         (3, 0, "b", "same turn"),
     ]
-    threaded = thread_messages(messages(spark, rows))
-    assert unordered(threaded.drop("role")) == unordered(
+    threaded = thread_messages(messages(spark, rows), part_size)
+    assert unordered(threaded.drop("part", "role")) == unordered(
         [
             (1, 0, 0, None, "Is the kite\nstill for sale?"),
             (1, 1, 2, 0, "It is."),
@@ -78,12 +97,13 @@ def test_awkward_quotations_and_odd_rows(spark):
             (3, 1, 0, None, "same turn"),
         ]
     )
-    parts = format_chats(threaded, "%s: %s;", part_size=2).where("conv_id = 2 OR conv_id IS NULL")
-    assert unordered(parts.where("conv_id = 2 OR part = 1")) == [
-        (2, 0, [0, 1], [None, None], "a: one;b: two;"),
-        (2, 1, [2], [1], "c: ;"),
-        (None, 1, [7], [None], "unknown: ;"),
-    ]
+    parts = format_chats(threaded, "%s: %s;").where("conv_id = 2 OR conv_id IS NULL")
+    assert unordered(parts.where("conv_id = 2 OR part = 1")) == transcripts
+
+
+def test_one_shuffle_serves_merging_numbering_and_formatting(spark, tiny_dir):
+    plan = chat_transcripts(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("Union")[0].count("Exchange") == 1
 
 
 def test_an_empty_table_gives_no_transcripts(spark):
