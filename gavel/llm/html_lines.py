@@ -12,6 +12,7 @@ _BLOCKS = _REGIONS | set(
     "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 head "
     "html li menu ol p pre section summary table tbody tfoot th thead tr ul".split()
 )
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Elements without an end tag, and those whose end tag may be left out before the next of its kind.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SELF_ENDING = set("dd dt li td th tr".split())
@@ -21,17 +22,29 @@ _UNSEEN = set(
     "title video".split()
 )
 # Elements, and words in a class, id or role, that mark what surrounds an article.
+_NAMING = ("class", "id", "role")
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright disqus footer header "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies share sidebar social sponsor sponsored subscribe".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices "
+    "pagination popup promo related replies reply share sidebar social sponsor sponsored "
+    "subscribe".split()
+)
+# Captions by which a box tells its readers that it is an advert, comments or further links.
+_FURNITURE_CAPTION = re.compile(
+    r"[\W\d]*(?:advertisement|sponsored(?: content| links)?|(?:reader )?comments"
+    r"|leave a (?:comment|reply)|read more|related (?:articles|posts|stories)|share this)[\W\d]*",
+    re.IGNORECASE,
 )
 # A name with one of these, such as `content-sidebar-wrap`, may belong to the frame of the page.
 _FRAME_WORDS = set("content layout main page".split())
-# Class names such as `has-sidebar` or `tag-cookies` describe an element without naming its part.
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# A name with one of these, such as `entry-header`, belongs to the article and not to the site.
+_ARTICLE_WORDS = set("article entry post story".split())
+# Class names such as `has-sidebar` or `comments-open` describe an element without naming its part.
+_DESCRIPTIVE_NAME = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S*|(?<!\S)comments?[-_](?:open|closed|enabled|disabled)"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A character code far beyond Unicode, which the parser would try to convert to a number.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -47,9 +60,13 @@ class Element:
     unseen: bool = False
     furniture: bool = False
     may_frame: bool = False
+    is_header: bool = False
+    of_article: bool = False
     in_link: bool = False
     block_depth: int = 0
+    first_line: int = 0
     chars: int = 0
+    holds_heading: bool = False
     holds_headline: bool = False
     holds_content: bool = False
     region: "Element | None" = None
@@ -73,21 +90,53 @@ def visible_lines(html: str) -> list[Line]:
     for element in reversed(elements):
         element.holds_content |= element.tag == "article" and element.holds_headline
         element.parent.chars += element.chars
+        element.parent.holds_heading |= element.holds_heading
         element.parent.holds_headline |= element.holds_headline
         element.parent.holds_content |= element.holds_content
     root.region = root
     for element in elements:
         outer = element.parent.region
-        in_article = outer.tag == "article"
-        # A form around the whole page, or a menu that was never closed, is no furniture.
-        is_most = 2 * element.chars > root.chars and (element.holds_headline or element.may_frame)
-        wraps_page = is_most or element.holds_content or (element.holds_headline and in_article)
-        element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
-        divides = element.tag == "article" or (element.tag in _REGIONS and not in_article)
+        divides = element.tag == "article" or (element.tag in _REGIONS and outer.tag != "article")
         element.region = element if divides else outer
+    for number, line in enumerate(parser.lines):
+        if not line.element.holds_headline and _FURNITURE_CAPTION.fullmatch(line.text):
+            _mark_captioned(line, number)
+    told = {line.element.region for line in parser.lines if line.element.tag == "p"}
+    for element in elements:
+        outer = element.parent.region
+        # Articles within one that has paragraphs of its own are the comments on it.
+        marked = element.furniture or (element.tag == outer.tag == "article" and outer in told)
+        element.furniture = element.parent.furniture or (marked and not _is_content(element, root))
     return [line for line in parser.lines if not line.element.furniture]
 
 
+def _mark_captioned(caption: Line, number: int) -> None:
+    """Mark line `number` as furniture, and the smallest box with more in it, if it opens that."""
+    box = caption.element
+    while box.parent and box.chars == len(caption.text):
+        box.furniture, box = True, box.parent
+    # An empty slot for an advert may stand at the top of the article's own box.
+    has_title = box.holds_headline or (box.holds_heading and not caption.element.holds_heading)
+    if box.first_line == number and box.tag in ("div", "section"):
+        box.furniture |= not (has_title or box.of_article)
+
+
+def _is_content(element: Element, root: Element) -> bool:
+    """Whether an element that is marked as furniture holds the article, or its headline.
+
+    Such are a form around the whole page, a menu that was never closed, and an article's header.
+    """
+    outer = element.parent.region.tag
+    is_most = 2 * element.chars > root.chars and (element.holds_headline or element.may_frame)
+    heads_article = element.is_header and (element.of_article or outer in ("article", "main"))
+    return (
+        is_most
+        or element.holds_content
+        or (element.holds_headline and outer == "article")
+        or (element.holds_heading and heads_article)
+    )
+
+
 class _Parser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -110,8 +159,10 @@ class _Parser(HTMLParser):
             if block in ("p", "head") or (block == tag and tag in _SELF_ENDING):
                 self.handle_endtag(block)
         parent, named = self._stack[-1], {name: value or "" for name, value in attrs}
-        words = set() if tag in ("html", "body") else _name_words(named)
-        furniture = tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
+        in_code = self._depths["pre"] or self._depths["code"]
+        words = set() if in_code or tag in ("html", "body") else _name_words(tag, named)
+        marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+        furniture = bool(marks or _FURNITURE_CAPTION.fullmatch(named.get("aria-label", "")))
         hidden = "hidden" in named or bool(_HIDING_STYLE.search(named.get("style", "")))
         element = Element(
             tag,
@@ -120,8 +171,12 @@ class _Parser(HTMLParser):
             unseen=parent.unseen or tag in _UNSEEN or hidden or (furniture and not is_block),
             furniture=furniture,
             may_frame=bool(words & _FRAME_WORDS) and words & _FURNITURE_WORDS == {"sidebar"},
+            is_header=marks == {"header"},
+            of_article=bool(words & _ARTICLE_WORDS),
             in_link=parent.in_link or (tag == "a" and "href" in named),
             block_depth=len(self._stack) if is_block else parent.block_depth,
+            first_line=len(self.lines),
+            holds_heading=tag in HEADINGS,
             holds_headline=tag == "h1",
             holds_content=tag == "main",
         )
@@ -154,7 +209,9 @@ class _Parser(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """A heading's id only repeats its text, and `header` is just another word for a heading."""
+    sources, idle = (("class", "role"), {"header"}) if tag in HEADINGS else (_NAMING, set())
+    names = " ".join(attributes[name] for name in sources if name in attributes)
     words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE_NAME.sub("", names)) if names else ()
-    return {word.lower() for word in words}
+    return {word.lower() for word in words} - idle

@@ -11,10 +11,10 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gavel.llm.html_lines import Element, Line, visible_lines
+from gavel.llm.html_lines import HEADINGS, Element, Line, visible_lines
 from gavel.llm.texts import map_texts
 
-_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
+_PROSE = HEADINGS | {"p", "blockquote", "pre"}
 # A stretch is slight beside one that is this many times as heavy.
 _OUTWEIGHS = 4
 

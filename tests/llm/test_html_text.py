@@ -44,6 +44,22 @@ LAYOUTS = {
         <button>{n}</button></form>""",
     "never closed": """<head><body><nav>{links}<article><h1>{0}</h1><p><b>{1}<br><p>{2}</b><p>{3}
         </i></div><p>{4}""",
+    "a post's own header": """<div class="site-header"><h2>Site</h2></div><div class="post">
+        <div class="post-header"><h1>{0}</h1></div><div><p>{1}<p>{2}<p>{3}<p>{4}</div></div>""",
+    "a header in main": """<main><header><h1>{0}</h1></header><p>{1}<p>{2}<p>{3}<p>{4}</main>""",
+    "open for comments": """<article class="post comments-open"><header><h2>{0}</h2></header>
+        <p>{1}<p>{2}<p>{3}<p>{4}</article>""",
+    "names that only look like furniture": """<article><h1>{0}</h1><p>{1}<h2 id="related-work">{2}
+        </h2><pre><span class="comment">{3}</span></pre><h2 class="part-header">{4}</h2>""",
+    "comments as inner articles": """<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</p>
+        <article><p>{n} {n} {n}</article><article><p>{n} {n} {n}</article></article>""",
+    "told in inner articles": """<article><h1>{0}</h1><article><p>{1}<p>{2}</article>
+        <article><p>{3}<p>{4}</article></article>""",
+    "captioned boxes": """<article><h1>{0}</h1><p>{1}<div><span>- Advertisement -</span><p>{n}</div>
+        <p>{2}<div aria-label="Sponsored">{n}</div><p>{3}<ins class="adsbygoogle">{n}</ins><p>{4}
+        <h3>Read more</h3><ul><li>{links}</ul><section><h3>Comments (2)</h3><p>{n}<p>{n}""",
+    "under an empty advert slot": """<div><div>Advertisement</div><h2>{0}</h2><p>{1}<p>{2}<p>{3}
+        <p>{4}</div>""",
 }
 
 
