@@ -56,6 +56,9 @@ class ExactDedup:
 
     Files may be added to `source` but not changed, since locators point into them. After a stop,
     the unfinished batch is replayed. `digest` may be any hash: a weaker one costs time only.
+
+    A batch takes all files that are waiting, or about `batch_bytes` of them. Each batch reads the
+    files of its hits' anchors again, so a backlog costs least as one batch.
     """
 
     def __init__(
@@ -66,7 +69,7 @@ class ExactDedup:
         work_dir: str,
         id_column: str = "doc_id",
         text_column: str = "text",
-        batch_bytes: int = 2**38,
+        batch_bytes: int | None = None,
         digest: Callable[[Column], Column] = sha256,
     ) -> None:
         self._spark, self._source, self._schema, self._work_dir = spark, source, schema, work_dir
@@ -82,9 +85,8 @@ class ExactDedup:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, such as `1 hour`; without one, stop when caught up."""
-        files = stream_parquet(
-            self._spark, self._source, self._schema, maxBytesPerTrigger=self._batch_bytes
-        )
+        pace = {"maxBytesPerTrigger": self._batch_bytes} if self._batch_bytes else {}
+        files = stream_parquet(self._spark, self._source, self._schema, **pace)
         arrivals = files.select(
             self._digest(self._text).alias("digest"), self._id, *_locator_of(files)
         )

@@ -64,6 +64,18 @@ def test_state_outlives_a_stop_and_only_equal_texts_count(spark, tmp_path, monke
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+@pytest.mark.parametrize("batch_bytes, batches", [(None, 1), (1, 2)])
+def test_a_backlog_is_one_batch_unless_it_is_paced(spark, tmp_path, batch_bytes, batches):
+    rows, source = [(1, "a"), (2, "A")], str(tmp_path / "documents")
+    for row in rows:
+        documents(spark, [row]).coalesce(1).write.mode("append").parquet(source)
+    schema = documents(spark, []).schema
+    stream = ExactDedup(spark, source, schema, str(tmp_path), batch_bytes=batch_bytes).catch_up()
+    decided = stream.decisions().select("doc_id", "keep_id", "group_size", "kept")
+    assert unordered(decided) == unordered(grouped(rows))
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == batches
+
+
 def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     rows = [(1, "a"), (1, "a"), (None, "A"), (None, "b"), (None, "b"), (2, None), (3, "")]
     kept = drop_exact_copies(documents(spark, rows))
