@@ -8,6 +8,7 @@ The benchmark is indexed in blocks of bounded size. Each block is broadcast and
 scanned against it, so no document is ever shuffled and no frequent passage can make a hot key.
 """
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ _SIZE_RATIO = 1.6
 _MAX_WINDOW_WORDS = 48
 _SAMPLINGS_PER_WALK = 4
 _MAX_WALKS = 500
+# Items that share a template, or repeat a word, fill a few buckets. Those are unfolded in lots.
+_COLLISIONS_PER_LOT = 2**18
 _TRIALS = 1000
 _TRIAL_WORDS = 4 * _MAX_WINDOW_WORDS
 
@@ -150,12 +153,17 @@ class _Table:
         self._taken = np.zeros(2 ** (32 - self._shift), bool)
         self._taken[self._keys >> self._shift] = True
 
-    def collisions(self, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Two rows: places of the searched text, and the places of items that share their keys."""
+    def buckets(self, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Three rows: the `places` whose keys an item has, and their buckets' starts and sizes."""
         likely = np.flatnonzero(self._taken.take(keys >> self._shift, mode="clip"))
         first = np.searchsorted(self._keys, keys[likely], "left")
         counts = np.searchsorted(self._keys, keys[likely], "right") - first
-        return np.stack([np.repeat(places[likely], counts), self._places[spans(first, counts)]])
+        return np.stack([places[likely], first, counts], dtype=np.int32)[:, counts > 0]
+
+    def collisions(self, buckets: np.ndarray, lot: tuple[int, int]) -> np.ndarray:
+        """Two rows: the places in a range of the text, and the places of items with their keys."""
+        places, first, counts = buckets[:, slice(*np.searchsorted(buckets[0], lot))]
+        return np.stack([np.repeat(places, counts), self._places[spans(first, counts)]])
 
 
 class ItemIndex:
@@ -179,9 +187,13 @@ class ItemIndex:
         split, bounds = split_words(texts)
         words = pc.index_in(split, self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for row, item, start in self._candidates(words, bounds, self.walks).tolist():
-            if match := self._verify(item, words[bounds[row] : bounds[row + 1]], start):
-                best[row, item] = min(match, best.get((row, item), match))
+        for candidates in self._candidates(words, bounds, self.walks):
+            for row, item, start in zip(*candidates.tolist()):
+                # Nothing that starts after an exact match can be better.
+                if (row, item) in best and best[row, item] <= (0, start):
+                    continue
+                if match := self._verify(item, words[bounds[row] : bounds[row + 1]], start):
+                    best[row, item] = min(match, best.get((row, item), match))
         return np.array([pair + match for pair, match in best.items()], np.int64).reshape(-1, 4)
 
     def _verify(self, item: int, text: np.ndarray, start: int) -> tuple[int, int] | None:
@@ -200,18 +212,25 @@ class ItemIndex:
 
     def _candidates(
         self, words: np.ndarray, bounds: np.ndarray, walks: Sequence[tuple[Walk, list[_Table]]]
-    ) -> np.ndarray:
-        """Distinct rows of a text's number, an item's number and where the item would start."""
-        codes, collisions = self._codes[words], [np.empty((2, 0), np.int64)]
+    ) -> Iterator[np.ndarray]:
+        """Lots of three rows: a text's number, an item's number and where the item would start."""
+        codes, met, load = self._codes[words], [], np.zeros(len(words), np.int64)
         for walk, tables in walks:
             keyed = walk.keys_of_all_windows(codes, [table.sampled for table in tables])
-            collisions += [table.collisions(*keys) for table, keys in zip(tables, keyed)]
-        places = np.hstack(collisions)
-        in_text, in_items = places[:, places[0] < len(words)]
-        row = np.searchsorted(bounds, in_text, "right") - 1
-        item = np.searchsorted(self._bounds, in_items, "right") - 1
-        start = in_text - bounds[row] - (in_items - self._bounds[item])
-        return np.unique(np.column_stack([row, item, start]), axis=0)
+            for table, (keys, places) in zip(tables, keyed):
+                inside = np.searchsorted(places, len(words))
+                buckets = table.buckets(keys[:inside], places[:inside])
+                np.add.at(load, buckets[0], buckets[2])
+                met.append((table, buckets))
+        busy = np.flatnonzero(load)
+        _, firsts = np.unique(np.cumsum(load[busy]) // _COLLISIONS_PER_LOT, return_index=True)
+        for lot in itertools.pairwise([*busy[firsts], len(words)]):
+            in_text, in_items = np.hstack([table.collisions(found, lot) for table, found in met])
+            row = np.searchsorted(bounds, in_text, "right") - 1
+            item = np.searchsorted(self._bounds, in_items, "right") - 1
+            start = in_text - bounds[row] - (in_items - self._bounds[item])
+            ordered = np.stack([row, item, start])[:, np.lexsort([start, item, row])]
+            yield ordered[:, np.diff(ordered, prepend=-1).any(axis=0)]
 
     def _reach_recall(self, window: int, members: np.ndarray, random: np.random.Generator) -> None:
         """Add tables for one size of items until few enough of their edited copies are missed."""
@@ -228,8 +247,8 @@ class ItemIndex:
             walk, tables = self.walks[number]
             added = self._tables(walk, window, members, random)
             tables += added
-            row, item, _ = self._candidates(words, bounds, [(walk, added)]).T
-            missed[row[tried[row] == item]] = False
+            for row, item, _ in self._candidates(words, bounds, [(walk, added)]):
+                missed[row[tried[row] == item]] = False
             if missed.sum() <= tolerated:
                 return
         raise ValueError(f"{_MAX_WALKS} walks do not reach the recall; allow fewer edits")

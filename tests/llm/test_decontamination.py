@@ -1,6 +1,7 @@
 """Benchmark leaks against a plain edit-distance search."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,26 @@ def test_copies_at_the_edit_limit_are_found_at_the_target_recall(lengths):
         assert distance == plain_alignment(items[item].split(), texts[row].split())[0]
 
 
+def test_lots_of_any_size_give_the_same_matches(monkeypatch):
+    items = [f"{prose(0, 20)} {prose(number, 12)}" for number in range(1, 30)]
+    texts = pa.array([f"{prose(0, 20)} {item} and {item}" for item in items])
+    index = ItemIndex(pa.array(items), Search())
+    expected = [[number, number, 0, 52] for number in range(len(items))]
+    assert sorted(index.matches(texts).tolist()) == expected
+    monkeypatch.setattr("gavel.llm.decontamination._COLLISIONS_PER_LOT", 1)
+    assert sorted(index.matches(texts).tolist()) == expected
+
+
+def test_a_text_that_collides_everywhere_needs_little_memory():
+    index, texts = ItemIndex(pa.array(["0 " * 40]), Search()), pa.array(["0 " * 100_000])
+    tracemalloc.start()
+    found = index.matches(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.tolist() == [[0, 0, 0, 40]]
+    assert peak < 200 * 2**20
+
+
 @pytest.mark.parametrize("block_chars", [10**6, 150])
 def test_odd_rows_in_one_block_of_items_or_several(spark, block_chars):
     first, second = prose(1, 30), prose(2, 20)
