@@ -1,7 +1,8 @@
 """Strips the markup from a page, leaving its blocks of text as lines that know where they stood."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -48,11 +49,15 @@ _DESCRIPTIVE_NAME = re.compile(
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A character code far beyond Unicode, which the parser would try to convert to a number.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Elements that group others without saying what they are.
+_BOXES = ("div", "section")
+# A name with a date is no longer than this.
+_BYLINE_CHARS = 60
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. `chars` and the `holds` flags cover all that is inside it."""
+    """An element. The counts and the `holds` flags cover all that is inside it."""
 
     tag: str
     parent: "Element | None" = None
@@ -63,9 +68,13 @@ class Element:
     is_header: bool = False
     of_article: bool = False
     in_link: bool = False
+    in_section: bool = False
     block_depth: int = 0
     first_line: int = 0
+    lines: int = 0
     chars: int = 0
+    link_lines: int = 0
+    link_chars: int = 0
     holds_heading: bool = False
     holds_headline: bool = False
     holds_content: bool = False
@@ -79,9 +88,14 @@ class Line(NamedTuple):
     link_chars: int
     element: Element
 
+    @property
+    def is_link(self) -> bool:
+        """Whether links make up most of the text."""
+        return 2 * self.link_chars > len(self.text)
+
 
 def visible_lines(html: str) -> list[Line]:
-    """The blocks of a page in order, without those that its markup declares not to be content."""
+    """The blocks of a page in order, without those whose names or shape mark them as furniture."""
     parser = _Parser()
     parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
@@ -89,15 +103,16 @@ def visible_lines(html: str) -> list[Line]:
     root, *elements = parser.elements
     for element in reversed(elements):
         element.holds_content |= element.tag == "article" and element.holds_headline
+        element.parent.lines += element.lines
         element.parent.chars += element.chars
+        element.parent.link_lines += element.link_lines
+        element.parent.link_chars += element.link_chars
         element.parent.holds_heading |= element.holds_heading
         element.parent.holds_headline |= element.holds_headline
         element.parent.holds_content |= element.holds_content
-    root.region = root
-    for element in elements:
-        outer = element.parent.region
-        divides = element.tag == "article" or (element.tag in _REGIONS and outer.tag != "article")
-        element.region = element if divides else outer
+    _assign_regions(root, elements)
+    for box in (*_threads(elements, parser.lines), *filter(_is_link_box, elements)):
+        box.furniture |= box.region.tag != "article" and not box.holds_headline
     for number, line in enumerate(parser.lines):
         if not line.element.holds_headline and _FURNITURE_CAPTION.fullmatch(line.text):
             _mark_captioned(line, number)
@@ -110,6 +125,58 @@ def visible_lines(html: str) -> list[Line]:
     return [line for line in parser.lines if not line.element.furniture]
 
 
+def _assign_regions(root: Element, elements: Sequence[Element]) -> None:
+    """A cell of a data table is no region, nor is a bare `div` where those serve as paragraphs."""
+    written = Counter()
+    for element in elements:
+        if element.lines == 1:
+            written[element.parent, element.tag] += element.chars
+    root.region = root
+    for element in elements:
+        parent, outer = element.parent, element.parent.region
+        is_bare = element.tag == "div" and not element.classes
+        is_paragraph = is_bare and written[parent, "div"] > written[parent, "p"]
+        is_boxed = outer.tag != "body" or element.in_section
+        flows = (is_paragraph or element.tag == "td") and element.lines == 1 and is_boxed
+        divides = element.tag in _REGIONS and outer.tag != "article" and not flows
+        element.region = element if divides or element.tag == "article" else outer
+
+
+def _threads(elements: Sequence[Element], lines: Sequence[Line]) -> Iterator[Element]:
+    """Boxes of reader comments that no name declares: a caption at most, then signed entries.
+
+    They follow some prose. Entries right below a heading, or among paragraphs, are the article's.
+    """
+    entries: dict[Element, list[Element]] = defaultdict(list)
+    for element in elements:
+        if element.lines > 1 and _is_byline(lines[element.first_line]):
+            entries[element.parent].append(element)
+    prose = (n for n, line in enumerate(lines) if len(line.text) - line.link_chars > _BYLINE_CHARS)
+    first_prose = next(prose, len(lines))
+    narrating = {line.element.parent for line in lines if line.element.tag == "p"}
+    for box, signed in entries.items():
+        alike = len({(entry.tag, entry.lines) for entry in signed}) < len(signed)
+        most = sum(entry.lines for entry in signed) + 1
+        if not alike or box.lines > most or any(entry.holds_heading for entry in signed):
+            continue
+        while box.parent and box.parent.lines <= most:
+            box = box.parent
+        follows = box.first_line > first_prose and signed[0].tag in (*_BOXES, "li")
+        if follows and box.tag in _BOXES and box.parent not in narrating:
+            if lines[box.first_line - 1].element.tag not in HEADINGS:
+                yield box
+
+
+def _is_byline(line: Line) -> bool:
+    return len(line.text) <= _BYLINE_CHARS and not line.text.endswith((".", "?", "!"))
+
+
+def _is_link_box(box: Element) -> bool:
+    """Whether a box is a list of links with no more than a caption and a note."""
+    listing = box.link_lines >= 3 and box.lines - box.link_lines <= 2
+    return box.tag in _BOXES and listing and 2 * box.link_chars > box.chars
+
+
 def _mark_captioned(caption: Line, number: int) -> None:
     """Mark line `number` as furniture, and the smallest box with more in it, if it opens that."""
     box = caption.element
@@ -117,7 +184,7 @@ def _mark_captioned(caption: Line, number: int) -> None:
         box.furniture, box = True, box.parent
     # An empty slot for an advert may stand at the top of the article's own box.
     has_title = box.holds_headline or (box.holds_heading and not caption.element.holds_heading)
-    if box.first_line == number and box.tag in ("div", "section"):
+    if box.first_line == number and box.tag in _BOXES:
         box.furniture |= not (has_title or box.of_article)
 
 
@@ -155,9 +222,10 @@ class _Parser(HTMLParser):
         is_block = tag in _BLOCKS
         if is_block:
             self.end_line()
-            block = self._stack[self._stack[-1].block_depth].tag
-            if block in ("p", "head") or (block == tag and tag in _SELF_ENDING):
-                self.handle_endtag(block)
+            if self._block().tag in ("p", "head"):
+                self.handle_endtag(self._block().tag)
+            if tag in _SELF_ENDING and self._block().tag == tag:
+                self.handle_endtag(tag)
         parent, named = self._stack[-1], {name: value or "" for name, value in attrs}
         in_code = self._depths["pre"] or self._depths["code"]
         words = set() if in_code or tag in ("html", "body") else _name_words(tag, named)
@@ -174,6 +242,7 @@ class _Parser(HTMLParser):
             is_header=marks == {"header"},
             of_article=bool(words & _ARTICLE_WORDS),
             in_link=parent.in_link or (tag == "a" and "href" in named),
+            in_section=parent.in_section or tag == "section",
             block_depth=len(self._stack) if is_block else parent.block_depth,
             first_line=len(self.lines),
             holds_heading=tag in HEADINGS,
@@ -203,11 +272,18 @@ class _Parser(HTMLParser):
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            block = self._stack[self._stack[-1].block_depth]
+            block = self._block()
+            line = Line(text, self._link_chars, block)
+            block.lines += 1
             block.chars += len(text)
-            self.lines.append(Line(text, self._link_chars, block))
+            block.link_lines += line.is_link
+            block.link_chars += line.link_chars
+            self.lines.append(line)
         self._pieces, self._link_chars = [], 0
 
+    def _block(self) -> Element:
+        return self._stack[self._stack[-1].block_depth]
+
 
 def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
     """A heading's id only repeats its text, and `header` is just another word for a heading."""

@@ -82,9 +82,12 @@ class _Page:
         core = self._core(stretches)
         home, frame = self.lines[core.start], self._frame(core)
         own = [n for n, x in enumerate(self.lines) if self.lengths[n] and _built_alike(x, home)]
+        # A region with both the headline and the core is the article's at every depth.
+        is_whole = frame is home.element.region and frame.holds_headline
         for stretch in stretches:
             region = self._region(stretch)
-            framed = frame.tag != "body" and frame in (region, _outer(region))
+            nested = is_whole and 0 <= region.first_line - frame.first_line < frame.lines
+            framed = frame.tag != "body" and (nested or frame in (region, _outer(region)))
             if framed and _OUTWEIGHS * self._weight(stretch) >= self._weight(core):
                 own += stretch
         span = range(min(own), max(own) + 1)
@@ -142,7 +145,7 @@ class _Page:
 def _length(line: Line) -> int:
     """A line's characters; none if it is mostly links, unless it is an article's prose."""
     is_prose = line.element.tag in _PROSE and line.element.region.tag == "article"
-    return len(line.text) if is_prose or 2 * line.link_chars <= len(line.text) else 0
+    return len(line.text) if is_prose or not line.is_link else 0
 
 
 def _built_alike(line: Line, other: Line) -> bool:

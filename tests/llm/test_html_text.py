@@ -60,6 +60,16 @@ LAYOUTS = {
         <h3>Read more</h3><ul><li>{links}</ul><section><h3>Comments (2)</h3><p>{n}<p>{n}""",
     "under an empty advert slot": """<div><div>Advertisement</div><h2>{0}</h2><p>{1}<p>{2}<p>{3}
         <p>{4}</div>""",
+    "ending in a data table": """<div><h1>{0}</h1><p>{1}</p><table><tr><td>{2}<td>{3}<tr><td>{4}
+        </table></div><div>{n}</div>""",
+    "a title above bare divs": """<div>{links}</div><div><h2>{0}</h2><div>{1}</div><div>{2}</div>
+        <div>{3}</div><ul><li>{4}</ul></div>""",
+    "a bare div after paragraphs": """<div><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}<div>{n}</div>""",
+    "above an unnamed thread": """<div><h2>{0}</h2><p>{1}<p>{2}<p>{3}<p>{4}</div><div><ol>
+        <li><b>Reader one</b><p>{n} {n} {n} {n} {n} {n}<li><b>Reader two</b><p>{n} {n} {n} {n}""",
+    "among unnamed sections": """<section><h1>{0}</h1><p>{1}<p>{2}</section><section><p>{3}<p>{4}
+        </section><section><h3>Opinions</h3><div>Reader one<p>{n}</div><div>Reader two<p>{n}</div>
+        </section><section><h3>Elsewhere</h3><p>{links}<p>{links}<p>{links}<p>{n}</section>""",
 }
 
 
@@ -68,6 +78,20 @@ def test_the_article_comes_back_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout].format(*BLOCKS, **NOISE)) == " ".join(BLOCKS)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><h1>{title}</h1><p>{lead}</p><div>{steps}</div></div>",
+        "<article><h1>{title}</h1><div>{lead}</div><div>{steps}</div></article>",
+    ],
+)
+def test_labelled_steps_of_an_article_are_no_comments(page):
+    title, lead, step = BLOCKS[0], BLOCKS[1], BLOCKS[3]
+    steps = "".join(f"<div><b>Step {n}</b><p>{step}</p></div>" for n in (1, 2))
+    found = main_text(page.format(title=title, lead=lead, steps=steps))
+    assert found == f"{title} {lead} Step 1 {step} Step 2 {step}"
+
+
 def test_a_stretch_needs_a_surge_and_ends_at_a_dive():
     lengths = [9, 0, 0, 0, 5, 40, 0, 0, 90, 3, 0, 0, 0, 30, 30, 30]
     assert list(dense_stretches(lengths, window=3, surge=80)) == [range(4, 10), range(13, 16)]
