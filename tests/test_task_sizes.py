@@ -1,19 +1,28 @@
 """What one task holds or reads must not grow with the tables, and wide plans must compile."""
 
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from gavel.features.dataset import LABEL
 from gavel.training import shards
+from gavel.training.linear import linear_score
 from gavel.training.scaling import FEATURES
+from tests.compare import physical_plan
 
 BIDS = 60_000
 TASK_ROWS = 1000
 
 
+def is_fused(rows) -> bool:
+    """Whether the last projection is compiled as one method."""
+    return re.search(r"(\* )?Project", physical_plan(rows))[1] is not None
+
+
 def test_matrices_are_streamed_in_small_groups(spark):
     noise = F.array(*(F.rand(seed) for seed in range(84)))
     rows = spark.range(BIDS, numPartitions=1).selectExpr("0 AS auction_id", "id AS price")
@@ -24,3 +33,10 @@ def test_matrices_are_streamed_in_small_groups(spark):
         (stored,) = map(pq.read_metadata, scratch.glob("gavel-examples-*/*/part-*.parquet"))
     groups = map(stored.row_group, range(stored.num_row_groups))
     assert max(group.total_byte_size for group in groups) < 8 * 2**20
+
+
+def test_a_linear_score_is_compiled_in_short_methods(spark, tmp_path):
+    spark.range(1).select(F.lit([1.0] * 84).alias(FEATURES)).write.parquet(f"{tmp_path}/rows")
+    scored = spark.read.parquet(f"{tmp_path}/rows").select(linear_score(np.full(170, 0.01)))
+    assert not is_fused(scored)
+    assert scored.first()[0] == pytest.approx(1 / (1 + np.exp(-0.85)))
