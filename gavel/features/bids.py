@@ -11,6 +11,7 @@ from gavel.functions.clock import elapsed
 from gavel.operators.blocks import BLOCK, block_of, in_own_block, with_lead_in
 from gavel.operators.joins import hot_keys, key_ranges, lookup_join, salted_join
 from gavel.operators.ordered import SLICE, Slices, accumulate
+from gavel.operators.tasks import in_tasks
 from gavel.quality.completeness import complete_auctions, ended, has_every_bid
 from gavel.sources.scratch import materialize
 
@@ -57,14 +58,22 @@ def features_in_blocks(blocks: DataFrame, bids: DataFrame) -> DataFrame:
     bidder = ["auction_id", "username"]
     own_previous_price = F.lag("price").over(Window.partitionBy(*bidder, BLOCK).orderBy("price"))
     spanning = bids_of(blocks.where(is_last_block() & (F.col("_bids_before") > 0)), bids)
-    blocked = (
-        with_lead_in(bids, bidder, "price", spanning=spanning)
-        .repartition("auction_id", BLOCK)
-        .withColumn("prior_bid_dist", prior_bid_distance(own_previous_price))
+    led_in, size = with_lead_in(bids, bidder, "price", spanning=spanning), bids.count()
+    blocked = in_tasks(led_in, size, "auction_id", BLOCK).withColumn(
+        "prior_bid_dist", prior_bid_distance(own_previous_price)
     )
     # The lead-in rows are dropped only after both windows. A plan that uses these bids twice then
     # needs the same shuffle both times, and Spark runs it once.
-    return _place_in_auction(_place_in_block(blocked).where(in_own_block("price")), blocks)
+    placed = _place_in_auction(_place_in_block(blocked).where(in_own_block("price")), blocks)
+    return placed.withMetadata("bid_no", {"size": size})
+
+
+def size_of(features: DataFrame) -> int:
+    """The number of bids that `bid_features` were built from; 0 if that is unknown.
+
+    It is the metadata of `bid_no`, so later steps can size their tasks without computing the rows.
+    """
+    return features.schema["bid_no"].metadata.get("size", 0)
 
 
 def time_index(auctions: DataFrame, bids: DataFrame) -> DataFrame:
@@ -159,7 +168,8 @@ def _numbered(rows: DataFrame, slices: Slices, parts: DataFrame) -> DataFrame:
 
 
 def _placed_bids(blocks: DataFrame, bids: DataFrame) -> DataFrame:
-    return _place_in_auction(_place_in_block(bids.withColumn(BLOCK, block_of("price"))), blocks)
+    blocked = in_tasks(bids.withColumn(BLOCK, block_of("price")), bids.count(), "auction_id", BLOCK)
+    return _place_in_auction(_place_in_block(blocked), blocks)
 
 
 def _place_in_block(blocked: DataFrame) -> DataFrame:

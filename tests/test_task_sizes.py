@@ -8,16 +8,38 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gavel.features.bids import bid_features, complete_bids
 from gavel.features.dataset import LABEL
+from gavel.sources.tables import read_snapshots
 from gavel.training import shards
 from gavel.training.linear import linear_score
 from gavel.training.scaling import FEATURES
 from tests.compare import physical_plan
+from tests.rows import add_files, at, auction, bid
 
 BIDS = 60_000
 TASK_ROWS = 1000
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr("gavel.operators.tasks.ROWS_PER_TASK", TASK_ROWS)
+    monkeypatch.setattr("gavel.operators.joins._ROWS_PER_SALT", TASK_ROWS // 10)
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory) -> str:
+    """Many short auctions, in which one bidder places half of all bids at one instant."""
+    ids = range(BIDS // 10)
+    bids = (bid(n, p, at(), "ann" if p % 2 else f"user{n}") for n in ids for p in range(1, 11))
+    return add_files(tmp_path_factory.mktemp("crowded"), auctions=map(auction, ids), bids=bids)
+
+
+def largest_task(rows) -> int:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
+    return tasks.value_counts().max()
+
+
 def is_fused(rows) -> bool:
     """Whether the last projection is compiled as one method."""
     return re.search(r"(\* )?Project", physical_plan(rows))[1] is not None
@@ -40,3 +62,8 @@ def test_a_linear_score_is_compiled_in_short_methods(spark, tmp_path):
     scored = spark.read.parquet(f"{tmp_path}/rows").select(linear_score(np.full(170, 0.01)))
     assert not is_fused(scored)
     assert scored.first()[0] == pytest.approx(1 / (1 + np.exp(-0.85)))
+
+
+@pytest.mark.parametrize("build", [bid_features, complete_bids])
+def test_auction_windows_run_in_small_tasks(spark, crowded_dir, small_tasks, build):
+    assert largest_task(build(*read_snapshots(spark, crowded_dir))) < 2 * TASK_ROWS
