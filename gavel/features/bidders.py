@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions.clock import WINDOW_SLOTS, slot_of, slot_start
 from gavel.functions.moments import mean, moment_names, moment_sums, sample_deviation
+from gavel.operators.joins import join_in_tasks
 from gavel.operators.ordered import asof_join
 from gavel.operators.windows import SLOT, each_window, sliding_sum, window_runs
 
@@ -47,12 +48,16 @@ def after_first_half_hour() -> Column:
     return F.lag(SLOT).over(Window.partitionBy(*_BIDDER).orderBy(SLOT)).isNotNull()
 
 
-def with_bidder_stats(bids: DataFrame, direction: Direction, **tallies: Column) -> DataFrame:
+def with_bidder_stats(
+    bids: DataFrame, direction: Direction, source: DataFrame | None = None, **tallies: Column
+) -> DataFrame:
     """Add the `STATISTICS` to bids that have `delta` and `final_bid`.
 
     Trailing statistics without history have counts of 0. Forward statistics are all null in a
     bidder's first half-hour, because their first window opens only after it. Each of `tallies`
     adds one more column, which counts the window's bids that satisfy its condition.
+
+    `source` may give the stored bids that these were made from, by which the join is then sized.
     """
     sums = half_hour_sums(bids, *(F.count_if(test).alias(name) for name, test in tallies.items()))
     defined = after_first_half_hour() if direction is Direction.FORWARD else F.lit(True)
@@ -64,8 +69,12 @@ def with_bidder_stats(bids: DataFrame, direction: Direction, **tallies: Column)
     )
     stats = windows.select("username", SLOT, *_statistics(F.col("defined")), *tallies)
     # The slot spreads a busy bidder. Both sides are shuffled for this join, so adaptive execution
-    # can also split a single crowded half-hour.
-    joined = bids.withColumn(SLOT, slot_of("bid_time")).join(stats, ["username", SLOT], "left")
+    # or a salt can also split a single crowded half-hour.
+    on, slot = ["username", SLOT], {SLOT: slot_of("bid_time")}
+    if source is None:
+        joined = bids.withColumns(slot).join(stats, on, "left")
+    else:
+        joined = join_in_tasks(bids.withColumns(slot), stats, on, like=source.withColumns(slot))
     return joined.select(*bids.columns, *STATISTICS, *tallies)
 
 

@@ -48,7 +48,7 @@ def build_features(
 
     Further columns of `auctions` are passed on to its bids.
     """
-    return _finished(bid_features(with_context(auctions, periods), bids), direction, periods)
+    return _finished(bid_features(with_context(auctions, periods), bids), bids, direction, periods)
 
 
 def build_split_features(
@@ -64,7 +64,7 @@ def build_split_features(
     with Scratch(bids.sparkSession, "blocks") as scratch:
         blocks = scratch.keep(complete_blocks(with_context(auctions, periods), bids))
         ranked = materialize(with_split(blocks, BLOCK, is_last=is_last_block()), "ranked-blocks")
-    return _finished(features_in_blocks(ranked, bids), direction, periods)
+    return _finished(features_in_blocks(ranked, bids), bids, direction, periods)
 
 
 def recipe_of(rows: DataFrame) -> dict:
@@ -102,6 +102,8 @@ def as_tensors(dataset: DataFrame) -> DataFrame:
     )
 
 
-def _finished(bids: DataFrame, direction: Direction, periods: Periods) -> DataFrame:
+def _finished(
+    bids: DataFrame, source: DataFrame, direction: Direction, periods: Periods
+) -> DataFrame:
     recipe = {"direction": direction.value, "periods": list(periods)}
-    return with_bidder_stats(bids, direction).withMetadata(LABEL, recipe)
+    return with_bidder_stats(bids, direction, source).withMetadata(LABEL, recipe)

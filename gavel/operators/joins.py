@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from gavel.operators.sketches import frequent_values
+from gavel.operators.tasks import task_count
 from gavel.session import shuffle_partitions
 
 SALT = "_salt"
@@ -135,6 +136,22 @@ def lookup_join(
     return salts.spread(rows).join(salts.copy(lookup), [*on, SALT], how).drop(SALT)
 
 
+def join_in_tasks(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], like: DataFrame
+) -> DataFrame:
+    """Left join of `rows` to a `summary` with one row for each of their keys, in bounded tasks.
+
+    `like` is a cheap frame that has the keys at least as often as `rows`. If it is small, the join
+    is left to adaptive execution; otherwise hot keys are cut by `Salts`, and no row is sorted.
+    """
+    tasks = task_count(rows.sparkSession, like.count())
+    if tasks is None:
+        return rows.join(summary, list(on), "left")
+    salts, keys = Salts(like, on), [*on, SALT]
+    copies = salts.copy(summary).repartition(tasks, *keys).hint("shuffle_hash")
+    return salts.spread(rows).repartition(tasks, *keys).join(copies, keys, "left").drop(SALT)
+
+
 def maybe_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The `rows` whose key is in `keys`, and some others, without shuffling `rows`.
 

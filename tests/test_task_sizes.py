@@ -8,13 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gavel.features.bidders import Direction
 from gavel.features.bids import bid_features, complete_bids
-from gavel.features.dataset import LABEL
+from gavel.features.dataset import LABEL, build_features
+from gavel.plans import queries as plans
+from gavel.plans import sql as plans_sql
 from gavel.sources.tables import read_snapshots
 from gavel.training import shards
 from gavel.training.linear import linear_score
 from gavel.training.scaling import FEATURES
-from tests.compare import physical_plan
+from tests.compare import assert_matches_sql, physical_plan
 from tests.rows import add_files, at, auction, bid
 
 BIDS = 60_000
@@ -67,3 +70,14 @@ def test_a_linear_score_is_compiled_in_short_methods(spark, tmp_path):
 @pytest.mark.parametrize("build", [bid_features, complete_bids])
 def test_auction_windows_run_in_small_tasks(spark, crowded_dir, small_tasks, build):
     assert largest_task(build(*read_snapshots(spark, crowded_dir))) < 2 * TASK_ROWS
+
+
+def test_statistics_are_joined_in_small_tasks(spark, crowded_dir, small_tasks):
+    rows = build_features(*read_snapshots(spark, crowded_dir), Direction.FORWARD)
+    assert largest_task(rows) < 2 * TASK_ROWS
+
+
+def test_salted_statistics_equal_their_sql(spark, awkward_dir, small_tasks, monkeypatch):
+    monkeypatch.setattr("gavel.operators.joins._ROWS_PER_SALT", 5)
+    table = plans.feature_table(spark, awkward_dir)
+    assert_matches_sql(table, plans_sql.FEATURE_TABLE, awkward_dir)
