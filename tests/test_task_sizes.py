@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gavel.features.bidders import Direction
 from gavel.features.bids import bid_features, complete_bids
-from gavel.features.dataset import LABEL, build_features
+from gavel.features.dataset import LABEL, build_features, with_steps
 from gavel.plans import queries as plans
 from gavel.plans import sql as plans_sql
 from gavel.sources.tables import read_snapshots
@@ -81,3 +81,8 @@ def test_salted_statistics_equal_their_sql(spark, awkward_dir, small_tasks, monk
     monkeypatch.setattr("gavel.operators.joins._ROWS_PER_SALT", 5)
     table = plans.feature_table(spark, awkward_dir)
     assert_matches_sql(table, plans_sql.FEATURE_TABLE, awkward_dir)
+
+
+def test_lags_are_taken_in_small_tasks(spark, crowded_dir, small_tasks):
+    rows = build_features(*read_snapshots(spark, crowded_dir), Direction.TRAILING)
+    assert largest_task(with_steps(rows)) < 2 * TASK_ROWS
