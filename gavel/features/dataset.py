@@ -19,6 +19,7 @@ from gavel.features.bids import (
     size_of,
 )
 from gavel.features.splits import SPLITS, in_split, with_split
+from gavel.functions.wide import in_short_methods
 from gavel.operators.blocks import BLOCK, with_lags
 from gavel.sources.schemas import AUCTIONS, BID_KEY, BIDS
 from gavel.sources.scratch import Scratch, materialize
@@ -106,7 +107,7 @@ def as_tensors(dataset: DataFrame) -> DataFrame:
         "split",
         F.array(*steps).alias("sequence"),
         numbers(CONTEXT_INPUTS).alias("context"),
-        F.col(LABEL).cast("int").alias("label"),
+        F.expr(in_short_methods(f"int({LABEL})")).alias("label"),
     )
 
 

@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gavel.features import queries as features
+from gavel.features import sql as features_sql
 from gavel.features.bidders import Direction
 from gavel.features.bids import bid_features, complete_bids
-from gavel.features.dataset import LABEL, build_features, with_steps
+from gavel.features.dataset import LABEL, as_tensors, build_features, with_steps
 from gavel.plans import queries as plans
 from gavel.plans import sql as plans_sql
 from gavel.sources.tables import read_snapshots
@@ -86,3 +88,9 @@ def test_salted_statistics_equal_their_sql(spark, awkward_dir, small_tasks, monk
 def test_lags_are_taken_in_small_tasks(spark, crowded_dir, small_tasks):
     rows = build_features(*read_snapshots(spark, crowded_dir), Direction.TRAILING)
     assert largest_task(with_steps(rows)) < 2 * TASK_ROWS
+
+
+def test_tensors_from_small_tasks_equal_their_sql(spark, awkward_dir, dataset, small_tasks):
+    tensors = features.model_inputs(spark, awkward_dir)
+    assert_matches_sql(tensors, features_sql.MODEL_INPUTS, awkward_dir)
+    assert not is_fused(as_tensors(dataset))
