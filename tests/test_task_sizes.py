@@ -15,6 +15,7 @@ from gavel.features.bids import bid_features, complete_bids
 from gavel.features.dataset import LABEL, as_tensors, build_features, with_steps
 from gavel.plans import queries as plans
 from gavel.plans import sql as plans_sql
+from gavel.sources.commits import VersionedTable
 from gavel.sources.tables import read_snapshots
 from gavel.training import shards
 from gavel.training.linear import linear_score
@@ -94,3 +95,17 @@ def test_tensors_from_small_tasks_equal_their_sql(spark, awkward_dir, dataset, s
     tensors = features.model_inputs(spark, awkward_dir)
     assert_matches_sql(tensors, features_sql.MODEL_INPUTS, awkward_dir)
     assert not is_fused(as_tensors(dataset))
+
+
+def test_versions_are_merged_in_small_tasks(spark, small_tasks, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint, version int", ["id"])
+    for version in range(2):
+        table.write_batch(spark.range(BIDS // 2).withColumn("version", F.lit(version)))
+    assert largest_task(table.read()) < TASK_ROWS
+    assert table.read().groupBy("version").count().collect() == [(1, BIDS // 2)]
+
+
+def test_updates_in_small_tasks_equal_their_sql(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr("gavel.operators.tasks.ROWS_PER_TASK", 80)
+    table = features.incremental_features(spark, tiny_dir)
+    assert_matches_sql(table, features_sql.INCREMENTAL_FEATURES, tiny_dir)
