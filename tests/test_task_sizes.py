@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from gavel.features import queries as features
@@ -13,11 +14,13 @@ from gavel.features import sql as features_sql
 from gavel.features.bidders import Direction
 from gavel.features.bids import bid_features, complete_bids
 from gavel.features.dataset import LABEL, as_tensors, build_features, with_steps
+from gavel.features.splits import in_split
 from gavel.plans import queries as plans
 from gavel.plans import sql as plans_sql
 from gavel.sources.commits import VersionedTable
 from gavel.sources.tables import read_snapshots
 from gavel.training import shards
+from gavel.training.classifier import fit_classifier
 from gavel.training.linear import linear_score
 from gavel.training.scaling import FEATURES
 from tests.compare import assert_matches_sql, physical_plan
@@ -41,6 +44,19 @@ def crowded_dir(tmp_path_factory) -> str:
     return add_files(tmp_path_factory.mktemp("crowded"), auctions=map(auction, ids), bids=bids)
 
 
+@pytest.fixture
+def fitted_tasks(monkeypatch) -> list[int]:
+    """Receives the rows in the largest task of each fit."""
+    sizes, fit = [], LogisticRegression.fit
+
+    def measured(classifier, examples, *options):
+        sizes.append(largest_task(examples.select("label")))
+        return fit(classifier, examples, *options)
+
+    monkeypatch.setattr(LogisticRegression, "fit", measured)
+    return sizes
+
+
 def largest_task(rows) -> int:
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
     return tasks.value_counts().max()
@@ -70,6 +86,15 @@ def test_a_linear_score_is_compiled_in_short_methods(spark, tmp_path):
     assert scored.first()[0] == pytest.approx(1 / (1 + np.exp(-0.85)))
 
 
+def test_a_large_fit_has_small_tasks_and_the_same_model(dataset, fitted_tasks, monkeypatch):
+    train = in_split(dataset, "train")
+    plain = fit_classifier(train).stages[-1]
+    monkeypatch.setattr("gavel.operators.tasks.ROWS_PER_TASK", TASK_ROWS)
+    shared_out = fit_classifier(train).stages[-1]
+    assert fitted_tasks[1] < train.count() / 4
+    np.testing.assert_allclose(shared_out.coefficients, plain.coefficients, atol=1e-6)
+
+
 @pytest.mark.parametrize("build", [bid_features, complete_bids])
 def test_auction_windows_run_in_small_tasks(spark, crowded_dir, small_tasks, build):
     assert largest_task(build(*read_snapshots(spark, crowded_dir))) < 2 * TASK_ROWS
