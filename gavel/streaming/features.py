@@ -38,7 +38,7 @@ LIVE_INPUTS = [*CONTEXT_INPUTS, "delta", "prior_bid_dist"]
 def fit_live_model(spark: SparkSession, snapshot_dir: str, output_dir: str) -> None:
     """Fit a classifier of the `LIVE_INPUTS` on the snapshots, and save it for `BidScores`."""
     auctions, bids = read_snapshots(spark, snapshot_dir)
-    examples = bid_features(with_context(auctions), bids).select(*LIVE_INPUTS, LABEL)
+    examples = bid_features(with_context(auctions), bids).select("auction_id", *LIVE_INPUTS, LABEL)
     model = fit_classifier(materialize(examples, "examples"), LIVE_INPUTS)
     save_model(spark, model, f"{output_dir}/model")
 

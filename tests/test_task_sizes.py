@@ -19,6 +19,7 @@ from gavel.plans import queries as plans
 from gavel.plans import sql as plans_sql
 from gavel.sources.commits import VersionedTable
 from gavel.sources.tables import read_snapshots
+from gavel.streaming.features import fit_live_model
 from gavel.training import shards
 from gavel.training.classifier import fit_classifier
 from gavel.training.linear import linear_score
@@ -95,6 +96,13 @@ def test_a_large_fit_has_small_tasks_and_the_same_model(dataset, fitted_tasks, m
     np.testing.assert_allclose(shared_out.coefficients, plain.coefficients, atol=1e-6)
 
 
+def test_the_live_model_is_fitted_in_small_tasks(
+    spark, crowded_dir, small_tasks, fitted_tasks, tmp_path
+):
+    fit_live_model(spark, crowded_dir, str(tmp_path))
+    assert max(fitted_tasks) < 2 * TASK_ROWS
+
+
 @pytest.mark.parametrize("build", [bid_features, complete_bids])
 def test_auction_windows_run_in_small_tasks(spark, crowded_dir, small_tasks, build):
     assert largest_task(build(*read_snapshots(spark, crowded_dir))) < 2 * TASK_ROWS
