@@ -20,11 +20,11 @@ from gavel.plans import sql as plans_sql
 from gavel.sources.commits import VersionedTable
 from gavel.sources.tables import read_snapshots
 from gavel.streaming.features import fit_live_model
-from gavel.training import shards
+from gavel.training import experiments, shards
 from gavel.training.classifier import fit_classifier
 from gavel.training.linear import linear_score
 from gavel.training.scaling import FEATURES
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_matches_sql, physical_plan, written_plans
 from tests.rows import add_files, at, auction, bid
 
 BIDS = 60_000
@@ -142,3 +142,10 @@ def test_updates_in_small_tasks_equal_their_sql(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr("gavel.operators.tasks.ROWS_PER_TASK", 80)
     table = features.incremental_features(spark, tiny_dir)
     assert_matches_sql(table, features_sql.INCREMENTAL_FEATURES, tiny_dir)
+
+
+def test_shuffled_features_are_scored_without_a_vector_each(dataset):
+    with written_plans() as written:
+        experiments.permutation_importance(dataset)
+    (scoring,) = (plan for plan in written if "neighbour" in plan)
+    assert "UDF(" not in scoring.split(") Generate")[-1]
