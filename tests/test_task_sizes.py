@@ -13,7 +13,7 @@ from gavel.features import queries as features
 from gavel.features import sql as features_sql
 from gavel.features.bidders import Direction
 from gavel.features.bids import bid_features, complete_bids
-from gavel.features.dataset import LABEL, as_tensors, build_features, with_steps
+from gavel.features.dataset import INPUTS, LABEL, as_tensors, build_features, with_steps
 from gavel.features.splits import in_split
 from gavel.plans import queries as plans
 from gavel.plans import sql as plans_sql
@@ -23,7 +23,7 @@ from gavel.streaming.features import fit_live_model
 from gavel.training import experiments, shards
 from gavel.training.classifier import fit_classifier
 from gavel.training.linear import linear_score
-from gavel.training.scaling import FEATURES
+from gavel.training.scaling import FEATURES, UNSCALED, assembly
 from tests.compare import assert_matches_sql, physical_plan, written_plans
 from tests.rows import add_files, at, auction, bid
 
@@ -87,6 +87,11 @@ def test_a_linear_score_is_compiled_in_short_methods(spark, tmp_path):
     assert scored.first()[0] == pytest.approx(1 / (1 + np.exp(-0.85)))
 
 
+def test_inputs_are_assembled_in_short_methods(dataset):
+    for compress in (True, False):
+        assert not is_fused(assembly(INPUTS, compress).transform(dataset).select(UNSCALED))
+
+
 def test_a_large_fit_has_small_tasks_and_the_same_model(dataset, fitted_tasks, monkeypatch):
     train = in_split(dataset, "train")
     plain = fit_classifier(train).stages[-1]
