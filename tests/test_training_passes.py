@@ -2,10 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from gavel.features.dataset import LABEL
-from gavel.training.classifier import fit_classifier
+from gavel.features.splits import in_split
+from gavel.sources.schemas import BID_KEY
+from gavel.training.classifier import fit_classifier, with_score
+from tests.compare import as_tuples, physical_plan
 
 
 @pytest.mark.parametrize("rows_per_task", [100, 400_000])
@@ -24,3 +28,13 @@ def test_a_fit_builds_each_vector_once(spark, monkeypatch, rows_per_task):
     fitted = fit_classifier(rows.withColumn("x", counted("price")), ["x"]).stages[-1]
     assert built.value == 1000
     assert np.all(fitted.coefficients.toArray() > 0)
+
+
+def test_a_linear_classifier_scores_as_its_pipeline_but_without_vectors(dataset):
+    model, val = fit_classifier(in_split(dataset, "train")), in_split(dataset, "val")
+    scored = with_score(model, val).select(*BID_KEY, "score")
+    assert "UDF" not in physical_plan(scored)
+    expected = model.transform(val).select(*BID_KEY, vector_to_array("probability")[1])
+    np.testing.assert_allclose(as_tuples(scored), as_tuples(expected), rtol=0, atol=1e-13)
+    with pytest.raises(Exception, match="not a number"):
+        with_score(model, val.withColumn("delta_3", F.lit(np.nan))).collect()
