@@ -3,15 +3,32 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gavel.features.dataset import LABEL
 from gavel.features.splits import in_split
 from gavel.sources.schemas import BID_KEY
+from gavel.training import queries
 from gavel.training.classifier import fit_classifier, with_score
+from gavel.training.scaling import UNSCALED
 from tests.compare import as_tuples, physical_plan
 
 
+@pytest.fixture
+def wide_tables(monkeypatch) -> list[str]:
+    """Receives the path of each table that is written with lags or with vectors of them."""
+    paths, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        if {"delta_8", UNSCALED} & set(writer._df.columns):
+            paths.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return paths
+
+
 @pytest.mark.parametrize("rows_per_task", [100, 400_000])
 def test_a_fit_builds_each_vector_once(spark, monkeypatch, rows_per_task):
     monkeypatch.setattr("gavel.operators.tasks.ROWS_PER_TASK", rows_per_task)
@@ -38,3 +55,8 @@ def test_a_linear_classifier_scores_as_its_pipeline_but_without_vectors(dataset)
     np.testing.assert_allclose(as_tuples(scored), as_tuples(expected), rtol=0, atol=1e-13)
     with pytest.raises(Exception, match="not a number"):
         with_score(model, val.withColumn("delta_3", F.lit(np.nan))).collect()
+
+
+def test_directions_are_compared_without_storing_lags(spark, tiny_dir, wide_tables):
+    assert queries.leak_model_comparison(spark, tiny_dir).count() == 3
+    assert wide_tables == []
