@@ -60,3 +60,8 @@ def test_a_linear_classifier_scores_as_its_pipeline_but_without_vectors(dataset)
 def test_directions_are_compared_without_storing_lags(spark, tiny_dir, wide_tables):
     assert queries.leak_model_comparison(spark, tiny_dir).count() == 3
     assert wide_tables == []
+
+
+def test_a_model_is_selected_from_one_stored_table(spark, tiny_dir, wide_tables):
+    assert queries.select_best_model(spark, tiny_dir).where("chosen").count() == 1
+    assert len(wide_tables) == 1
