@@ -65,3 +65,8 @@ def test_directions_are_compared_without_storing_lags(spark, tiny_dir, wide_tabl
 def test_a_model_is_selected_from_one_stored_table(spark, tiny_dir, wide_tables):
     assert queries.select_best_model(spark, tiny_dir).where("chosen").count() == 1
     assert len(wide_tables) == 1
+
+
+def test_weightings_are_compared_without_storing_lags(spark, tiny_dir, wide_tables):
+    assert queries.weighting_comparison(spark, tiny_dir).count() == 3
+    assert wide_tables == []
