@@ -6,12 +6,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from gavel.features.dataset import LABEL
+from gavel.features.dataset import INPUTS, LABEL
 from gavel.features.splits import in_split
 from gavel.sources.schemas import BID_KEY
 from gavel.training import queries
 from gavel.training.classifier import fit_classifier, with_score
-from gavel.training.scaling import UNSCALED
+from gavel.training.scaling import FEATURES, UNSCALED, fit_scaling, standardize
 from tests.compare import as_tuples, physical_plan
 
 
@@ -70,3 +70,15 @@ def test_a_model_is_selected_from_one_stored_table(spark, tiny_dir, wide_tables)
 def test_weightings_are_compared_without_storing_lags(spark, tiny_dir, wide_tables):
     assert queries.weighting_comparison(spark, tiny_dir).count() == 3
     assert wide_tables == []
+
+
+def test_inputs_are_standardized_without_stored_lags_or_vectors(spark, tiny_dir, wide_tables):
+    assert "UDF" not in physical_plan(queries.standardized_features(spark, tiny_dir))
+    assert wide_tables == []
+
+
+def test_standardized_inputs_equal_those_of_the_scaler(dataset):
+    train, val = in_split(dataset, "train").withColumn("wins_0", F.lit(3)), in_split(dataset, "val")
+    scaling = fit_scaling(train, INPUTS, compress=False)
+    expected = scaling.transform(val).select(*BID_KEY, vector_to_array(FEATURES))
+    assert as_tuples(standardize(scaling, val), *BID_KEY, FEATURES) == as_tuples(expected)
