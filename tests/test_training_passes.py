@@ -1,12 +1,15 @@
 """The 84 inputs are dear to build and to store, so no job may do either more than it has to."""
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from gavel.features.dataset import INPUTS, LABEL
+from gavel.features.dataset import INPUTS, LABEL, SEQUENCE_INPUTS
 from gavel.features.splits import in_split
 from gavel.sources.schemas import BID_KEY
 from gavel.training import queries
@@ -82,3 +85,11 @@ def test_standardized_inputs_equal_those_of_the_scaler(dataset):
     scaling = fit_scaling(train, INPUTS, compress=False)
     expected = scaling.transform(val).select(*BID_KEY, vector_to_array(FEATURES))
     assert as_tuples(standardize(scaling, val), *BID_KEY, FEATURES) == as_tuples(expected)
+
+
+def test_lags_are_written_plain_and_keys_keep_their_bounds(prepared_dir):
+    group = pq.read_metadata(next(Path(prepared_dir).rglob("part-*.parquet"))).row_group(0)
+    chunks = {chunk.path_in_schema: chunk for chunk in map(group.column, range(group.num_columns))}
+    assert not any(chunks[name].has_dictionary_page for name in SEQUENCE_INPUTS)
+    assert not any(chunks[name].is_stats_set for name in SEQUENCE_INPUTS)
+    assert all(chunks[name].statistics.has_min_max for name in BID_KEY)
