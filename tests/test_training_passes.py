@@ -9,13 +9,23 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from gavel.features.dataset import INPUTS, LABEL, SEQUENCE_INPUTS
+from gavel.features.bidders import Direction
+from gavel.features.dataset import (
+    INPUTS,
+    LABEL,
+    SEQUENCE_INPUTS,
+    build_split_features,
+    recipe_of,
+    rereadable_datasets,
+    split_dataset,
+)
 from gavel.features.splits import in_split
 from gavel.sources.schemas import BID_KEY
+from gavel.sources.tables import read_snapshots
 from gavel.training import queries
 from gavel.training.classifier import fit_classifier, with_score
 from gavel.training.scaling import FEATURES, UNSCALED, fit_scaling, standardize
-from tests.compare import as_tuples, physical_plan
+from tests.compare import as_tuples, physical_plan, written_plans
 
 
 @pytest.fixture
@@ -65,6 +75,23 @@ def test_directions_are_compared_without_storing_lags(spark, tiny_dir, wide_tabl
     assert wide_tables == []
 
 
+def test_directions_are_compared_from_one_preparation(spark, tiny_dir):
+    with written_plans() as plans:
+        queries.leak_model_comparison(spark, tiny_dir)
+    assert sum("username" in plan for plan in plans) == 1
+
+
+def test_directions_prepared_together_equal_those_prepared_apart(spark, awkward_dir):
+    snapshots, (own, also) = read_snapshots(spark, awkward_dir), Direction
+    together = rereadable_datasets(build_split_features(*snapshots, own, also=also), also)
+    order = [(name, "ascending") for name in BID_KEY]
+    for direction, shared in zip((own, also), together, strict=True):
+        apart = split_dataset(build_split_features(*snapshots, direction))
+        rows, expected = (frame.toArrow().sort_by(order).to_pylist() for frame in (shared, apart))
+        assert rows and rows == expected
+        assert recipe_of(shared) == recipe_of(apart)
+
+
 def test_a_model_is_selected_from_one_stored_table(spark, tiny_dir, wide_tables):
     assert queries.select_best_model(spark, tiny_dir).where("chosen").count() == 1
     assert len(wide_tables) == 1
