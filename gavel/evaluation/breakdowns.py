@@ -26,7 +26,7 @@ def by_segment(scores: DataFrame) -> DataFrame:
         ["model", "label", "score"], list(segments), "dimension", "segment"
     )
     bids = F.col("positives") + F.col("negatives")
-    return exact_areas(rows, keys).select(
+    return exact_areas(rows, keys, precision=False).select(
         *keys, bids.alias("bids"), "positives", "mean_score", "auc"
     )
 

@@ -108,7 +108,7 @@ def _report(spark: SparkSession, scores_dir: str, report_dir: str) -> None:
     scores = read_table(spark, scores_dir, "bid_scores")
     # Without validation bids all thresholds tie, and the lowest wins.
     counts = sweep(scores).where(F.col("threshold_pct") == (chosen.threshold_pct if chosen else 0))
-    overview = counts.join(exact_areas(scores), list(GROUP)).select(
+    overview = counts.join(exact_areas(scores, precision=False), list(GROUP)).select(
         "split",
         # Every auction has exactly one positive.
         F.col("positives").alias("auctions"),
